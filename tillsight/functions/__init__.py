@@ -22,6 +22,8 @@ from tillsight.functions.stats import (
     ALPHA,
     chi2_upper_tail,
     clip_unit,
+    exact_avg,
+    exact_sum,
     f_upper_tail,
     format_measure,
     pooled_t,
@@ -51,6 +53,8 @@ __all__ = [
     "ALPHA",
     "chi2_upper_tail",
     "clip_unit",
+    "exact_avg",
+    "exact_sum",
     "f_upper_tail",
     "format_measure",
     "pooled_t",

@@ -80,6 +80,22 @@ def pooled_t(n1, mean1, m2_1, n2, mean2, m2_2) -> Column:
     return F.when(ok, F.try_divide(_d(mean1) - _d(mean2), se))
 
 
+def exact_sum(c) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Each value is converted to DECIMAL(38, 18) (rounding below 1e-18) and the
+    decimals are added exactly, so the same rows give the same total however
+    they are partitioned or merged; the result is converted back to double.
+    Ranks and tie-breaks on money totals rely on this."""
+    return F.sum(as_col(c).cast("decimal(38,18)")).cast("double")
+
+
+def exact_avg(c) -> Column:
+    """Mean of the non-null values with an order-independent sum."""
+    c = as_col(c)
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
+
+
 def significant(p, alpha: float = ALPHA) -> Column:
     """True when p < alpha; false for a null p."""
     return F.coalesce(as_col(p) < alpha, F.lit(False))

@@ -18,6 +18,8 @@ from tillsight.functions.calendar import is_peak_hour, is_weekend
 from tillsight.functions.stats import (
     chi2_upper_tail,
     clip_unit,
+    exact_avg,
+    exact_sum,
     f_upper_tail,
     pooled_t,
     significance_label,
@@ -37,8 +39,8 @@ def moment_columns(value, prefix: str = "", where=None):
     n = F.count(v)
     return [
         n.alias(f"{prefix}n"),
-        F.sum(v).alias(f"{prefix}total"),
-        F.avg(v).alias(f"{prefix}mean"),
+        exact_sum(v).alias(f"{prefix}total"),
+        exact_avg(v).alias(f"{prefix}mean"),
         (F.var_pop(v) * n).alias(f"{prefix}m2"),
     ]
 

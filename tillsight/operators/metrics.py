@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
+from tillsight.functions.stats import exact_avg, exact_sum
 
 
 def revenue_sum(col: str = "total_amount") -> F.Column:
-    return F.coalesce(F.sum(col), F.lit(0.0))
+    """Order-independent money total, 0 when nothing is summed."""
+    return F.coalesce(exact_sum(col), F.lit(0.0))
 
 
 def units_sum(col: str = "transaction_qty") -> F.Column:
@@ -39,8 +41,8 @@ def sales_kpis(sales: DataFrame, value: str = "total_amount") -> DataFrame:
     """Total, mean, median, sample standard deviation, min and max of the line amount."""
     v = F.col(value)
     return sales.agg(
-        F.sum(v).alias("total_revenue"),
-        F.avg(v).alias("avg_amount"),
+        exact_sum(v).alias("total_revenue"),
+        exact_avg(v).alias("avg_amount"),
         F.median(v).alias("median_amount"),
         F.stddev_samp(v).alias("std_amount"),
         F.min(v).alias("min_amount"),
@@ -56,7 +58,7 @@ def store_performance(sales: DataFrame, by: str = "store_location") -> DataFrame
         .agg(
             F.count("transaction_id").alias("transactions"),
             revenue_sum().alias("total_revenue"),
-            F.avg("total_amount").alias("avg_transaction"),
+            exact_avg("total_amount").alias("avg_transaction"),
         )
     )
     return rank_by(agg, [F.col("total_revenue").desc(), F.col(by).asc()])
@@ -100,7 +102,7 @@ def store_daily_average(store_daily: DataFrame, store: str = "store_location") -
     """Trading days and mean daily revenue of each store, ranked by the mean."""
     agg = store_daily.groupBy(store).agg(
         F.count(F.lit(1)).alias("trading_days"),
-        F.avg("revenue").alias("avg_daily_revenue"),
+        exact_avg("revenue").alias("avg_daily_revenue"),
     )
     return rank_by(agg, [F.col("avg_daily_revenue").desc(), F.col(store).asc()])
 
@@ -110,7 +112,7 @@ def daily_extremes(daily: DataFrame) -> DataFrame:
     r, d = F.col("revenue"), F.col("date")
     valid = daily.where(r.isNotNull())
     return valid.agg(
-        F.avg(r).alias("avg_daily_revenue"),
+        exact_avg(r).alias("avg_daily_revenue"),
         F.min_by(d, F.struct(-r, d)).alias("best_date"),
         F.max(r).alias("best_revenue"),
         F.min_by(d, F.struct(r, d)).alias("worst_date"),
@@ -137,8 +139,8 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
         sales.where(F.col("transaction_date").isNotNull())
         .groupBy(weekday_index("transaction_date").alias("day_index"))
         .agg(
-            F.sum("total_amount").alias("total_revenue"),
-            F.avg("total_amount").alias("avg_amount"),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_avg("total_amount").alias("avg_amount"),
             F.count(F.lit(1)).alias("transactions"),
         )
     )
@@ -157,7 +159,7 @@ def group_distribution(sales: DataFrame, by: str = "store_location", value: str
         .groupBy(by)
         .agg(
             F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
+            exact_avg(v).alias("mean"),
             F.median(v).alias("median"),
             F.stddev_samp(v).alias("std"),
             F.min(v).alias("min"),
@@ -168,7 +170,7 @@ def group_distribution(sales: DataFrame, by: str = "store_location", value: str
 
 def top_products(sales: DataFrame, k: int = 10, by: str = "product_detail") -> DataFrame:
     """The ``k`` menu items with the highest revenue, grouped by menu name."""
-    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(F.sum("total_amount").alias("revenue"))
+    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(exact_sum("total_amount").alias("revenue"))
     order = [F.col("revenue").desc_nulls_last(), F.col(by).asc()]
     # orderBy + limit is a distributed top-k: each task keeps its own k best.
     top = agg.orderBy(*order).limit(k)
@@ -184,7 +186,7 @@ def revenue_share(sales: DataFrame, key: str = "product_category", by: str = "st
         .groupBy(by, key)
         .agg(revenue_sum().alias("revenue"))
     )
-    chain = cells.groupBy(key).agg(F.sum("revenue").alias("revenue")).select(F.lit(None).cast("string").alias(by), key, "revenue")
+    chain = cells.groupBy(key).agg(exact_sum("revenue").alias("revenue")).select(F.lit(None).cast("string").alias(by), key, "revenue")
     per_group = cells.where(F.col(by).isNotNull())
     both = chain.unionByName(per_group)
     total = F.sum("revenue").over(Window.partitionBy(by))
@@ -218,7 +220,7 @@ def peak_hour_share(sales: DataFrame, by: str = "store_location", start: int = 7
     out = sales.where(F.col(by).isNotNull()).groupBy(by).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(peak).alias("peak_lines"),
-        F.coalesce(F.sum(F.when(peak, F.col("total_amount"))), F.lit(0.0)).alias("peak_revenue"),
+        F.coalesce(exact_sum(F.when(peak, F.col("total_amount"))), F.lit(0.0)).alias("peak_revenue"),
         revenue_sum().alias("_revenue"),
     )
     return out.select(

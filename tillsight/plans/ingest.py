@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.stats import exact_sum
 from tillsight.operators import quality as Q
 from tillsight.operators.star import line_amount, product_dimension, store_dimension, transaction_fact
 from tillsight.plans.base import pos_lines, sales
@@ -197,14 +198,14 @@ def charged_vs_mean_price_revenue(spark: SparkSession, root: str) -> DataFrame:
         lines.distinct()
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("charged_revenue"))
+        .agg(F.coalesce(exact_sum(line_amount()), F.lit(0.0)).alias("charged_revenue"))
     )
     mean_price = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.avg("unit_price").alias("unit_price"))
     facts = transaction_fact(lines).where(F.col("product_id").isNotNull())
     rebuilt = (
         facts.join(mean_price, "product_id")
         .groupBy("product_id")
-        .agg(F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("rebuilt_revenue"))
+        .agg(F.coalesce(exact_sum(line_amount()), F.lit(0.0)).alias("rebuilt_revenue"))
     )
     out = charged.join(rebuilt, "product_id", "full")
     c = F.coalesce(F.col("charged_revenue"), F.lit(0.0))

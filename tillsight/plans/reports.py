@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, is_weekend, weekday_index
-from tillsight.functions.stats import significant
+from tillsight.functions.stats import exact_avg, exact_sum, significant
 from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
@@ -50,10 +50,10 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     sets = [[c] for c in cols] + [[]]
     cells = rows.groupingSets(sets, *cols).agg(
         F.grouping_id().alias("_gid"),
-        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum("total_amount"), F.lit(0.0)).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum("total_amount").alias("_sum"),
-        F.avg("total_amount").alias("_avg"),
+        exact_sum("total_amount").alias("_sum"),
+        exact_avg("total_amount").alias("_avg"),
         F.median("total_amount").alias("_median"),
     )
     n = len(cols)
@@ -95,7 +95,7 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
         peak["lines"].alias("peak_hour_lines"),
         F.element_at(names, busiest["day"] + 1).alias("busiest_weekday"),
         busiest["revenue"].alias("busiest_weekday_revenue"),
-        _one(date, F.avg("revenue")).alias("avg_daily_revenue"),
+        _one(date, exact_avg("revenue")).alias("avg_daily_revenue"),
     )
 
 

@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.stats import exact_sum
 from tillsight.operators.quality import quarantine_reason
 from tillsight.sources.sinks import read_current, replace_table
 from tillsight.sources.tables import FACT_COLUMNS, POS_LINES_SCHEMA
@@ -119,7 +120,7 @@ def store_day_revenue_stream(stream: DataFrame, table: str, checkpoint: str, ava
     agg = rows.groupBy("store_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("transaction_qty"), F.lit(0).cast("long")).alias("items_sold"),
-        F.coalesce(F.sum(F.col("transaction_qty").cast("double") * F.col("unit_price")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum(F.col("transaction_qty").cast("double") * F.col("unit_price")), F.lit(0.0)).alias("revenue"),
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["store_id", "transaction_date"]))
     q = _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
