@@ -99,20 +99,25 @@ def anova(moments: DataFrame) -> DataFrame:
     )
 
 
-def baseline_group(moments: DataFrame, by: str) -> F.Column:
-    """Scalar struct of the group with the highest total (ties to the smaller
-    name): fields name, n, mean, m2."""
+def baseline_group(moments: DataFrame, by: str, name: str | None = None) -> F.Column:
+    """Scalar struct of the baseline group: the one called ``name`` when
+    given, else the one with the highest total (ties to the smaller name).
+    Fields name, n, mean, m2."""
     s, tot = F.col(by), F.col("total")
-    pick = moments.where(F.col("n") > 0).agg(
+    live = moments.where(F.col("n") > 0)
+    if name is not None:
+        live = live.where(s == F.lit(name))
+    pick = live.agg(
         F.min_by(F.struct(s.alias("name"), "n", "mean", "m2"), F.struct(-tot, s)).alias("b")
     )
     return pick.select("b").scalar()
 
 
-def ttest_vs_baseline(moments: DataFrame, by: str = "store_location") -> DataFrame:
-    """Pooled two-sided t-test of the baseline group (highest total) against
-    every other group, baseline first, with a higher/lower verdict."""
-    b = baseline_group(moments, by)
+def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
+    """Pooled two-sided t-test of the baseline group (``baseline``, or the
+    group with the highest total) against every other group, baseline first,
+    with a higher/lower verdict."""
+    b = baseline_group(moments, by, baseline)
     others = moments.where((F.col("n") > 0) & (F.col(by) != b["name"]))
     t = pooled_t(b["n"], b["mean"], b["m2"], F.col("n"), F.col("mean"), F.col("m2"))
     dof = b["n"] + F.col("n") - 2
