@@ -22,8 +22,6 @@ from tillsight.functions.stats import (
     ALPHA,
     chi2_upper_tail,
     clip_unit,
-    exact_avg,
-    exact_sum,
     f_upper_tail,
     format_measure,
     pooled_t,
@@ -31,6 +29,7 @@ from tillsight.functions.stats import (
     significance_label,
     significant,
     t_two_sided,
+    tie_key,
 )
 
 __all__ = [
@@ -53,8 +52,6 @@ __all__ = [
     "ALPHA",
     "chi2_upper_tail",
     "clip_unit",
-    "exact_avg",
-    "exact_sum",
     "f_upper_tail",
     "format_measure",
     "pooled_t",
@@ -62,4 +59,5 @@ __all__ = [
     "significance_label",
     "significant",
     "t_two_sided",
+    "tie_key",
 ]

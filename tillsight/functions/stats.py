@@ -80,20 +80,18 @@ def pooled_t(n1, mean1, m2_1, n2, mean2, m2_2) -> Column:
     return F.when(ok, F.try_divide(_d(mean1) - _d(mean2), se))
 
 
-def exact_sum(c) -> Column:
-    """Sum of a double column that does not depend on row order.
-
-    Each value is converted to DECIMAL(38, 18) (rounding below 1e-18) and the
-    decimals are added exactly, so the same rows give the same total however
-    they are partitioned or merged; the result is converted back to double.
-    Ranks and tie-breaks on money totals rely on this."""
-    return F.sum(as_col(c).cast("decimal(38,18)")).cast("double")
-
-
-def exact_avg(c) -> Column:
-    """Mean of the non-null values with an order-independent sum."""
-    c = as_col(c)
-    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
+def tie_key(c, digits: int = 10) -> Column:
+    """Ordering key for money totals: the value rounded to ``digits``
+    significant digits.
+
+    Double sums depend on the order rows are added in, so two groups holding
+    the very same rows (a store listed under two names) can differ in the
+    last bits.  Ranking and picking on this key makes such totals tie, and
+    the documented tie-break (usually the name) decides.  Values are kept
+    unrounded in the output."""
+    c = as_col(c).cast("double")
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))) - (digits - 1))
+    return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c / scale) * scale)
 
 
 def significant(p, alpha: float = ALPHA) -> Column:

@@ -16,8 +16,6 @@ day_of_week).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,10 +50,18 @@ def fit_stats(train: DataFrame, features=FEATURES, label: str = "revenue", by=()
 
 
 def _solver(features, by, rcond):
-    """Builds the per-partition solve for ``mapInPandas``."""
+    """Builds the per-partition solve for ``mapInPandas``.
+
+    The returned function refers only to its arguments, NumPy and pandas, so
+    it is shipped to executors by value and needs no copy of this package
+    there."""
     k = len(features)
+    coef_names = [f"b_{f}" for f in features]
 
     def solve(batches):
+        import numpy as np
+        import pandas as pd
+
         for pdf in batches:
             out = pd.DataFrame({b: pdf[b] for b in by})
             coefs = np.zeros((len(pdf), k))
@@ -77,8 +83,8 @@ def _solver(features, by, rcond):
                 intercepts[r] = row["mean_y"] - beta @ means
             out["n"] = pdf["n"].astype("int64")
             out["intercept"] = intercepts
-            for i, a in enumerate(features):
-                out[_coef(a)] = coefs[:, i]
+            for i, name in enumerate(coef_names):
+                out[name] = coefs[:, i]
             yield out
 
     return solve

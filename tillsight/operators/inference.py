@@ -18,8 +18,7 @@ from tillsight.functions.calendar import is_peak_hour, is_weekend
 from tillsight.functions.stats import (
     chi2_upper_tail,
     clip_unit,
-    exact_avg,
-    exact_sum,
+    tie_key,
     f_upper_tail,
     pooled_t,
     significance_label,
@@ -39,8 +38,8 @@ def moment_columns(value, prefix: str = "", where=None):
     n = F.count(v)
     return [
         n.alias(f"{prefix}n"),
-        exact_sum(v).alias(f"{prefix}total"),
-        exact_avg(v).alias(f"{prefix}mean"),
+        F.sum(v).alias(f"{prefix}total"),
+        F.avg(v).alias(f"{prefix}mean"),
         (F.var_pop(v) * n).alias(f"{prefix}m2"),
     ]
 
@@ -108,7 +107,7 @@ def baseline_group(moments: DataFrame, by: str, name: str | None = None) -> F.Co
     if name is not None:
         live = live.where(s == F.lit(name))
     pick = live.agg(
-        F.min_by(F.struct(s.alias("name"), "n", "mean", "m2"), F.struct(-tot, s)).alias("b")
+        F.min_by(F.struct(s.alias("name"), "n", "mean", "m2"), F.struct(-tie_key(tot), s)).alias("b")
     )
     return pick.select("b").scalar()
 
@@ -161,25 +160,68 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
 
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns`` over the rows
-    where both are non-null, in one aggregation pass.  Null when fewer than
-    two such rows or either side is constant on them."""
+    where both are non-null.  Null when fewer than two such rows or either
+    side is constant on them.
+
+    Two passes over the rows.  The first takes each column's mean as a shift
+    (k numbers, read back as literals).
+    The second groups rows by which columns are non-null (at most 2^k
+    patterns) and sums the shifted values and their cross-products, plus
+    min and max for an exact constancy test; these are single-field sums,
+    so the scan stays in generated code however many columns there are.
+    Each pair then adds up the patterns where both of its columns are
+    present; the shift keeps the sums free of cancellation."""
     columns = list(columns)
-    cast = {c: F.col(c).cast("double") for c in columns}
-    exprs = []
-    for i, x in enumerate(columns):
-        for y in columns[i:]:
-            X, Y = cast[x], cast[y]
-            sxx, syy, sxy = F.regr_sxx(Y, X), F.regr_syy(Y, X), F.regr_sxy(Y, X)
-            defined = (F.regr_count(Y, X) >= 2) & (sxx > 0) & (syy > 0)
-            value = F.lit(1.0) if x == y else clip_unit(F.try_divide(sxy, F.sqrt(sxx * syy)))
-            exprs.append(F.when(defined, value).alias(f"{i}_{columns.index(y)}"))
-    row = df.agg(*exprs)
+    v = {c: F.col(c).cast("double") for c in columns}
+    # The shifts are k numbers; fetching them keeps the second pass's
+    # expressions plain literals.
+    means = df.agg(*[F.avg(v[c]).alias(c) for c in columns]).first()
+    u = {c: v[c] - F.lit(float(means[c]) if means[c] is not None else 0.0) for c in columns}
+    mask = F.lit(0)
+    for i, c in enumerate(columns):
+        mask = mask + F.when(v[c].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, a in enumerate(columns):
+        aggs += [F.sum(u[a]).alias(f"s{i}"), F.min(v[a]).alias(f"lo{i}"), F.max(v[a]).alias(f"hi{i}")]
+        for j in range(i, len(columns)):
+            aggs.append(F.sum(u[a] * u[columns[j]]).alias(f"p{i}_{j}"))
+    cells = df.groupBy(mask.alias("mask")).agg(*aggs)
     pairs = []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            a, b = (i, j) if i <= j else (j, i)
-            pairs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"{a}_{b}").alias("correlation")))
-    return row.select(F.inline(F.array(*pairs)))
+    for i in range(len(columns)):
+        for j in range(i, len(columns)):
+            both = (F.col("mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == F.lit((1 << i) | (1 << j))
+            pairs.append(
+                F.when(
+                    both,
+                    F.struct(
+                        F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
+                        F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+                        F.col(f"p{i}_{j}").alias("sxy"), F.col(f"p{i}_{i}").alias("sxx"), F.col(f"p{j}_{j}").alias("syy"),
+                        F.col(f"lo{i}").alias("xlo"), F.col(f"hi{i}").alias("xhi"),
+                        F.col(f"lo{j}").alias("ylo"), F.col(f"hi{j}").alias("yhi"),
+                    ),
+                )
+            )
+    per_pattern = cells.select(F.explode(F.array(*pairs)).alias("q")).where(F.col("q").isNotNull()).select("q.*")
+    stats = per_pattern.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxy").alias("sxy"),
+        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"),
+        F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"), F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"),
+    )
+    n = F.col("n").cast("double")
+    mx, my = F.col("sx") / n, F.col("sy") / n
+    cov = F.col("sxy") / n - mx * my
+    vx = F.col("sxx") / n - mx * mx
+    vy = F.col("syy") / n - my * my
+    defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(clip_unit(F.try_divide(cov, F.sqrt(F.greatest(vx * vy, F.lit(0.0))))))
+    corr = stats.select("i", "j", F.when(defined, r).alias("correlation"))
+    names = F.array(*[F.lit(c) for c in columns])
+    both_ways = corr.unionByName(corr.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "correlation"))
+    full = both_ways.select(F.element_at(names, F.col("i") + 1).alias("x"), F.element_at(names, F.col("j") + 1).alias("y"), "correlation")
+    # Pairs with no complete row at all still get a (null) row.
+    grid = df.sparkSession.createDataFrame([(x, y) for x in columns for y in columns], "x STRING, y STRING")
+    return grid.join(full, ["x", "y"], "left")
 
 
 def two_group_test(agg: DataFrame, first: str, second: str) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
-from tillsight.functions.stats import exact_avg, exact_sum
+from tillsight.functions.stats import tie_key
 
 
 def revenue_sum(col: str = "total_amount") -> F.Column:
     """Order-independent money total, 0 when nothing is summed."""
-    return F.coalesce(exact_sum(col), F.lit(0.0))
+    return F.coalesce(F.sum(col), F.lit(0.0))
 
 
 def units_sum(col: str = "transaction_qty") -> F.Column:
@@ -41,8 +41,8 @@ def sales_kpis(sales: DataFrame, value: str = "total_amount") -> DataFrame:
     """Total, mean, median, sample standard deviation, min and max of the line amount."""
     v = F.col(value)
     return sales.agg(
-        exact_sum(v).alias("total_revenue"),
-        exact_avg(v).alias("avg_amount"),
+        F.sum(v).alias("total_revenue"),
+        F.avg(v).alias("avg_amount"),
         F.median(v).alias("median_amount"),
         F.stddev_samp(v).alias("std_amount"),
         F.min(v).alias("min_amount"),
@@ -58,10 +58,10 @@ def store_performance(sales: DataFrame, by: str = "store_location") -> DataFrame
         .agg(
             F.count("transaction_id").alias("transactions"),
             revenue_sum().alias("total_revenue"),
-            exact_avg("total_amount").alias("avg_transaction"),
+            F.avg("total_amount").alias("avg_transaction"),
         )
     )
-    return rank_by(agg, [F.col("total_revenue").desc(), F.col(by).asc()])
+    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()])
 
 
 def category_performance(sales: DataFrame, by: str = "product_category") -> DataFrame:
@@ -70,7 +70,7 @@ def category_performance(sales: DataFrame, by: str = "product_category") -> Data
         F.count("transaction_id").alias("transactions"),
         revenue_sum().alias("total_revenue"),
     )
-    return rank_by(agg, [F.col("total_revenue").desc(), F.col(by).asc()])
+    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()])
 
 
 def daily_sales(sales: DataFrame, by=()) -> DataFrame:
@@ -102,9 +102,9 @@ def store_daily_average(store_daily: DataFrame, store: str = "store_location") -
     """Trading days and mean daily revenue of each store, ranked by the mean."""
     agg = store_daily.groupBy(store).agg(
         F.count(F.lit(1)).alias("trading_days"),
-        exact_avg("revenue").alias("avg_daily_revenue"),
+        F.avg("revenue").alias("avg_daily_revenue"),
     )
-    return rank_by(agg, [F.col("avg_daily_revenue").desc(), F.col(store).asc()])
+    return rank_by(agg, [tie_key("avg_daily_revenue").desc(), F.col(store).asc()])
 
 
 def daily_extremes(daily: DataFrame) -> DataFrame:
@@ -112,10 +112,10 @@ def daily_extremes(daily: DataFrame) -> DataFrame:
     r, d = F.col("revenue"), F.col("date")
     valid = daily.where(r.isNotNull())
     return valid.agg(
-        exact_avg(r).alias("avg_daily_revenue"),
-        F.min_by(d, F.struct(-r, d)).alias("best_date"),
+        F.avg(r).alias("avg_daily_revenue"),
+        F.min_by(d, F.struct(-tie_key(r), d)).alias("best_date"),
         F.max(r).alias("best_revenue"),
-        F.min_by(d, F.struct(r, d)).alias("worst_date"),
+        F.min_by(d, F.struct(tie_key(r), d)).alias("worst_date"),
         F.min(r).alias("worst_revenue"),
     )
 
@@ -139,8 +139,8 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
         sales.where(F.col("transaction_date").isNotNull())
         .groupBy(weekday_index("transaction_date").alias("day_index"))
         .agg(
-            exact_sum("total_amount").alias("total_revenue"),
-            exact_avg("total_amount").alias("avg_amount"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.avg("total_amount").alias("avg_amount"),
             F.count(F.lit(1)).alias("transactions"),
         )
     )
@@ -159,7 +159,7 @@ def group_distribution(sales: DataFrame, by: str = "store_location", value: str
         .groupBy(by)
         .agg(
             F.count(v).alias("count"),
-            exact_avg(v).alias("mean"),
+            F.avg(v).alias("mean"),
             F.median(v).alias("median"),
             F.stddev_samp(v).alias("std"),
             F.min(v).alias("min"),
@@ -170,8 +170,8 @@ def group_distribution(sales: DataFrame, by: str = "store_location", value: str
 
 def top_products(sales: DataFrame, k: int = 10, by: str = "product_detail") -> DataFrame:
     """The ``k`` menu items with the highest revenue, grouped by menu name."""
-    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(exact_sum("total_amount").alias("revenue"))
-    order = [F.col("revenue").desc_nulls_last(), F.col(by).asc()]
+    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(F.sum("total_amount").alias("revenue"))
+    order = [tie_key("revenue").desc_nulls_last(), F.col(by).asc()]
     # orderBy + limit is a distributed top-k: each task keeps its own k best.
     top = agg.orderBy(*order).limit(k)
     return rank_by(top, order).select("rank", by, "revenue")
@@ -186,7 +186,7 @@ def revenue_share(sales: DataFrame, key: str = "product_category", by: str = "st
         .groupBy(by, key)
         .agg(revenue_sum().alias("revenue"))
     )
-    chain = cells.groupBy(key).agg(exact_sum("revenue").alias("revenue")).select(F.lit(None).cast("string").alias(by), key, "revenue")
+    chain = cells.groupBy(key).agg(F.sum("revenue").alias("revenue")).select(F.lit(None).cast("string").alias(by), key, "revenue")
     per_group = cells.where(F.col(by).isNotNull())
     both = chain.unionByName(per_group)
     total = F.sum("revenue").over(Window.partitionBy(by))
@@ -198,10 +198,14 @@ def store_revenue_gap(sales: DataFrame, by: str = "store_location") -> DataFrame
     per_store = sales.where(F.col(by).isNotNull()).groupBy(by).agg(revenue_sum().alias("revenue"))
     s, r = F.col(by), F.col("revenue")
     out = per_store.agg(
-        F.min_by(s, F.struct(-r, s)).alias("best_store"),
-        F.max(r).alias("best_revenue"),
-        F.max_by(s, F.struct(-r, s)).alias("worst_store"),
-        F.min(r).alias("worst_revenue"),
+        F.min_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-tie_key(r), s)).alias("best"),
+        F.max_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-tie_key(r), s)).alias("worst"),
+    )
+    out = out.select(
+        F.col("best.name").alias("best_store"),
+        F.col("best.revenue").alias("best_revenue"),
+        F.col("worst.name").alias("worst_store"),
+        F.col("worst.revenue").alias("worst_revenue"),
     )
     gap = F.try_divide(F.col("best_revenue") - F.col("worst_revenue"), F.when(F.col("worst_revenue") != 0, F.col("worst_revenue"))) * 100.0
     return out.withColumn("gap_pct", gap)
@@ -220,7 +224,7 @@ def peak_hour_share(sales: DataFrame, by: str = "store_location", start: int = 7
     out = sales.where(F.col(by).isNotNull()).groupBy(by).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(peak).alias("peak_lines"),
-        F.coalesce(exact_sum(F.when(peak, F.col("total_amount"))), F.lit(0.0)).alias("peak_revenue"),
+        F.coalesce(F.sum(F.when(peak, F.col("total_amount"))), F.lit(0.0)).alias("peak_revenue"),
         revenue_sum().alias("_revenue"),
     )
     return out.select(

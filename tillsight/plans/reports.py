@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, is_weekend, weekday_index
-from tillsight.functions.stats import exact_avg, exact_sum, significant
+from tillsight.functions.stats import significant, tie_key
 from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
@@ -35,67 +35,99 @@ def _one(df: DataFrame, expr) -> F.Column:
     return df.agg(expr).scalar()
 
 
-def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
-    """One row of headline figures for the chain."""
-    keys = {
-        "store": "store_location",
-        "category": "product_category",
-        "product": "product_detail",
-        "hour": "hour",
-        "weekday": "_weekday",
-        "date": "transaction_date",
-    }
-    cols = list(keys.values())
+def _materialize(df: DataFrame) -> DataFrame:
+    """Writes a small intermediate to the checkpoint folder and reads it from
+    there, so later steps neither rescan sales rows nor depend on executors
+    that may be gone."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+INSIGHT_LEVELS = {
+    "store": "store_location",
+    "category": "product_category",
+    "product": "product_detail",
+    "hour": "hour",
+    "weekday": "_weekday",
+    "date": "transaction_date",
+    "amount": "total_amount",
+}
+
+
+def insight_cells(sales_rows: DataFrame) -> DataFrame:
+    """One grouping-sets pass over sales rows: revenue and lines by store,
+    category, menu item, hour, weekday, date and amount, plus the grand
+    total.  Small: one row per value of each key."""
+    cols = list(INSIGHT_LEVELS.values())
     rows = sales_rows.withColumn("_weekday", weekday_index("transaction_date"))
     sets = [[c] for c in cols] + [[]]
-    cells = rows.groupingSets(sets, *cols).agg(
+    return rows.groupingSets(sets, *cols).agg(
         F.grouping_id().alias("_gid"),
-        F.coalesce(exact_sum("total_amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
+        F.sum("total_amount").alias("_sum"),
+        F.count("total_amount").alias("_n"),
         F.count(F.lit(1)).alias("lines"),
-        exact_sum("total_amount").alias("_sum"),
-        exact_avg("total_amount").alias("_avg"),
-        F.median("total_amount").alias("_median"),
     )
+
+
+def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
+    """One row of headline figures for the chain, from one pass over sales."""
+    cols = list(INSIGHT_LEVELS.values())
     n = len(cols)
+    cells = _materialize(insight_cells(sales_rows))
 
-    def level(key: str) -> DataFrame:
-        i = cols.index(keys[key])
-        gid = (2**n - 1) - 2 ** (n - 1 - i)
-        c = keys[key]
-        return cells.where((F.col("_gid") == gid) & F.col(c).isNotNull())
+    def at(level: str):
+        c = INSIGHT_LEVELS[level]
+        gid = (2**n - 1) - 2 ** (n - 1 - cols.index(c))
+        return (F.col("_gid") == gid) & F.col(c).isNotNull()
 
-    total = cells.where(F.col("_gid") == 2**n - 1)
-    store, cat, prod = level("store"), level("category"), level("product")
-    hour, wday, date = level("hour"), level("weekday"), level("date")
+    total = F.col("_gid") == 2**n - 1
     r, lines = F.col("revenue"), F.col("lines")
-    s, c, p, h, w = (F.col(keys[k]) for k in ["store", "category", "product", "hour", "weekday"])
-
-    best = _one(store, F.min_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-r, s)))
-    worst = _one(store, F.max_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-r, s)))
-    top_cat = _one(cat, F.min_by(F.struct(c.alias("name"), r.alias("revenue")), F.struct(-r, c)))
-    # A distributed top-k, then the k names in rank order.
-    top = prod.orderBy(r.desc(), p.asc()).limit(top_k)
-    ranked = F.sort_array(F.collect_list(F.struct((-r).alias("k"), p.alias("name"))))
+
+    def pick(level: str, value, order):
+        """The ``value`` struct of the level's row that comes first in ``order``."""
+        cond = at(level)
+        return F.min_by(F.when(cond, value), F.when(cond, order))
+
+    s, c, h, w = (F.col(INSIGHT_LEVELS[k]) for k in ["store", "category", "hour", "weekday"])
+    p = F.col(INSIGHT_LEVELS["product"])
+    amount = F.col(INSIGHT_LEVELS["amount"])
+
+    def named(k, v):
+        return F.struct(k.alias("name"), v.alias("value"))
+
+    figures = cells.agg(
+        F.max(F.when(total, F.col("_sum"))).alias("total_revenue"),
+        F.max(F.when(total, F.try_divide(F.col("_sum"), F.col("_n")))).alias("avg_amount"),
+        F.percentile(F.when(at("amount"), amount), F.lit(0.5), F.when(at("amount"), lines)).alias("median_amount"),
+        pick("store", named(s, r), F.struct(-tie_key(r), s)).alias("best"),
+        F.max_by(F.when(at("store"), named(s, r)), F.when(at("store"), F.struct(-tie_key(r), s))).alias("worst"),
+        pick("category", named(c, r), F.struct(-tie_key(r), c)).alias("cat"),
+        pick("hour", named(h, lines), F.struct(-lines, h)).alias("peak"),
+        pick("weekday", named(w, r), F.struct(-tie_key(r), w)).alias("day"),
+        F.avg(F.when(at("date"), r)).alias("avg_daily_revenue"),
+    )
+    # A distributed top-k over the menu-item rows, then the k names in order.
+    top = cells.where(at("product")).orderBy(tie_key(r).desc(), p.asc()).limit(top_k)
+    ranked = F.sort_array(F.collect_list(F.struct(F.struct(-tie_key(r), p).alias("k"), p.alias("name"))))
     top_names = _one(top, F.transform(ranked, lambda e: e.getField("name")))
-    peak = _one(hour, F.min_by(F.struct(h.alias("hour"), lines.alias("lines")), F.struct(-lines, h)))
-    busiest = _one(wday, F.min_by(F.struct(w.alias("day"), r.alias("revenue")), F.struct(-r, w)))
     names = F.array(*[F.lit(d) for d in WEEKDAY_NAMES])
-    return total.select(
-        F.col("_sum").alias("total_revenue"),
-        F.col("_avg").alias("avg_amount"),
-        F.col("_median").alias("median_amount"),
-        best["name"].alias("best_store"),
-        best["revenue"].alias("best_store_revenue"),
-        worst["name"].alias("worst_store"),
-        worst["revenue"].alias("worst_store_revenue"),
-        top_cat["name"].alias("top_category"),
-        top_cat["revenue"].alias("top_category_revenue"),
+    return figures.select(
+        "total_revenue",
+        "avg_amount",
+        "median_amount",
+        F.col("best.name").alias("best_store"),
+        F.col("best.value").alias("best_store_revenue"),
+        F.col("worst.name").alias("worst_store"),
+        F.col("worst.value").alias("worst_store_revenue"),
+        F.col("cat.name").alias("top_category"),
+        F.col("cat.value").alias("top_category_revenue"),
         top_names.alias("top_products"),
-        peak["hour"].alias("peak_hour"),
-        peak["lines"].alias("peak_hour_lines"),
-        F.element_at(names, busiest["day"] + 1).alias("busiest_weekday"),
-        busiest["revenue"].alias("busiest_weekday_revenue"),
-        _one(date, exact_avg("revenue")).alias("avg_daily_revenue"),
+        F.col("peak.name").alias("peak_hour"),
+        F.col("peak.value").alias("peak_hour_lines"),
+        F.element_at(names, F.col("day.name") + 1).alias("busiest_weekday"),
+        F.col("day.value").alias("busiest_weekday_revenue"),
+        "avg_daily_revenue",
     )
 
 
@@ -104,8 +136,8 @@ def significance_tests(sales_rows: DataFrame) -> DataFrame:
     p_value, significant) rows, from one aggregation of sales rows."""
     store, cat = "store_location", "product_category"
     flagged = sales_rows.withColumns({"_peak": is_peak_hour("hour"), "_weekend": is_weekend("transaction_date")})
-    cells = flagged.groupBy(store, cat, "_peak", "_weekend").agg(
-        *I.moment_columns("total_amount"), F.count(F.lit(1)).alias("lines")
+    cells = _materialize(
+        flagged.groupBy(store, cat, "_peak", "_weekend").agg(*I.moment_columns("total_amount"), F.count(F.lit(1)).alias("lines"))
     )
     named = cells.where(F.col(store).isNotNull())
     by_store = I.merge_moments(named, store)
@@ -190,6 +222,5 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     """Trend, hold-out accuracy and 7-day forecast of chain revenue, written as
     a table under the shared folder.  The daily series is checkpointed so the
     model steps read it, not the sales rows."""
-    ensure_checkpoint_dir(spark)
-    daily = M.daily_sales(sales(spark, root)).select("date", "revenue").checkpoint(eager=True)
+    daily = _materialize(M.daily_sales(sales(spark, root)).select("date", "revenue"))
     return _write_report(forecast_summary_row(daily), "forecast-report")
