@@ -23,10 +23,37 @@ DEFAULT_SALT_BUCKETS = 32
 _SALT = "__salt"
 
 
+# Outcomes of size checks on file-backed dimensions, keyed by the plan and
+# the (path, length, modification time) of every input file, so a changed
+# file is checked again.
+_CHECKED: dict = {}
+
+
+def _fingerprint(dim: DataFrame):
+    files = dim.inputFiles()
+    if not files:
+        return None
+    sc = dim.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (sc.applicationId, dim.semanticHash(), tuple(stats))
+
+
 def dimension_fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.  Reads no more than
-    ``max_rows + 1`` rows to decide."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    ``max_rows + 1`` rows to decide, and remembers the answer for unchanged
+    input files."""
+    key = _fingerprint(dim)
+    if key is not None and (key, max_rows) in _CHECKED:
+        return _CHECKED[(key, max_rows)]
+    fits = dim.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[(key, max_rows)] = fits
+    return fits
 
 
 def join_dimension(
@@ -49,6 +76,6 @@ def join_dimension(
     # The salt is a hash of the whole fact row, so it is the same if a lost
     # task is recomputed; each fact row meets exactly one copy of its
     # dimension rows.
-    salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(salt_buckets)))
-    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long"))
+    salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(salt_buckets).cast("long")))
+    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
     return salted_fact.join(salted_dim, keys + [_SALT], how).drop(_SALT)
