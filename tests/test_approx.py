@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
 from tillsight.plans import analysis
 
@@ -26,8 +27,9 @@ def test_distinct_products_within_five_percent(spark, tables_root):
             assert abs(got[k] - v) <= 0.05 * v
 
 
-def test_quantiles_within_rank_error(spark, tables_root):
-    root = os.path.join(tables_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_quantiles_within_rank_error(spark, tables_root, folder):
+    root = os.path.join(tables_root, folder)
     sales = analysis.enriched_sales(spark, root).select("store_location", "total_amount").toPandas()
     for r in analysis.approx_amount_quantiles_by_store(spark, root).collect():
         v = sales.loc[sales.store_location == r.store_location, "total_amount"].dropna().to_numpy()
@@ -36,10 +38,7 @@ def test_quantiles_within_rank_error(spark, tables_root):
         assert qs == sorted(qs) and v.min() <= qs[0] and qs[-1] <= v.max()
         for p, q in zip([0.25, 0.5, 0.75, 0.9], qs):
             below = (v <= q).sum()
-            # A value v whose rank window [count < v, count <= v] meets the
-            # allowed band is the best any quantile can do under ties.
-            lower = (v < q).sum()
-            assert below >= (p - 0.01) * len(v) and lower <= (p + 0.01) * len(v)
+            assert (p - 0.01) * len(v) <= below <= (p + 0.01) * len(v)
 
 
 def test_heavy_products(spark, tables_root):

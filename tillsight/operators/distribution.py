@@ -119,12 +119,44 @@ def approx_distinct_per_group(df: DataFrame, by: str, value: str, rsd: float = 0
     return df.where(F.col(by).isNotNull()).groupBy(by).agg(F.approx_count_distinct(value, rsd).alias("estimate"))
 
 
-def approx_quantiles_per_group(df: DataFrame, by: str, value: str, probs=(0.25, 0.5, 0.75, 0.9), accuracy: int = 10_000) -> DataFrame:
-    """Greenwald-Khanna quantile sketch per group; rank error about 1/accuracy."""
+def approx_quantiles_per_group(
+    df: DataFrame, by: str, value: str, probs=(0.25, 0.5, 0.75, 0.9), accuracy: int = 10_000, band: float = 0.01
+) -> DataFrame:
+    """Quantiles per group whose rank is within ``band`` of the target.
+
+    A Greenwald-Khanna sketch (rank error about 1/accuracy) proposes a value
+    per quantile.  When one value repeats on many rows, the sketch's value can
+    cover ranks well past the target, so a second pass counts, per group,
+    the rows below and at each proposed value together with the next smaller
+    value.  A proposal whose count at-or-below overshoots the band is
+    replaced by that smaller value when its count lands in the band.  Both
+    passes are aggregations with fixed-size state per group."""
     v = F.col(value).cast("double")
-    q = F.percentile_approx(v, list(probs), accuracy)
-    agg = df.where(F.col(by).isNotNull() & v.isNotNull()).groupBy(by).agg(F.count(v).alias("n"), q.alias("_q"))
-    return agg.select(by, "n", *[F.col("_q").getItem(i).alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)])
+    probs = list(probs)
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    rows = df.where(F.col(by).isNotNull() & v.isNotNull()).select(by, v.alias("_v"))
+    sketch = rows.groupBy(by).agg(F.percentile_approx("_v", probs, accuracy).alias("_q"))
+    cand = sketch.select(by, *[F.col("_q").getItem(i).alias(f"_c{i}") for i in range(len(probs))])
+    # One row per group; adaptive execution broadcasts it after measuring.
+    joined = rows.join(cand, by)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(len(probs)):
+        c = F.col(f"_c{i}")
+        aggs += [
+            F.first(c).alias(f"_c{i}"),
+            F.count_if(F.col("_v") <= c).alias(f"_le{i}"),
+            F.count_if(F.col("_v") < c).alias(f"_lt{i}"),
+            F.max(F.when(F.col("_v") < c, F.col("_v"))).alias(f"_prev{i}"),
+        ]
+    counts = joined.groupBy(by).agg(*aggs)
+    picks = []
+    for i, p in enumerate(probs):
+        n = F.col("n")
+        lo, hi = F.lit(p - band) * n, F.lit(p + band) * n
+        le, lt = F.col(f"_le{i}"), F.col(f"_lt{i}")
+        step_back = (le > hi) & (lt >= lo) & F.col(f"_prev{i}").isNotNull()
+        picks.append(F.when(step_back, F.col(f"_prev{i}")).otherwise(F.col(f"_c{i}")).alias(names[i]))
+    return counts.select(by, "n", *picks)
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
