@@ -74,16 +74,19 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     x = F.col(value).cast("double")
     vals = df.where(x.isNotNull()).select(x.alias("x"))
     lo, hi = _widened_bounds(F.min("x"), F.max("x"))
-    bounds = vals.agg(lo.alias("lo"), hi.alias("hi")).select("lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"))
-    b = bounds.select(F.struct("lo", "width")).scalar()
-    counts = vals.groupBy(_bin_index(F.col("x"), b["lo"], b["width"], bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # The range is two numbers: fetch them once and bin with literals.
+    bounds = vals.agg(lo.alias("lo"), hi.alias("hi")).first()
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
-    # The bin grid has exactly ``bins`` rows.
+    if bounds["lo"] is None:
+        return grid.select("bin", F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"), F.lit(0).cast("long").alias("count"))
+    lo_v, width_v = F.lit(bounds["lo"]), F.lit((bounds["hi"] - bounds["lo"]) / bins)
+    counts = vals.groupBy(_bin_index(F.col("x"), lo_v, width_v, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # The bin grid has exactly ``bins`` rows and so has the aggregate.
     out = grid.join(F.broadcast(counts), "bin", "left")
     return out.select(
         "bin",
-        (b["lo"] + F.col("bin") * b["width"]).alias("lower"),
-        (b["lo"] + (F.col("bin") + 1) * b["width"]).alias("upper"),
+        (lo_v + F.col("bin") * width_v).alias("lower"),
+        (lo_v + (F.col("bin") + 1) * width_v).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 

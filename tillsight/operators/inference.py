@@ -98,36 +98,40 @@ def anova(moments: DataFrame) -> DataFrame:
     )
 
 
-def baseline_group(moments: DataFrame, by: str, name: str | None = None) -> F.Column:
-    """Scalar struct of the baseline group: the one called ``name`` when
-    given, else the one with the highest total (ties to the smaller name).
-    Fields name, n, mean, m2."""
+def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataFrame:
+    """Adds the baseline group's moments (b_name, b_n, b_mean, b_m2) to every
+    group row: the group called ``name`` when given, else the one with the
+    highest total (ties to the smaller name).  A window over the moments
+    table, which holds one row per group."""
     s, tot = F.col(by), F.col("total")
     live = moments.where(F.col("n") > 0)
-    if name is not None:
-        live = live.where(s == F.lit(name))
-    pick = live.agg(
-        F.min_by(F.struct(s.alias("name"), "n", "mean", "m2"), F.struct(-tie_key(tot), s)).alias("b")
-    )
-    return pick.select("b").scalar()
+    everything = Window.partitionBy()
+    value = F.struct(s.alias("name"), "n", "mean", "m2")
+    if name is None:
+        pick = F.min_by(value, F.struct(-tie_key(tot), s)).over(everything)
+    else:
+        pick = F.max(F.when(s == F.lit(name), value)).over(everything)
+    return live.withColumn("_b", pick).select(
+        "*", *[F.col(f"_b.{f}").alias(f"b_{f}") for f in ("name", "n", "mean", "m2")]
+    ).drop("_b")
 
 
 def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
     """Pooled two-sided t-test of the baseline group (``baseline``, or the
     group with the highest total) against every other group, baseline first,
     with a higher/lower verdict."""
-    b = baseline_group(moments, by, baseline)
-    others = moments.where((F.col("n") > 0) & (F.col(by) != b["name"]))
-    t = pooled_t(b["n"], b["mean"], b["m2"], F.col("n"), F.col("mean"), F.col("m2"))
-    dof = b["n"] + F.col("n") - 2
+    m = with_baseline(moments, by, baseline)
+    others = m.where(F.col(by) != F.col("b_name"))
+    t = pooled_t(F.col("b_n"), F.col("b_mean"), F.col("b_m2"), F.col("n"), F.col("mean"), F.col("m2"))
     out = others.select(
-        b["name"].alias("baseline_store"),
+        F.col("b_name").alias("baseline_store"),
         F.col(by).alias("other_store"),
-        b["mean"].alias("baseline_mean"),
+        F.col("b_mean").alias("baseline_mean"),
         F.col("mean").alias("other_mean"),
         t.alias("t_statistic"),
-        t_two_sided(t, dof).alias("p_value"),
+        (F.col("b_n") + F.col("n") - 2).alias("_dof"),
     )
+    out = out.withColumn("p_value", t_two_sided(F.col("t_statistic"), F.col("_dof"))).drop("_dof")
     return out.withColumn("verdict", significance_label(F.col("p_value"), F.col("t_statistic")))
 
 
@@ -164,61 +168,52 @@ def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     side is constant on them.
 
     Two passes over the rows.  The first takes each column's mean as a shift
-    (k numbers, read back as literals).
-    The second groups rows by which columns are non-null (at most 2^k
-    patterns) and sums the shifted values and their cross-products, plus
-    min and max for an exact constancy test; these are single-field sums,
-    so the scan stays in generated code however many columns there are.
-    Each pair then adds up the patterns where both of its columns are
-    present; the shift keeps the sums free of cancellation."""
+    (k numbers, read back as literals).  The second groups rows by which
+    columns are non-null (at most 2^k patterns) and sums the shifted values
+    and their cross-products, plus min and max for an exact constancy test;
+    these are single-field sums, so the scan stays in generated code however
+    many columns there are (min and max of the shifted values decide
+    constancy just as well).  Each pair then adds up the patterns where both of
+    its columns are present; the shift keeps the sums free of cancellation.
+    The generated expressions are passed as SQL text, one call each."""
     columns = list(columns)
-    v = {c: F.col(c).cast("double") for c in columns}
-    # The shifts are k numbers; fetching them keeps the second pass's
-    # expressions plain literals.
-    means = df.agg(*[F.avg(v[c]).alias(c) for c in columns]).first()
-    u = {c: v[c] - F.lit(float(means[c]) if means[c] is not None else 0.0) for c in columns}
-    mask = F.lit(0)
-    for i, c in enumerate(columns):
-        mask = mask + F.when(v[c].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, a in enumerate(columns):
-        aggs += [F.sum(u[a]).alias(f"s{i}"), F.min(v[a]).alias(f"lo{i}"), F.max(v[a]).alias(f"hi{i}")]
-        for j in range(i, len(columns)):
-            aggs.append(F.sum(u[a] * u[columns[j]]).alias(f"p{i}_{j}"))
-    cells = df.groupBy(mask.alias("mask")).agg(*aggs)
-    pairs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            both = (F.col("mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == F.lit((1 << i) | (1 << j))
-            pairs.append(
-                F.when(
-                    both,
-                    F.struct(
-                        F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
-                        F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
-                        F.col(f"p{i}_{j}").alias("sxy"), F.col(f"p{i}_{i}").alias("sxx"), F.col(f"p{j}_{j}").alias("syy"),
-                        F.col(f"lo{i}").alias("xlo"), F.col(f"hi{i}").alias("xhi"),
-                        F.col(f"lo{j}").alias("ylo"), F.col(f"hi{j}").alias("yhi"),
-                    ),
-                )
+    k = len(columns)
+    q = {c: f"CAST(`{c}` AS DOUBLE)" for c in columns}
+    means = df.selectExpr(*[f"avg({q[c]}) AS m{i}" for i, c in enumerate(columns)]).first()
+    shifted = [f"{q[c]} - {float(means[i]) if means[i] is not None else 0.0!r} AS u{i}" for i, c in enumerate(columns)]
+    mask = " + ".join(f"IF(u{i} IS NULL, 0, {1 << i})" for i in range(k))
+    aggs = ["count(1) AS n"]
+    for i in range(k):
+        aggs += [f"sum(u{i}) AS s{i}", f"min(u{i}) AS lo{i}", f"max(u{i}) AS hi{i}"]
+        aggs += [f"sum(u{i} * u{j}) AS p{i}_{j}" for j in range(i, k)]
+    values = df.selectExpr(*shifted)
+    cells = values.selectExpr(f"{mask} AS mask", *[f"u{i}" for i in range(k)]).groupBy("mask").agg(*[F.expr(a) for a in aggs])
+    items = []
+    for i in range(k):
+        for j in range(i, k):
+            bits = (1 << i) | (1 << j)
+            fields = (
+                f"'i', {i}, 'j', {j}, 'n', n, 'sx', s{i}, 'sy', s{j}, 'sxy', p{i}_{j}, 'sxx', p{i}_{i}, 'syy', p{j}_{j}, "
+                f"'xlo', lo{i}, 'xhi', hi{i}, 'ylo', lo{j}, 'yhi', hi{j}"
             )
-    per_pattern = cells.select(F.explode(F.array(*pairs)).alias("q")).where(F.col("q").isNotNull()).select("q.*")
+            items.append(f"IF((mask & {bits}) = {bits}, named_struct({fields}), NULL)")
+    per_pattern = cells.selectExpr(f"explode(array({', '.join(items)})) AS q").where("q IS NOT NULL").select("q.*")
     stats = per_pattern.groupBy("i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxy").alias("sxy"),
-        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"),
-        F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"), F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"),
+        *[F.expr(e) for e in (
+            "sum(n) AS n", "sum(sx) AS sx", "sum(sy) AS sy", "sum(sxy) AS sxy", "sum(sxx) AS sxx", "sum(syy) AS syy",
+            "min(xlo) AS xlo", "max(xhi) AS xhi", "min(ylo) AS ylo", "max(yhi) AS yhi",
+        )]
+    )
+    corr = stats.selectExpr(
+        "i", "j",
+        "CASE WHEN n < 2 OR NOT (xlo < xhi) OR NOT (ylo < yhi) THEN NULL "
+        "WHEN i = j THEN 1.0D "
+        "ELSE least(greatest(try_divide(sxy / n - (sx / n) * (sy / n), "
+        "sqrt(greatest((sxx / n - (sx / n) * (sx / n)) * (syy / n - (sy / n) * (sy / n)), 0.0D))), -1.0D), 1.0D) END AS correlation",
     )
-    n = F.col("n").cast("double")
-    mx, my = F.col("sx") / n, F.col("sy") / n
-    cov = F.col("sxy") / n - mx * my
-    vx = F.col("sxx") / n - mx * mx
-    vy = F.col("syy") / n - my * my
-    defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
-    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(clip_unit(F.try_divide(cov, F.sqrt(F.greatest(vx * vy, F.lit(0.0))))))
-    corr = stats.select("i", "j", F.when(defined, r).alias("correlation"))
-    names = F.array(*[F.lit(c) for c in columns])
-    both_ways = corr.unionByName(corr.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "correlation"))
-    full = both_ways.select(F.element_at(names, F.col("i") + 1).alias("x"), F.element_at(names, F.col("j") + 1).alias("y"), "correlation")
+    both_ways = corr.unionByName(corr.where("i <> j").selectExpr("j AS i", "i AS j", "correlation"))
+    names = ", ".join(f"'{c}'" for c in columns)
+    full = both_ways.selectExpr(f"element_at(array({names}), i + 1) AS x", f"element_at(array({names}), j + 1) AS y", "correlation")
     # Pairs with no complete row at all still get a (null) row.
     grid = df.sparkSession.createDataFrame([(x, y) for x in columns for y in columns], "x STRING, y STRING")
     return grid.join(full, ["x", "y"], "left")

@@ -38,9 +38,11 @@ def _one(df: DataFrame, expr) -> F.Column:
 def _materialize(df: DataFrame) -> DataFrame:
     """Writes a small intermediate to the checkpoint folder and reads it from
     there, so later steps neither rescan sales rows nor depend on executors
-    that may be gone."""
+    that may be gone.  The intermediate is one row per group of a few small
+    keys, so it is kept in one partition: the steps after it then need no
+    shuffles at all."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.coalesce(1).checkpoint(eager=True)
 
 
 INSIGHT_LEVELS = {
