@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import join_dimension
+from tillsight.session import materialize
+
 
 _STATS = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
 
@@ -94,15 +97,16 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
 def grouped_histogram(df: DataFrame, by: str, value: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of ``value`` within each group over the group's
     own range: ``bins`` rows per group with at least one value, with the
-    group's mean.  Bounds are one row per group; adaptive execution measures
-    them after the aggregation and broadcasts them when they are small, so
-    the values are not shuffled by group (a hot group stays spread out)."""
+    group's mean.  Bounds are one row per group: they are computed first,
+    kept in the checkpoint folder and joined back behind the broadcast size
+    check, so the values are never shuffled by group (a hot group stays
+    spread out)."""
     x = F.col(value).cast("double")
     vals = df.where(F.col(by).isNotNull() & x.isNotNull()).select(by, x.alias("x"))
     lo, hi = _widened_bounds(F.min("x"), F.max("x"))
     bounds = vals.groupBy(by).agg(lo.alias("lo"), hi.alias("hi"), F.avg("x").alias("group_mean"))
-    bounds = bounds.select(by, "lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"), "group_mean")
-    binned = vals.join(bounds, by).select(by, _bin_index(F.col("x"), F.col("lo"), F.col("width"), bins).alias("bin"))
+    bounds = materialize(bounds.select(by, "lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"), "group_mean"))
+    binned = join_dimension(vals, bounds, by).select(by, _bin_index(F.col("x"), F.col("lo"), F.col("width"), bins).alias("bin"))
     counts = binned.groupBy(by, "bin").agg(F.count(F.lit(1)).alias("lines"))
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     out = grid.join(counts, [by, "bin"], "left")
@@ -139,9 +143,9 @@ def approx_quantiles_per_group(
     names = [f"q{int(round(p * 100))}" for p in probs]
     rows = df.where(F.col(by).isNotNull() & v.isNotNull()).select(by, v.alias("_v"))
     sketch = rows.groupBy(by).agg(F.percentile_approx("_v", probs, accuracy).alias("_q"))
-    cand = sketch.select(by, *[F.col("_q").getItem(i).alias(f"_c{i}") for i in range(len(probs))])
-    # One row per group; adaptive execution broadcasts it after measuring.
-    joined = rows.join(cand, by)
+    cand = materialize(sketch.select(by, *[F.col("_q").getItem(i).alias(f"_c{i}") for i in range(len(probs))]))
+    # One row per group, measured before it is broadcast to the rows.
+    joined = join_dimension(rows, cand, by)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(probs)):
         c = F.col(f"_c{i}")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillsight.operators import quality as Q
 from tillsight.operators.star import line_amount, product_dimension, store_dimension, transaction_fact
 from tillsight.plans.base import pos_lines, sales
-from tillsight.session import run_dir
+from tillsight.operators.joins import join_dimension
+from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table, table_counts
 from tillsight.sources.tables import read_table
 
@@ -199,10 +200,12 @@ def charged_vs_mean_price_revenue(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("product_id")
         .agg(F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("charged_revenue"))
     )
-    mean_price = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.avg("unit_price").alias("unit_price"))
+    mean_price = materialize(
+        lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.avg("unit_price").alias("unit_price"))
+    )
     facts = transaction_fact(lines).where(F.col("product_id").isNotNull())
     rebuilt = (
-        facts.join(mean_price, "product_id")
+        join_dimension(facts, mean_price, "product_id")
         .groupBy("product_id")
         .agg(F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("rebuilt_revenue"))
     )

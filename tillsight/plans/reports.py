@@ -24,7 +24,7 @@ from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
 from tillsight.plans.base import sales
-from tillsight.session import ensure_checkpoint_dir, run_dir
+from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table
 
 REPORT_COLUMNS = ["test", "subject", "statistic", "p_value", "significant"]
@@ -36,13 +36,9 @@ def _one(df: DataFrame, expr) -> F.Column:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Writes a small intermediate to the checkpoint folder and reads it from
-    there, so later steps neither rescan sales rows nor depend on executors
-    that may be gone.  The intermediate is one row per group of a few small
-    keys, so it is kept in one partition: the steps after it then need no
-    shuffles at all."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.coalesce(1).checkpoint(eager=True)
+    """Keeps a small report intermediate in the checkpoint folder, in one
+    partition, so later steps neither rescan sales rows nor shuffle."""
+    return materialize(df, single_partition=True)
 
 
 INSIGHT_LEVELS = {

@@ -1,9 +1,10 @@
 -- Lines, revenue and mean line amount per store name, ranked by revenue.
+-- Money totals are compared to 10 significant digits, so equal totals summed in a different order still tie.
 SELECT store_location,
        count(transaction_id) AS transactions,
        coalesce(sum(total_amount), 0.0) AS total_revenue,
        avg(total_amount) AS avg_transaction,
-       CAST(row_number() OVER (ORDER BY coalesce(sum(total_amount), 0.0) DESC, store_location) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY (CASE WHEN (coalesce(sum(total_amount), 0.0)) = 0 THEN 0.0 ELSE round(coalesce(sum(total_amount), 0.0), 9 - CAST(floor(log10(abs(coalesce(sum(total_amount), 0.0)))) AS INTEGER)) END) DESC, store_location) AS INTEGER) AS rank
 FROM {{sales}} s
 WHERE store_location IS NOT NULL
 GROUP BY store_location

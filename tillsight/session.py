@@ -61,3 +61,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df, single_partition: bool = False):
+    """Computes ``df`` once and keeps it in the checkpoint folder (a reliable
+    checkpoint, so lost executors do not force a recompute).  Meant for small
+    intermediates that several later steps read, or that must be measured
+    before deciding how to join them.  ``single_partition`` keeps the result
+    in one partition, which lets later steps on it skip shuffles."""
+    ensure_checkpoint_dir(df.sparkSession)
+    if single_partition:
+        df = df.coalesce(1)
+    return df.checkpoint(eager=True)
