@@ -72,11 +72,13 @@ def merge_moments(cells: DataFrame, by) -> DataFrame:
 def anova(moments: DataFrame) -> DataFrame:
     """One-way ANOVA from group moments: groups, degrees of freedom, F, p and
     significance.  F is null when it is undefined (fewer than two groups, no
-    within-group degrees of freedom or no within-group variance)."""
+    within-group degrees of freedom or no within-group variance).
+
+    Two aggregations over the moments table (one row per group): the grand
+    mean, then the between- and within-group sums around it."""
     live = moments.where(F.col("n") > 0)
-    everything = Window.partitionBy()
-    grand_mean = F.sum("total").over(everything) / F.sum("n").over(everything)
-    parts = live.select("n", "m2", (F.col("n") * F.pow(F.col("mean") - grand_mean, 2)).alias("between"))
+    grand = live.agg(F.try_divide(F.sum("total"), F.sum("n").cast("double")).alias("m")).scalar()
+    parts = live.select("n", "m2", (F.col("n") * F.pow(F.col("mean") - grand, 2)).alias("between"))
     agg = parts.agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("n").alias("_N"),
@@ -101,19 +103,17 @@ def anova(moments: DataFrame) -> DataFrame:
 def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataFrame:
     """Adds the baseline group's moments (b_name, b_n, b_mean, b_m2) to every
     group row: the group called ``name`` when given, else the one with the
-    highest total (ties to the smaller name).  A window over the moments
-    table, which holds one row per group."""
+    highest total (ties to the smaller name).  The baseline is one aggregate
+    row, read as a scalar and projected into columns once."""
     s, tot = F.col(by), F.col("total")
     live = moments.where(F.col("n") > 0)
-    everything = Window.partitionBy()
     value = F.struct(s.alias("name"), "n", "mean", "m2")
     if name is None:
-        pick = F.min_by(value, F.struct(-tie_key(tot), s)).over(everything)
+        pick = live.agg(F.min_by(value, F.struct(-tie_key(tot), s)))
     else:
-        pick = F.max(F.when(s == F.lit(name), value)).over(everything)
-    return live.withColumn("_b", pick).select(
-        "*", *[F.col(f"_b.{f}").alias(f"b_{f}") for f in ("name", "n", "mean", "m2")]
-    ).drop("_b")
+        pick = live.agg(F.max(F.when(s == F.lit(name), value)))
+    b = pick.scalar()
+    return live.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")})
 
 
 def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
@@ -139,27 +139,32 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
     """Pearson chi-square test of independence on a complete contingency table
     (every row × column pair present, zeros included).  Yates' correction is
     applied only when dof = 1; with dof = 0 the statistic is 0 and p is 1.
-    One row per cell with expected counts and the repeated test result."""
-    everything = Window.partitionBy()
-    n = F.sum(count).over(everything)
-    rows_total = F.sum(count).over(Window.partitionBy(row))
-    cols_total = F.sum(count).over(Window.partitionBy(column))
-    r = F.size(F.collect_set(row).over(everything))
-    c = F.size(F.collect_set(column).over(everything))
-    t = cells.select(
+    One row per cell with expected counts and the repeated test result.
+
+    Margins are aggregations joined back (the column margin is bounded by
+    the number of columns and broadcast); the statistic is one distributed
+    sum, so no step gathers all cells in one task."""
+    c_obs = F.col(count).cast("long")
+    rows_total = cells.groupBy(row).agg(F.sum(c_obs).alias("_rt"))
+    cols_total = cells.groupBy(column).agg(F.sum(c_obs).alias("_ct"))
+    totals = cells.agg(F.struct(
+        F.sum(c_obs).cast("double").alias("n"),
+        ((F.count_distinct(F.col(row)) - 1) * (F.count_distinct(F.col(column)) - 1)).cast("long").alias("dof"),
+    )).scalar()
+    with_margins = cells.join(rows_total, row).join(F.broadcast(cols_total), column)
+    t = with_margins.select(
         row,
         column,
-        F.col(count).cast("long").alias("observed"),
-        (rows_total.cast("double") * cols_total / n).alias("expected"),
-        ((r - 1) * (c - 1)).cast("long").alias("dof"),
-    )
+        c_obs.alias("observed"),
+        (F.col("_rt").cast("double") * F.col("_ct") / totals["n"]).alias("expected"),
+    ).withColumn("dof", totals["dof"])
     diff = F.abs(F.col("observed") - F.col("expected"))
     diff = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
     t = t.withColumn("_term", F.try_divide(diff * diff, F.col("expected")))
-    stat = F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.sum("_term").over(everything))
-    t = t.withColumn("statistic", stat).drop("_term")
-    t = t.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
-    return t.withColumn("significant", significant(F.col("p_value")))
+    stat = t.agg(F.sum("_term")).scalar()
+    out = t.drop("_term").withColumn("statistic", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(stat))
+    out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
+    return out.withColumn("significant", significant(F.col("p_value")))
 
 
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:

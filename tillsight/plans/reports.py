@@ -138,7 +138,7 @@ def significance_tests(sales_rows: DataFrame) -> DataFrame:
         flagged.groupBy(store, cat, "_peak", "_weekend").agg(*I.moment_columns("total_amount"), F.count(F.lit(1)).alias("lines"))
     )
     named = cells.where(F.col(store).isNotNull())
-    by_store = I.merge_moments(named, store)
+    by_store = _materialize(I.merge_moments(named, store))
 
     a = I.anova(by_store).select(
         F.lit("anova").alias("test"), F.lit("all stores").alias("subject"), F.col("f_statistic").alias("statistic"), "p_value"
@@ -149,7 +149,9 @@ def significance_tests(sales_rows: DataFrame) -> DataFrame:
     grid_counts = named.where(F.col(cat).isNotNull()).groupBy(store, cat).agg(F.sum("lines").alias("lines"))
     cat_values = grid_counts.agg(F.sort_array(F.collect_set(cat))).scalar()
     grid = grid_counts.select(store).distinct().withColumn(cat, F.explode(cat_values))
-    complete = grid.join(grid_counts, [store, cat], "left").select(store, cat, F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
+    complete = _materialize(
+        grid.join(grid_counts, [store, cat], "left").select(store, cat, F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
+    )
     chi = I.chi_square(complete, store, cat, "lines").agg(F.first("statistic").alias("statistic"), F.first("p_value").alias("p_value"))
     chi = chi.select(F.lit("chi_square").alias("test"), F.lit("store x category").alias("subject"), "statistic", "p_value")
 
