@@ -134,3 +134,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {r.store_location: r.total_revenue for r in M.store_performance(s.repartition(1)).collect()}
     b = {r.store_location: r.total_revenue for r in M.store_performance(s.repartition(7)).collect()}
     assert a == b
+
+
+def test_filter_group_and_distinct_values(spark):
+    s = tiny_sales(spark)
+    assert M.filter_group(s, "store_location", "North").count() == 4
+    assert M.filter_group(s, "store_location", "North", negate=True).count() == 8
+    assert sorted(r.store_location for r in M.distinct_values(s, "store_location").collect()) == ["King's Row", "North", "South"]
+
+
+def test_preview_is_ordered(spark):
+    rows = M.preview(tiny_sales(spark), ["transaction_id"], 5).collect()
+    assert [r.transaction_id for r in rows] == [1, 2, 3, 4, 5]

@@ -304,3 +304,30 @@ def weekday_hour_traffic(sales: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(days), "weekday_index").select(
         "weekday_index", "hour", "lines", "revenue", (F.col("lines") / F.col("_days")).alias("avg_lines_per_day")
     )
+
+
+def filter_group(df: DataFrame, column: str, value, negate: bool = False) -> DataFrame:
+    """Rows of one group (``column == value``), or of all other non-null
+    groups when ``negate``.  A plain filter that reaches the scan."""
+    cond = F.col(column) == F.lit(value)
+    return df.where(~cond if negate else cond)
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of a column (a partial aggregation)."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct()
+
+
+def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a distributed top-n)."""
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*cols).limit(n)
+
+
+def arg_extreme(df: DataFrame, key: str, measure: str, largest: bool = True) -> DataFrame:
+    """One row: the ``key`` with the largest (or smallest) ``measure`` and
+    that measure.  Null measures never win; ties go to the smallest key."""
+    m, k = F.col(measure), F.col(key)
+    order = F.struct(-tie_key(m) if largest else tie_key(m), k)
+    valid = df.where(m.isNotNull())
+    return valid.agg(F.min_by(F.struct(k.alias(key), m.alias(measure)), order).alias("_x")).select("_x.*")
