@@ -78,3 +78,19 @@ def test_quarantine_stream_equals_batch(spark, tables_root, scratch):
     assert_same_rows(got, expected)
     n_good = spark.read.parquet(good).count()
     assert n_good + len(got) == lines.select("source_file", "source_row").distinct().count()
+
+
+def test_upsert_batch_replay_and_untouched_dates(spark, scratch):
+    import datetime
+
+    table = os.path.join(scratch, "store_day")
+    merge = S.upsert_batches(table, ["store_id", "transaction_date"], "transaction_date")
+    schema = "store_id BIGINT, transaction_date DATE, lines BIGINT, items_sold BIGINT, revenue DOUBLE"
+    d1, d2 = datetime.date(2024, 6, 1), datetime.date(2024, 7, 1)
+    merge(spark.createDataFrame([(1, d1, 2, 3, 6.0), (2, d2, 1, 1, 2.0)], schema), 0)
+    # A late line for June updates that day only; July keeps its row.
+    late = spark.createDataFrame([(1, d1, 3, 4, 8.5)], schema)
+    merge(late, 1)
+    merge(late, 1)
+    got = sorted(tuple(r) for r in S.read_upserted(spark, table).select("store_id", "transaction_date", "lines", "items_sold", "revenue").collect())
+    assert got == [(1, d1, 3, 4, 8.5), (2, d2, 1, 1, 2.0)]

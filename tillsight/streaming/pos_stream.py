@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.quality import quarantine_reason
-from tillsight.sources.sinks import read_current, replace_table
+from tillsight.session import materialize
 from tillsight.sources.tables import FACT_COLUMNS, POS_LINES_SCHEMA
 
 FILE_ROW = ["source_file", "source_row"]
@@ -75,34 +75,37 @@ def ingest_stream(stream: DataFrame, sink: str, checkpoint: str, available_now:
     return q
 
 
-def _version_path(table: str, epoch: int) -> str:
-    return os.path.join(table, f"v{epoch:08d}")
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def upsert_batches(table: str, keys):
-    """``foreachBatch`` function that merges each batch of updated rows into
-    ``table`` by ``keys``.
+def upsert_batches(table: str, keys, partition_col: str):
+    """``foreachBatch`` function that upserts each batch of updated rows into
+    the Parquet table at ``table``, partitioned by ``partition_col``.
 
-    Batch ``e`` reads version ``e - 1`` and writes version ``e``, so replaying
-    a batch after a failure rewrites the same version from the same input."""
+    Only the partitions a batch touches are read (dynamic partition pruning
+    on a broadcast of the touched values) and rewritten (dynamic partition
+    overwrite); the rest of the table is left alone.  Rows carry absolute
+    values (the streaming aggregate's new totals), so replaying a batch after
+    a failure writes the same partitions again."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            prev = _version_path(table, epoch - 1)
-            if epoch > 0 and _path_exists(spark, prev):
-                base = spark.read.parquet(prev)
+            if _path_exists(spark, table):
+                existing = spark.read.schema(batch.schema).parquet(table)
+                # The values of the partition column in one batch: a few sale dates.
+                touched = F.broadcast(batch.select(partition_col).distinct())
+                base = existing.join(touched, partition_col, "left_semi")
                 merged = base.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+                # Cut the lineage before overwriting the partitions it reads.
+                merged = materialize(merged)
             else:
                 merged = batch
-            replace_table(merged, table, version=f"v{epoch:08d}")
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
         finally:
             batch.unpersist()
 
@@ -114,14 +117,14 @@ def store_day_revenue_stream(stream: DataFrame, table: str, checkpoint: str, ava
 
     Late lines update their own day's row: the per-day state is keyed by
     store and date and is never evicted (it grows with stores × days, not
-    with lines)."""
+    with lines).  Each micro-batch rewrites only the sale dates it touched."""
     rows = distinct_file_rows(stream).where(F.col("store_id").isNotNull() & F.col("transaction_date").isNotNull())
     agg = rows.groupBy("store_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("transaction_qty"), F.lit(0).cast("long")).alias("items_sold"),
         F.coalesce(F.sum(F.col("transaction_qty").cast("double") * F.col("unit_price")), F.lit(0.0)).alias("revenue"),
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["store_id", "transaction_date"]))
+    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["store_id", "transaction_date"], "transaction_date"))
     q = _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
     if available_now:
         _finish(q)
@@ -162,6 +165,7 @@ def read_batched_sink(spark: SparkSession, sink: str, columns) -> DataFrame:
     return spark.read.parquet(sink).select(*columns)
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of a table maintained by :func:`upsert_batches`."""
-    return read_current(spark, table)
+def read_upserted(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """The current rows of a table maintained by :func:`upsert_batches`."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table)
