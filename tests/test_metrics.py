@@ -146,3 +146,28 @@ def test_filter_group_and_distinct_values(spark):
 def test_preview_is_ordered(spark):
     rows = M.preview(tiny_sales(spark), ["transaction_id"], 5).collect()
     assert [r.transaction_id for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_report_formats(spark):
+    from tillsight.functions.stats import format_measure, significance_label
+
+    row = spark.range(1).select(
+        format_measure(F.lit(1234.5), "currency").alias("c"),
+        format_measure(F.lit(12.345), "percent").alias("p"),
+        format_measure(F.to_date(F.lit("2024-01-02")), "date").alias("d"),
+        significance_label(F.lit(0.01), F.lit(-2.0)).alias("lo"),
+        significance_label(F.lit(None).cast("double")).alias("none"),
+    ).first()
+    assert (row.c, row.p, row.d, row.lo, row.none) == ("$1,234.50", "12.35%", "2024-01-02", "lower", "not significant")
+
+
+def test_hourly_store_pivot_adds_up(spark):
+    s = tiny_sales(spark)
+    pivot = M.hourly_store_pivot(s)
+    stores = [c for c in pivot.columns if c != "hour"]
+    assert sorted(stores) == ["King's Row", "North", "South"]
+    per_hour = {r.hour: sum(r[c] or 0 for c in stores) for r in pivot.collect()}
+    traffic = {r.hour: r.transactions for r in M.hourly_traffic(s).collect()}
+    assert per_hour == traffic
+    cell = {r.hour: r["South"] for r in pivot.collect()}
+    assert cell[6] is None and cell[10] == 2

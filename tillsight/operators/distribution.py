@@ -17,9 +17,6 @@ from tillsight.operators.joins import join_dimension
 from tillsight.session import materialize
 
 
-_STATS = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
-
-
 def _stats_struct(c: str, name: str) -> F.Column:
     v = F.col(c).cast("double")
     q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))

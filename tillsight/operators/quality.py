@@ -133,8 +133,3 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines breaking a rule, one per (source_file, source_row), with the reason."""
     flagged = lines.select("source_file", "source_row", "transaction_id", quarantine_reason().alias("reason"))
     return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["source_file", "source_row"])
-
-
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines that pass every rule."""
-    return lines.where(quarantine_reason().isNull())

@@ -15,7 +15,6 @@ from tillsight.sources.tables import (
     SCHEMAS,
     STORES_SCHEMA,
     TRANSACTIONS_SCHEMA,
-    Tables,
     read_source,
     read_table,
     table_path,
@@ -34,7 +33,6 @@ __all__ = [
     "SCHEMAS",
     "STORES_SCHEMA",
     "TRANSACTIONS_SCHEMA",
-    "Tables",
     "read_source",
     "read_table",
     "table_path",

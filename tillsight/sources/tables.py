@@ -104,28 +104,3 @@ def read_source(spark: SparkSession, source: str, fmt: str = "parquet", schema=N
     if fmt == "jdbc":
         return reader.option("dbtable", options.get("dbtable", source)).load()
     return reader.load(source)
-
-
-class Tables:
-    """The sales tables of one folder, read lazily with declared schemas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
-
-    @property
-    def products(self) -> DataFrame:
-        return read_table(self.spark, self.root, "shop_products")
-
-    @property
-    def stores(self) -> DataFrame:
-        return read_table(self.spark, self.root, "shop_stores")
-
-    @property
-    def transactions(self) -> DataFrame:
-        return read_table(self.spark, self.root, "shop_transactions")
