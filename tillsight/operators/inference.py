@@ -164,7 +164,8 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
     stat = t.agg(F.sum("_term")).scalar()
     out = t.drop("_term").withColumn("statistic", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(stat))
     out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
-    return out.withColumn("significant", significant(F.col("p_value")))
+    out = out.withColumn("significant", significant(F.col("p_value")))
+    return out.select(row, column, "observed", "expected", "statistic", "dof", "p_value", "significant")
 
 
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
