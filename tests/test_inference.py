@@ -132,3 +132,15 @@ def test_f_equals_t_squared_for_two_groups(spark):
     f = I.anova(m).first().f_statistic
     t = I.ttest_vs_baseline(m, "store_location").first().t_statistic
     assert f == approx(t * t)
+
+
+@pytest.mark.parametrize("small_limit", [0, 1_000_000])
+def test_large_and_small_table_paths_agree(spark, monkeypatch, small_limit):
+    monkeypatch.setattr(I, "SMALL_TABLE_ROWS", small_limit)
+    s = tiny_sales(spark)
+    r = I.anova(I.group_moments(s, "store_location")).first()
+    assert r.f_statistic == approx(1.210163)
+    got = {x.other_store: x.t_statistic for x in I.ttest_vs_baseline(I.group_moments(s, "store_location"), "store_location", baseline="North").collect()}
+    assert got["King's Row"] == approx(0.998973)
+    chi = I.chi_square(M.contingency_table(s), "store_location", "product_category").collect()
+    assert chi[0].statistic == approx(1.5) and {c.dof for c in chi} == {4}

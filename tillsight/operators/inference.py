@@ -28,6 +28,16 @@ from tillsight.functions.stats import (
 
 MOMENTS = ["n", "total", "mean", "m2"]
 
+# Per-group tables up to this many rows are handled in one partition with
+# whole-table windows (one job, no shuffles); larger ones by aggregations
+# whose work spreads over the cluster.
+SMALL_TABLE_ROWS = 1_000_000
+
+
+def _is_small(df: DataFrame) -> bool:
+    """True when ``df`` has at most SMALL_TABLE_ROWS rows (reads at most one more)."""
+    return df.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+
 
 def moment_columns(value, prefix: str = "", where=None):
     """Aggregate expressions for the moments of ``value`` (nulls skipped),
@@ -74,10 +84,16 @@ def anova(moments: DataFrame) -> DataFrame:
     significance.  F is null when it is undefined (fewer than two groups, no
     within-group degrees of freedom or no within-group variance).
 
-    Two aggregations over the moments table (one row per group): the grand
-    mean, then the between- and within-group sums around it."""
+    The grand mean comes from a whole-table window on a small moments table
+    and from a separate aggregation on a large one; then one aggregation
+    sums the between- and within-group terms.  The table is
+    read twice, so pass a materialized one when it is costly to compute."""
     live = moments.where(F.col("n") > 0)
-    grand = live.agg(F.try_divide(F.sum("total"), F.sum("n").cast("double")).alias("m")).scalar()
+    if _is_small(live):
+        everything = Window.partitionBy()
+        grand = F.try_divide(F.sum("total").over(everything), F.sum("n").over(everything).cast("double"))
+    else:
+        grand = live.agg(F.try_divide(F.sum("total"), F.sum("n").cast("double")).alias("m")).scalar()
     parts = live.select("n", "m2", (F.col("n") * F.pow(F.col("mean") - grand, 2)).alias("between"))
     agg = parts.agg(
         F.count(F.lit(1)).alias("groups"),
@@ -103,17 +119,24 @@ def anova(moments: DataFrame) -> DataFrame:
 def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataFrame:
     """Adds the baseline group's moments (b_name, b_n, b_mean, b_m2) to every
     group row: the group called ``name`` when given, else the one with the
-    highest total (ties to the smaller name).  The baseline is one aggregate
-    row, read as a scalar and projected into columns once."""
+    highest total (ties to the smaller name).  On a small moments table the
+    baseline comes from a whole-table window; on a large one it is one
+    aggregate row read as a scalar.  Either way it is projected into columns
+    once.  The table is read more than once, so pass a materialized one when
+    it is costly to compute."""
     s, tot = F.col(by), F.col("total")
     live = moments.where(F.col("n") > 0)
     value = F.struct(s.alias("name"), "n", "mean", "m2")
     if name is None:
-        pick = live.agg(F.min_by(value, F.struct(-tie_key(tot), s)))
+        pick = F.min_by(value, F.struct(-tie_key(tot), s))
     else:
-        pick = live.agg(F.max(F.when(s == F.lit(name), value)))
-    b = pick.scalar()
-    return live.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")})
+        pick = F.max(F.when(s == F.lit(name), value))
+    if _is_small(live):
+        b = F.col("_b")
+        live = live.withColumn("_b", pick.over(Window.partitionBy()))
+    else:
+        b = live.agg(pick).scalar()
+    return live.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")}).drop("_b")
 
 
 def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
@@ -141,28 +164,41 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
     applied only when dof = 1; with dof = 0 the statistic is 0 and p is 1.
     One row per cell with expected counts and the repeated test result.
 
-    Margins are aggregations joined back (the column margin is bounded by
-    the number of columns and broadcast); the statistic is one distributed
-    sum, so no step gathers all cells in one task."""
+    A small table is handled with whole-table windows in one partition.  On
+    a large one the margins are aggregations joined back (the column margin
+    is bounded by the number of columns and broadcast) and the statistic is
+    one distributed sum, so no step gathers all cells in one task.  ``cells``
+    is read more than once; pass a materialized table (one row per cell)."""
     c_obs = F.col(count).cast("long")
-    rows_total = cells.groupBy(row).agg(F.sum(c_obs).alias("_rt"))
-    cols_total = cells.groupBy(column).agg(F.sum(c_obs).alias("_ct"))
-    totals = cells.agg(F.struct(
-        F.sum(c_obs).cast("double").alias("n"),
-        ((F.count_distinct(F.col(row)) - 1) * (F.count_distinct(F.col(column)) - 1)).cast("long").alias("dof"),
-    )).scalar()
-    with_margins = cells.join(rows_total, row).join(F.broadcast(cols_total), column)
-    t = with_margins.select(
-        row,
-        column,
-        c_obs.alias("observed"),
-        (F.col("_rt").cast("double") * F.col("_ct") / totals["n"]).alias("expected"),
-    ).withColumn("dof", totals["dof"])
+    small = _is_small(cells)
+    everything = Window.partitionBy()
+    if small:
+        n = F.sum(c_obs).over(everything).cast("double")
+        rt = F.sum(c_obs).over(Window.partitionBy(row))
+        ct = F.sum(c_obs).over(Window.partitionBy(column))
+        r = F.size(F.collect_set(row).over(everything))
+        c = F.size(F.collect_set(column).over(everything))
+        t = cells.select(
+            row, column, c_obs.alias("observed"), (rt.cast("double") * ct / n).alias("expected"), ((r - 1) * (c - 1)).cast("long").alias("dof")
+        )
+    else:
+        rows_total = cells.groupBy(row).agg(F.sum(c_obs).alias("_rt"))
+        cols_total = cells.groupBy(column).agg(F.sum(c_obs).alias("_ct"))
+        totals = cells.agg(
+            F.struct(
+                F.sum(c_obs).cast("double").alias("n"),
+                ((F.count_distinct(F.col(row)) - 1) * (F.count_distinct(F.col(column)) - 1)).cast("long").alias("dof"),
+            )
+        ).scalar()
+        with_margins = cells.join(rows_total, row).join(F.broadcast(cols_total), column)
+        t = with_margins.select(
+            row, column, c_obs.alias("observed"), (F.col("_rt").cast("double") * F.col("_ct") / totals["n"]).alias("expected")
+        ).withColumn("dof", totals["dof"])
     diff = F.abs(F.col("observed") - F.col("expected"))
     diff = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
     t = t.withColumn("_term", F.try_divide(diff * diff, F.col("expected")))
-    stat = t.agg(F.sum("_term")).scalar()
-    out = t.drop("_term").withColumn("statistic", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(stat))
+    stat = F.sum("_term").over(everything) if small else t.agg(F.sum("_term")).scalar()
+    out = t.withColumn("statistic", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(stat)).drop("_term")
     out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
     out = out.withColumn("significant", significant(F.col("p_value")))
     return out.select(row, column, "observed", "expected", "statistic", "dof", "p_value", "significant")

@@ -27,6 +27,7 @@ from tillsight.operators import metrics as M
 from tillsight.operators.joins import join_dimension
 from tillsight.operators.star import SALES_COLUMNS, line_amount
 from tillsight.plans.base import sales
+from tillsight.session import materialize
 from tillsight.sources.tables import read_table
 
 # Variables of the correlation matrix, in output order.
@@ -206,17 +207,18 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def anova_by_store(spark: SparkSession, root: str) -> DataFrame:
     """One-way ANOVA of the line amount across stores."""
-    return I.anova(I.group_moments(sales(spark, root), "store_location"))
+    return I.anova(materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=True))
 
 
 def ttest_vs_baseline_store(spark: SparkSession, root: str) -> DataFrame:
     """Pooled t-tests of the top-revenue store against every other store."""
-    return I.ttest_vs_baseline(I.group_moments(sales(spark, root), "store_location"), "store_location")
+    moments = materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=True)
+    return I.ttest_vs_baseline(moments, "store_location")
 
 
 def chi_square_store_category(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square test of independence of store and product category."""
-    cells = M.contingency_table(sales(spark, root), "store_location", "product_category")
+    cells = materialize(M.contingency_table(sales(spark, root), "store_location", "product_category"), single_partition=True)
     return I.chi_square(cells, "store_location", "product_category", "lines")
 
 
