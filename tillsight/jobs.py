@@ -33,6 +33,7 @@ JOBS = {
     "product_daily_sales": analysis.product_daily_sales,
     "monthly_store_category_revenue": analysis.monthly_store_category_revenue,
     "weekday_hour_traffic": analysis.weekday_hour_traffic,
+    "store_weekly_revenue": analysis.store_weekly_revenue,
     "calendar_columns": analysis.calendar_columns,
     "approx_distinct_products_by_store": analysis.approx_distinct_products_by_store,
     "approx_amount_quantiles_by_store": analysis.approx_amount_quantiles_by_store,

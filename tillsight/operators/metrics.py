@@ -331,3 +331,21 @@ def arg_extreme(df: DataFrame, key: str, measure: str, largest: bool = True) ->
     order = F.struct(-tie_key(m) if largest else tie_key(m), k)
     valid = df.where(m.isNotNull())
     return valid.agg(F.min_by(F.struct(k.alias(key), m.alias(measure)), order).alias("_x")).select("_x.*")
+
+
+def weekly_group_revenue(sales: DataFrame, by: str = "store_location") -> DataFrame:
+    """Revenue, lines and units per group and ISO week (identified by its
+    Monday), with the previous calendar week's revenue of the same group and
+    the change in percent (null when that week has no sales or 0 revenue)."""
+    d = F.col("transaction_date")
+    week = F.date_sub(d, weekday_index(d))
+    weekly = (
+        sales.where(d.isNotNull() & F.col(by).isNotNull())
+        .groupBy(by, week.alias("week_start"))
+        .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines"), units_sum().alias("items_sold"))
+    )
+    w = Window.partitionBy(by).orderBy("week_start")
+    prev = F.when(F.lag("week_start").over(w) == F.date_sub(F.col("week_start"), 7), F.lag("revenue").over(w))
+    out = weekly.withColumn("prev_revenue", prev)
+    change = F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.when(F.col("prev_revenue") != 0, F.col("prev_revenue"))) * 100.0
+    return out.withColumn("change_pct", change).select(by, "week_start", "lines", "items_sold", "revenue", "prev_revenue", "change_pct")

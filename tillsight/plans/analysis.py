@@ -154,6 +154,11 @@ def monthly_store_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return M.monthly_group_revenue(sales(spark, root), ("store_location", "product_category"))
 
 
+def store_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue, lines and units per store with week-over-week change."""
+    return M.weekly_group_revenue(sales(spark, root), "store_location")
+
+
 def weekday_hour_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Lines and revenue per weekday and hour, and lines per day of that weekday."""
     return M.weekday_hour_traffic(sales(spark, root))
