@@ -105,6 +105,8 @@ def upsert_batches(table: str, keys, partition_col: str):
                 merged = materialize(merged)
             else:
                 merged = batch
+            # One file per touched partition: its rows are one per store.
+            merged = merged.repartition(partition_col)
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
         finally:
             batch.unpersist()
