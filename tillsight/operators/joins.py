@@ -67,12 +67,16 @@ def join_dimension(
     """Equi-joins ``fact`` to ``dim`` on the column name(s) ``on``.
 
     Broadcasts ``dim`` when its row count is within ``max_broadcast_rows``;
-    otherwise salts the join so skewed keys spread over ``salt_buckets`` tasks.
+    otherwise salts the join so skewed keys spread over ``salt_buckets`` tasks
+    (``salt_buckets=1`` gives a plain shuffle join, for nearly unique keys).
     ``how`` is any join type in which ``fact`` is the preserved (left) side.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if dimension_fits_broadcast(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), keys, how)
+    if salt_buckets <= 1:
+        # Keys known to be nearly unique need no salting.
+        return fact.join(dim, keys, how)
     # The salt is a hash of the whole fact row, so it is the same if a lost
     # task is recomputed; each fact row meets exactly one copy of its
     # dimension rows.

@@ -3,9 +3,10 @@
 For each line id in the batch the newest line wins (greatest exported_at,
 then source_file, then source_row).  Warehouse rows whose id appears in the
 batch are replaced by that winner; all other warehouse rows are kept as they
-are.  The merge is two shuffles keyed by transaction_id (a partial ``max_by``
-per id and an anti join), both of which spread evenly because ids are nearly
-unique.
+are.  The batch is reduced to its winners by one shuffle keyed by transaction_id
+(a partial ``max_by`` per id); the winners then remove the rows they replace
+with an anti join that is broadcast for small batches and a shuffle on the
+nearly unique id for large ones.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import join_dimension
+from tillsight.session import materialize
 from tillsight.sources.tables import FACT_COLUMNS
 
 ARRIVAL_ORDER = ["exported_at", "source_file", "source_row"]
@@ -30,9 +33,13 @@ def latest_lines(batch: DataFrame, key: str = "transaction_id", order=ARRIVAL_OR
 
 
 def upsert_lines(current: DataFrame, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """The merged fact: untouched warehouse rows plus one winning line per batch id."""
-    winners = latest_lines(batch, key)
-    kept = current.join(winners.select(key), key, "left_anti")
+    """The merged fact: untouched warehouse rows plus one winning line per batch id.
+
+    The winners are computed once and kept in the checkpoint folder.  A batch
+    with few ids is broadcast to the warehouse rows, so the warehouse is not
+    shuffled; a large batch is joined by a shuffle on the (nearly unique) id."""
+    winners = materialize(latest_lines(batch, key))
+    kept = join_dimension(current, winners.select(key), key, how="left_anti", salt_buckets=1)
     return kept.select(*FACT_COLUMNS).unionByName(winners)
 
 
