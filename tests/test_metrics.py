@@ -70,10 +70,10 @@ def test_ties_go_to_lower_hour_and_earliest_day(spark):
 
 
 def test_hour_parsing(spark):
-    times = ["07:05:12", "7:05:12", "23:59:59", "24:00:00", "25:10:00", "7.45", "n/a", "", " 08:15:00", "08:15:00 ", "08:5:00", None]
+    times = ["07:05:12", "7:05:12", "23:59:59", "24:00:00", "25:10:00", "7.45", "n/a", "", " 08:15:00", "08:15:00 ", "08:5:00", None, "08:15:00\n"]
     df = spark.createDataFrame([(t,) for t in times], "t STRING")
     got = [r.h for r in df.select(hour_of_day("t").alias("h")).collect()]
-    assert got == [7, 7, 23, None, None, None, None, None, None, None, None, None]
+    assert got == [7, 7, 23, None, None, None, None, None, None, None, None, None, None]
 
 
 def test_histogram_matches_numpy(spark):

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.util import as_col
 
 # A valid time of day: H:MM:SS or HH:MM:SS, hour 0-23, minute and second 0-59,
-# nothing before or after.  Character classes are spelled out so that only
-# ASCII digits match.
-TIME_OF_DAY_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# nothing before or after (\z is the very end of the text, so a trailing line
+# break does not pass).  Character classes are spelled out so that only ASCII
+# digits match.
+TIME_OF_DAY_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # English weekday names, Monday first (index 0), as used for day_name columns.
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
