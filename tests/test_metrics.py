@@ -171,3 +171,18 @@ def test_hourly_store_pivot_adds_up(spark):
     assert per_hour == traffic
     cell = {r.hour: r["South"] for r in pivot.collect()}
     assert cell[6] is None and cell[10] == 2
+
+
+def test_distributed_rank_matches_single_window(spark):
+    df = spark.range(500).select((F.col("id") % 37).cast("double").alias("v"), F.col("id").cast("string").alias("k"))
+    order = [F.col("v").desc(), F.col("k").asc()]
+    one = {r.k: r["rank"] for r in M.rank_by(df, order).collect()}
+    many = {r.k: r["rank"] for r in M.rank_by(df.repartition(7), order, fits_one_task=False).collect()}
+    assert one == many and sorted(many.values()) == list(range(1, 501))
+
+
+def test_store_ranks_without_one_task(spark):
+    s = tiny_sales(spark)
+    a = {r.store_location: r["rank"] for r in M.store_performance(s).collect()}
+    b = {r.store_location: r["rank"] for r in M.store_performance(s, fits_one_task=False).collect()}
+    assert a == b == {"South": 1, "North": 2, "King's Row": 3}

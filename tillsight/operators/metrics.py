@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
 from tillsight.functions.stats import tie_key
+from tillsight.session import materialize
 
 
 def revenue_sum(col: str = "total_amount") -> F.Column:
@@ -28,13 +29,27 @@ def units_sum(col: str = "transaction_qty") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("long"))
 
 
-def rank_by(df: DataFrame, order, name: str = "rank") -> DataFrame:
-    """Adds a 1-based rank column following ``order`` (a list of Columns).
-
-    Meant for aggregates keyed by a dimension (stores, categories, features);
-    the ranking window sees one row per group.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def rank_by(df: DataFrame, order, name: str = "rank", fits_one_task: bool = True) -> DataFrame:
+    """Adds a 1-based rank column following ``order`` (a list of Columns that
+    is a total order, e.g. ending with the group key).
+
+    ``df`` is an aggregate with one row per group.  When the number of groups
+    is known to be small (``fits_one_task``, e.g. bounded by a dimension that
+    passed the broadcast size check) one window numbers the rows.  Otherwise
+    the ranking is distributed: rows are range-partitioned by ``order`` (kept
+    in the checkpoint folder so the ranges are stable), numbered within each
+    range, and shifted by the row counts of the ranges before it."""
+    if fits_one_task:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, *order)).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range: at most spark.sql.shuffle.partitions rows.
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_range", before.alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), "_range")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_range", "_local", "_offset")
 
 
 def sales_kpis(sales: DataFrame, value: str = "total_amount") -> DataFrame:
@@ -50,8 +65,9 @@ def sales_kpis(sales: DataFrame, value: str = "total_amount") -> DataFrame:
     )
 
 
-def store_performance(sales: DataFrame, by: str = "store_location") -> DataFrame:
-    """Lines, revenue and mean line amount for each store name, ranked by revenue."""
+def store_performance(sales: DataFrame, by: str = "store_location", fits_one_task: bool = True) -> DataFrame:
+    """Lines, revenue and mean line amount for each store name, ranked by revenue.
+    ``fits_one_task`` says the number of stores is small (see :func:`rank_by`)."""
     agg = (
         sales.where(F.col(by).isNotNull())
         .groupBy(by)
@@ -61,7 +77,7 @@ def store_performance(sales: DataFrame, by: str = "store_location") -> DataFrame
             F.avg("total_amount").alias("avg_transaction"),
         )
     )
-    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()])
+    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()], fits_one_task=fits_one_task)
 
 
 def category_performance(sales: DataFrame, by: str = "product_category") -> DataFrame:
@@ -98,13 +114,14 @@ def store_daily_revenue(sales: DataFrame, store: str = "store_location") -> Data
     return daily_sales(sales, by=[store]).select(store, "date", "revenue")
 
 
-def store_daily_average(store_daily: DataFrame, store: str = "store_location") -> DataFrame:
-    """Trading days and mean daily revenue of each store, ranked by the mean."""
+def store_daily_average(store_daily: DataFrame, store: str = "store_location", fits_one_task: bool = True) -> DataFrame:
+    """Trading days and mean daily revenue of each store, ranked by the mean.
+    ``fits_one_task`` says the number of stores is small (see :func:`rank_by`)."""
     agg = store_daily.groupBy(store).agg(
         F.count(F.lit(1)).alias("trading_days"),
         F.avg("revenue").alias("avg_daily_revenue"),
     )
-    return rank_by(agg, [tie_key("avg_daily_revenue").desc(), F.col(store).asc()])
+    return rank_by(agg, [tie_key("avg_daily_revenue").desc(), F.col(store).asc()], fits_one_task=fits_one_task)
 
 
 def daily_extremes(daily: DataFrame) -> DataFrame:

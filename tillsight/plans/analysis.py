@@ -26,7 +26,7 @@ from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators.joins import join_dimension
 from tillsight.operators.star import SALES_COLUMNS, line_amount
-from tillsight.plans.base import sales
+from tillsight.plans.base import sales, stores_fit_one_task
 from tillsight.session import materialize
 from tillsight.sources.tables import read_table
 
@@ -41,7 +41,10 @@ def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
     """Lines, revenue and mean line amount per store name, ranked by revenue."""
-    return M.store_performance(sales(spark, root)).select("store_location", "transactions", "total_revenue", "avg_transaction", "rank")
+    small = stores_fit_one_task(spark, root)
+    return M.store_performance(sales(spark, root), fits_one_task=small).select(
+        "store_location", "transactions", "total_revenue", "avg_transaction", "rank"
+    )
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +116,8 @@ def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def store_daily_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily revenue of each store over its trading days, ranked."""
-    return M.store_daily_average(M.store_daily_revenue(sales(spark, root)))
+    small = stores_fit_one_task(spark, root)
+    return M.store_daily_average(M.store_daily_revenue(sales(spark, root)), fits_one_task=small)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.operators.joins import dimension_fits_broadcast
 from tillsight.operators.star import enrich_sales
 from tillsight.sources.tables import read_table
 
@@ -17,6 +18,12 @@ def sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stores_fit_one_task(spark: SparkSession, root: str) -> bool:
+    """Whether the store dimension is small enough for one-task work per
+    store (the same remembered check that decides its broadcast)."""
+    return dimension_fits_broadcast(read_table(spark, root, "shop_stores").select("store_id", "store_location"))
+
+
 def pos_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw till export lines of folder ``root``."""
     return read_table(spark, root, "pos_lines")
