@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.calendar import is_peak_hour, is_weekend
 from tillsight.functions.stats import (
     chi2_upper_tail,
-    clip_unit,
     tie_key,
     f_upper_tail,
     pooled_t,
