@@ -63,28 +63,28 @@ def _solver(features, by, rcond):
         import pandas as pd
 
         for pdf in batches:
+            m = len(pdf)
+            # Stack every series' covariance matrix and solve them together.
+            cxx = np.zeros((m, k, k))
+            cxy = np.zeros((m, k))
+            for i, a in enumerate(features):
+                cxy[:, i] = pdf[f"cov_{a}__y"].to_numpy(dtype=float)
+                for j in range(i, k):
+                    v = pdf[f"cov_{a}__{features[j]}"].to_numpy(dtype=float)
+                    cxx[:, i, j] = v
+                    cxx[:, j, i] = v
+            u, sv, vt = np.linalg.svd(cxx)
+            top = sv.max(axis=1, keepdims=True) if k else np.zeros((m, 1))
+            keep = sv > rcond * top
+            inv = np.where(keep, 1.0 / np.where(keep, sv, 1.0), 0.0)
+            proj = np.einsum("nji,nj->ni", u, cxy) * inv
+            beta = np.einsum("nij,ni->nj", vt, proj)
+            means = np.column_stack([pdf[f"mean_{a}"].to_numpy(dtype=float) for a in features])
             out = pd.DataFrame({b: pdf[b] for b in by})
-            coefs = np.zeros((len(pdf), k))
-            intercepts = np.zeros(len(pdf))
-            for r in range(len(pdf)):
-                row = pdf.iloc[r]
-                cxx = np.zeros((k, k))
-                cxy = np.zeros(k)
-                for i, a in enumerate(features):
-                    cxy[i] = row[f"cov_{a}__y"]
-                    for j in range(i, k):
-                        cxx[i, j] = cxx[j, i] = row[f"cov_{a}__{features[j]}"]
-                u, s, vt = np.linalg.svd(cxx)
-                keep = s > rcond * (s.max() if s.size else 0.0)
-                inv_s = np.where(keep, 1.0 / np.where(keep, s, 1.0), 0.0)
-                beta = vt.T @ (inv_s * (u.T @ cxy))
-                means = np.array([row[f"mean_{a}"] for a in features])
-                coefs[r] = beta
-                intercepts[r] = row["mean_y"] - beta @ means
             out["n"] = pdf["n"].astype("int64")
-            out["intercept"] = intercepts
+            out["intercept"] = pdf["mean_y"].to_numpy(dtype=float) - np.einsum("ni,ni->n", beta, means)
             for i, name in enumerate(coef_names):
-                out[name] = coefs[:, i]
+                out[name] = beta[:, i]
             yield out
 
     return solve
