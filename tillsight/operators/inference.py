@@ -34,7 +34,9 @@ SMALL_TABLE_ROWS = 1_000_000
 
 
 def _is_small(df: DataFrame) -> bool:
-    """True when ``df`` has at most SMALL_TABLE_ROWS rows (reads at most one more)."""
+    """True when ``df`` has at most SMALL_TABLE_ROWS rows (reads at most one
+    more).  Callers that already know a bound (the store dimension passed
+    its size check, say) pass ``small=`` to the operators instead."""
     return df.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
 
 
@@ -78,7 +80,7 @@ def merge_moments(cells: DataFrame, by) -> DataFrame:
     )
 
 
-def anova(moments: DataFrame) -> DataFrame:
+def anova(moments: DataFrame, small: bool | None = None) -> DataFrame:
     """One-way ANOVA from group moments: groups, degrees of freedom, F, p and
     significance.  F is null when it is undefined (fewer than two groups, no
     within-group degrees of freedom or no within-group variance).
@@ -88,7 +90,7 @@ def anova(moments: DataFrame) -> DataFrame:
     sums the between- and within-group terms.  The table is
     read twice, so pass a materialized one when it is costly to compute."""
     live = moments.where(F.col("n") > 0)
-    if _is_small(live):
+    if _is_small(live) if small is None else small:
         everything = Window.partitionBy()
         grand = F.try_divide(F.sum("total").over(everything), F.sum("n").over(everything).cast("double"))
     else:
@@ -115,7 +117,7 @@ def anova(moments: DataFrame) -> DataFrame:
     )
 
 
-def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataFrame:
+def with_baseline(moments: DataFrame, by: str, name: str | None = None, small: bool | None = None) -> DataFrame:
     """Adds the baseline group's moments (b_name, b_n, b_mean, b_m2) to every
     group row: the group called ``name`` when given, else the one with the
     highest total (ties to the smaller name).  On a small moments table the
@@ -130,7 +132,7 @@ def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataF
         pick = F.min_by(value, F.struct(-tie_key(tot), s))
     else:
         pick = F.max(F.when(s == F.lit(name), value))
-    if _is_small(live):
+    if _is_small(live) if small is None else small:
         b = F.col("_b")
         live = live.withColumn("_b", pick.over(Window.partitionBy()))
     else:
@@ -138,11 +140,11 @@ def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataF
     return live.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")}).drop("_b")
 
 
-def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
+def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None, small: bool | None = None) -> DataFrame:
     """Pooled two-sided t-test of the baseline group (``baseline``, or the
     group with the highest total) against every other group, baseline first,
     with a higher/lower verdict."""
-    m = with_baseline(moments, by, baseline)
+    m = with_baseline(moments, by, baseline, small)
     others = m.where(F.col(by) != F.col("b_name"))
     t = pooled_t(F.col("b_n"), F.col("b_mean"), F.col("b_m2"), F.col("n"), F.col("mean"), F.col("m2"))
     out = others.select(
@@ -157,7 +159,7 @@ def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline:
     return out.withColumn("verdict", significance_label(F.col("p_value"), F.col("t_statistic")))
 
 
-def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") -> DataFrame:
+def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines", small: bool | None = None) -> DataFrame:
     """Pearson chi-square test of independence on a complete contingency table
     (every row × column pair present, zeros included).  Yates' correction is
     applied only when dof = 1; with dof = 0 the statistic is 0 and p is 1.
@@ -169,7 +171,7 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
     one distributed sum, so no step gathers all cells in one task.  ``cells``
     is read more than once; pass a materialized table (one row per cell)."""
     c_obs = F.col(count).cast("long")
-    small = _is_small(cells)
+    small = _is_small(cells) if small is None else small
     everything = Window.partitionBy()
     if small:
         n = F.sum(c_obs).over(everything).cast("double")

@@ -216,19 +216,22 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def anova_by_store(spark: SparkSession, root: str) -> DataFrame:
     """One-way ANOVA of the line amount across stores."""
-    return I.anova(materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=True))
+    small = stores_fit_one_task(spark, root)
+    return I.anova(materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=small), small=small)
 
 
 def ttest_vs_baseline_store(spark: SparkSession, root: str) -> DataFrame:
     """Pooled t-tests of the top-revenue store against every other store."""
-    moments = materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=True)
-    return I.ttest_vs_baseline(moments, "store_location")
+    small = stores_fit_one_task(spark, root)
+    moments = materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=small)
+    return I.ttest_vs_baseline(moments, "store_location", small=small)
 
 
 def chi_square_store_category(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square test of independence of store and product category."""
-    cells = materialize(M.contingency_table(sales(spark, root), "store_location", "product_category"), single_partition=True)
-    return I.chi_square(cells, "store_location", "product_category", "lines")
+    small = stores_fit_one_task(spark, root)
+    cells = materialize(M.contingency_table(sales(spark, root), "store_location", "product_category"), single_partition=small)
+    return I.chi_square(cells, "store_location", "product_category", "lines", small=small)
 
 
 def peak_vs_offpeak(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
-from tillsight.plans.base import sales
+from tillsight.plans.base import sales, stores_fit_one_task
 from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table
 
@@ -129,9 +129,10 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     )
 
 
-def significance_tests(sales_rows: DataFrame) -> DataFrame:
+def significance_tests(sales_rows: DataFrame, small: bool | None = None) -> DataFrame:
     """Every significance test of the analysis as (test, subject, statistic,
-    p_value, significant) rows, from one aggregation of sales rows."""
+    p_value, significant) rows, from one aggregation of sales rows.
+    ``small`` says the number of stores is small (None: measure it)."""
     store, cat = "store_location", "product_category"
     flagged = sales_rows.withColumns({"_peak": is_peak_hour("hour"), "_weekend": is_weekend("transaction_date")})
     cells = _materialize(
@@ -140,17 +141,17 @@ def significance_tests(sales_rows: DataFrame) -> DataFrame:
     named = cells.where(F.col(store).isNotNull())
     by_store = I.merge_moments(named, store)
 
-    a = I.anova(by_store).select(
+    a = I.anova(by_store, small=small).select(
         F.lit("anova").alias("test"), F.lit("all stores").alias("subject"), F.col("f_statistic").alias("statistic"), "p_value"
     )
-    t = I.ttest_vs_baseline(by_store, store).select(
+    t = I.ttest_vs_baseline(by_store, store, small=small).select(
         F.lit("t_test").alias("test"), F.col("other_store").alias("subject"), F.col("t_statistic").alias("statistic"), "p_value"
     )
     grid_counts = named.where(F.col(cat).isNotNull()).groupBy(store, cat).agg(F.sum("lines").alias("lines"))
     cat_values = grid_counts.agg(F.sort_array(F.collect_set(cat))).scalar()
     grid = grid_counts.select(store).distinct().withColumn(cat, F.explode(cat_values))
     complete = grid.join(grid_counts, [store, cat], "left").select(store, cat, F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
-    chi = I.chi_square(complete, store, cat, "lines").agg(F.first("statistic").alias("statistic"), F.first("p_value").alias("p_value"))
+    chi = I.chi_square(complete, store, cat, "lines", small=small).agg(F.first("statistic").alias("statistic"), F.first("p_value").alias("p_value"))
     chi = chi.select(F.lit("chi_square").alias("test"), F.lit("store x category").alias("subject"), "statistic", "p_value")
 
     def side(df: DataFrame, flag: str, by) -> DataFrame:
@@ -213,7 +214,7 @@ def sales_insights_report(spark: SparkSession, root: str) -> DataFrame:
 
 def significance_report(spark: SparkSession, root: str) -> DataFrame:
     """All significance tests, written as a table under the shared folder."""
-    return _write_report(significance_tests(sales(spark, root)), "significance-report")
+    return _write_report(significance_tests(sales(spark, root), small=stores_fit_one_task(spark, root)), "significance-report")
 
 
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
