@@ -48,3 +48,21 @@ def test_arg_extreme_brute_force(spark, rows):
     low = M.arg_extreme(df, "k", "m", largest=False).first()
     bottom = min(m for _, m in rows)
     assert low.m == bottom and low.k == min(k for k, m in rows if m == bottom)
+
+
+def feasible(vals, p, band=0.01):
+    n = len(vals)
+    return any((p - band) * n <= sum(1 for w in vals if w <= v) <= (p + band) * n for v in set(vals))
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 6), min_size=20, max_size=300))
+def test_quantiles_stay_in_band_when_possible(spark, xs):
+    # Few distinct values, so tie blocks are large.
+    df = spark.createDataFrame([("s", float(x)) for x in xs], "g STRING, v DOUBLE")
+    row = D.approx_quantiles_per_group(df, "g", "v").first()
+    vals = [float(x) for x in xs]
+    for p, q in zip([0.25, 0.5, 0.75, 0.9], [row.q25, row.q50, row.q75, row.q90]):
+        if feasible(vals, p):
+            below = sum(1 for w in vals if w <= q)
+            assert (p - 0.01) * len(vals) <= below <= (p + 0.01) * len(vals), (p, q)
