@@ -143,3 +143,23 @@ def test_feature_importance_order(spark):
     model = FC.fit_linear_model(inputs(daily_181(spark)).where(F.col("split") == "train"))
     ranked = FC.feature_importance(FC.coefficients_long(model)).orderBy("rank").collect()
     assert [r.feature for r in ranked] == ["is_weekend", "day_number", "day_of_week", "week_number"]
+
+
+def test_store_category_forecast_equals_single_series(spark, tables_root):
+    import os
+
+    from tillsight.operators import metrics as Mx
+    from tillsight.plans import forecasting
+    from tillsight.plans.base import sales
+
+    root = os.path.join(tables_root, "sf0.01")
+    many = forecasting.store_category_forecast(spark, root)
+    pair = many.select("store_location", "product_category").orderBy("store_location", "product_category").first()
+    daily = Mx.daily_sales(
+        sales(spark, root).where((F.col("store_location") == pair[0]) & (F.col("product_category") == pair[1]))
+    ).select("date", "revenue")
+    model = FC.fit_linear_model(inputs(daily).where(F.col("split") == "train"))
+    single = {r.date: r.predicted_revenue for r in FC.forecast(daily, model, 7).collect()}
+    got = {r.date: r.predicted_revenue for r in many.where((F.col("store_location") == pair[0]) & (F.col("product_category") == pair[1])).collect()}
+    assert got.keys() == single.keys() and len(got) == 7
+    assert all(got[d] == approx(single[d]) for d in got)

@@ -63,6 +63,7 @@ JOBS = {
     "forecast_revenue": forecasting.forecast_revenue,
     "forecast_summary": forecasting.forecast_summary,
     "store_revenue_forecast": forecasting.store_revenue_forecast,
+    "store_category_forecast": forecasting.store_category_forecast,
     "store_forecast": forecasting.store_forecast,
     # Ingest and data quality
     "ingest_pos_exports": ingest.ingest_pos_exports,

@@ -141,6 +141,14 @@ def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.forecast(daily, fitted_model(model_inputs(daily, by), by), 7, by=by)
 
 
+def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day revenue forecast for every store and product category, each
+    pair fitted as its own daily series (for stocking)."""
+    by = [STORE, "product_category"]
+    daily = M.daily_sales(sales(spark, root), by=by).select(*by, "date", "revenue")
+    return FC.forecast(daily, fitted_model(model_inputs(daily, by), by), 7, by=by)
+
+
 def store_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Naive seven-day forecast per store: mean daily revenue times seven."""
     return FC.naive_forecast(store_daily(spark, root), STORE, 7)
