@@ -34,6 +34,7 @@ JOBS = {
     "monthly_store_category_revenue": analysis.monthly_store_category_revenue,
     "weekday_hour_traffic": analysis.weekday_hour_traffic,
     "store_weekly_revenue": analysis.store_weekly_revenue,
+    "product_price_mix": analysis.product_price_mix,
     "calendar_columns": analysis.calendar_columns,
     "approx_distinct_products_by_store": analysis.approx_distinct_products_by_store,
     "approx_amount_quantiles_by_store": analysis.approx_amount_quantiles_by_store,

@@ -366,3 +366,33 @@ def weekly_group_revenue(sales: DataFrame, by: str = "store_location") -> DataFr
     out = weekly.withColumn("prev_revenue", prev)
     change = F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.when(F.col("prev_revenue") != 0, F.col("prev_revenue"))) * 100.0
     return out.withColumn("change_pct", change).select(by, "week_start", "lines", "items_sold", "revenue", "prev_revenue", "change_pct")
+
+
+# Promotion tiers recognised in charged prices, as fractions off the list price.
+PROMOTION_TIERS = [0.10, 0.15, 0.50]
+
+
+def price_mix(lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per product and month: the list price (the most frequent charged
+    price, ties to the higher price) and how many distinct file rows sold at
+    it, at each promotion tier (10%, 15%, 50% off, within ``tolerance``) or
+    at another price.  Two aggregations over (product, month, price) counts;
+    no row-level shuffle by product."""
+    keep = F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("unit_price").isNotNull()
+    rows = lines.where(keep).dropDuplicates(["source_file", "source_row"])
+    month = F.trunc("transaction_date", "month").alias("month")
+    per_price = rows.groupBy("product_id", month, "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    list_price = per_price.groupBy("product_id", "month").agg(
+        F.max_by("unit_price", F.struct("n", "unit_price")).alias("list_price")
+    )
+    tagged = per_price.join(list_price, ["product_id", "month"])
+    off = 1.0 - F.col("unit_price") / F.col("list_price")
+    tier = F.when(F.col("unit_price") == F.col("list_price"), F.lit("full"))
+    for t in PROMOTION_TIERS:
+        tier = tier.when(F.abs(off - t) < tolerance, F.lit(f"promo_{int(round(t * 100))}"))
+    tagged = tagged.withColumn("tier", tier.otherwise(F.lit("other")))
+    names = ["full"] + [f"promo_{int(round(t * 100))}" for t in PROMOTION_TIERS] + ["other"]
+    return tagged.groupBy("product_id", "month").agg(
+        F.first("list_price").alias("list_price"),
+        *[F.coalesce(F.sum(F.when(F.col("tier") == n, F.col("n"))), F.lit(0)).cast("long").alias(f"{n}_lines") for n in names],
+    )

@@ -163,6 +163,12 @@ def store_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return M.weekly_group_revenue(sales(spark, root), "store_location")
 
 
+def product_price_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and month from the till exports: the list price and the
+    lines sold at it, at 10%, 15% and 50% off, and at other prices."""
+    return M.price_mix(read_table(spark, root, "pos_lines"))
+
+
 def weekday_hour_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Lines and revenue per weekday and hour, and lines per day of that weekday."""
     return M.weekday_hour_traffic(sales(spark, root))
