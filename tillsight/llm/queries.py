@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, ngram_join, pack, substrings
+from tillsight.llm import bpe, importance, licenses, neighbours, ngram_join, pack, substrings, toxicity, url_filter
+
+# Hosts and paths that page addresses are judged by.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +51,35 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, by runs of five words at a similarity of 0.8."""
     return ngram_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out of the training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    network = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = toxicity.add_toxicity(docs, network, score="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and paragraphs of the documents that are licence notices."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents importance resampling chooses for their likeness to good text."""
+    docs = importance.select_good(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels"))
+    return docs.select("doc_id", "log_ratio", "draw", "chosen")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules for addresses and by its aliases."""
+    pages = _table(spark, folder, "pages")
+    judged = url_filter.judge_pages(pages.select("page_id", "url"), URL_RULES, url_filter.page_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
