@@ -22,7 +22,7 @@ from tillsight.session import materialize
 BLOCK_ROWS = 4096
 # Vectors that the cell width is fitted on.
 SAMPLE_ROWS = 1000
-# The width in units of the median distance to the nearest neighbour within the sample.
+# The width in units of the median distance to the k-th neighbour within the sample.
 WIDTH = 1.4
 
 _PAIRS = "query long, node long, score double"
@@ -118,6 +118,7 @@ def _search(index: DataFrame, probes: DataFrame, rows: int, k: int) -> DataFrame
     part = F.pmod(F.xxhash64("cell", "block"), parts).cast("int").alias("part")
     index = index.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).select(part, "cell", "node", "vector")
     probes = probes.join(sizes, "cell").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))).select(part, "cell", "node", "vector")
+    probes = probes.toDF(*probes.columns)  # columns of its own, should both sides come from one table
     return index.groupBy("part").cogroup(probes.groupBy("part")).applyInArrow(_rank(k), _PAIRS)
 
 
@@ -145,7 +146,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     sample = np.array([x for x in picked if len(x) == size], np.float64)
     gaps = np.sqrt(np.maximum((sample**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * sample @ sample.T, 0))
     np.fill_diagonal(gaps, np.inf)
-    width = WIDTH * float(np.median(gaps.min(axis=1))) if len(sample) > 1 else 1.0
+    near = np.sort(gaps, axis=1)[:, min(k, len(sample) - 1) - 1] if len(sample) > 1 else np.ones(1)
+    width = WIDTH * float(np.median(near))
     hashing = _Hashing(size, width, tables, functions, probes)
 
     # Equal vectors are searched once.  Only k + 1 of them can be among a query's nearest: those of the smallest keys.

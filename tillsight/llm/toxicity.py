@@ -30,8 +30,9 @@ WINDOW, STRIDE = 24, 16
 TRAIN_ROWS = 2000
 _GRAM = 5  # bytes
 _WIDTH, _HIDDEN = 6, 8
+# Training goes on for at least so many epochs and steps.
 _TOGETHER = 2048  # windows read at a time
-_EPOCHS, _BATCH, _RATE = 4, 128, 0.01
+_EPOCHS, _STEPS, _BATCH, _RATE = 4, 160, 128, 0.01
 # A word or n-gram has a vector if it occurs in so many training texts.
 _LEAST_TEXTS = 3
 
@@ -205,29 +206,40 @@ class Network:
         return _sigmoid(self.scale * worst + self.shift)
 
 
-def _log_odds(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes found in enough texts, and the log odds that their texts are toxic."""
-    pairs = pd.DataFrame({"hash": hashes, "text": text}).drop_duplicates()
-    counts = pairs.assign(bad=toxic[pairs["text"]]).groupby("hash")["bad"].agg(["sum", "count"])
-    counts = counts[counts["count"] >= _LEAST_TEXTS]
-    bad, good = counts["sum"] / max(toxic.sum(), 1), (counts["count"] - counts["sum"]) / max((~toxic).sum(), 1)
-    floor = 2 / max(len(toxic), 1)
+def _log_odds(names: np.ndarray, codes, first: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes (``names``) found in enough texts, sorted, and the log odds that their texts are toxic.
+
+    ``codes`` gives, for places of words, the numbers of the hashes there and how many each place has.
+    """
+    bad, total = np.zeros(len(names)), np.zeros(len(names))
+    for a in range(0, len(toxic), 100):
+        texts = np.arange(a, min(a + 100, len(toxic)))
+        code, count = codes(slice(first[a], first[texts[-1] + 1]))
+        text = np.repeat(np.repeat(texts - a, np.diff(first[a : texts[-1] + 2])), count)
+        once = np.unique(code * 100 + text)  # each hash counts once in a text
+        total += np.bincount(once // 100, minlength=len(names))
+        bad += np.bincount(once // 100, weights=toxic[once % 100 + a], minlength=len(names))
+    kept = np.flatnonzero(total >= _LEAST_TEXTS)
+    kept = kept[np.argsort(names[kept])]
+    bad, total, floor = bad[kept], total[kept], 2 / max(len(toxic), 1)
+    odds = np.log((bad / max(toxic.sum(), 1) + floor) / ((total - bad) / max((~toxic).sum(), 1) + floor))
     # Odds from few texts are mostly chance, so they count for less.
-    trust = counts["count"] / (counts["count"] + 5)
-    return counts.index.to_numpy(np.uint64), (trust * np.log((bad + floor) / (good + floor))).to_numpy(np.float32)
+    return names[kept], (odds * total / (total + 5)).astype(np.float32)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, share: float) -> Network:
     """Trains a network on labelled texts; ``share`` is that of toxic texts among all."""
     batch = _read(texts)
-    sizes = np.diff(batch.first)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    words, word_signs = _log_odds(batch.words[batch.place], text, toxic)
-    # N-grams by the texts of their words, each pair of word and text once.
-    met = pd.DataFrame({"word": batch.place, "text": text}).drop_duplicates()
+    words, word_signs = _log_odds(batch.words, lambda part: (batch.place[part], 1), batch.first, toxic)
     per_word = np.bincount(batch.gram_word, minlength=len(batch.words))
     heads = np.cumsum(per_word) - per_word
-    grams, gram_signs = _log_odds(batch.grams[ranges(heads[met["word"]], per_word[met["word"]])], np.repeat(met["text"].to_numpy(), per_word[met["word"]]), toxic)
+    gram, names = pd.factorize(batch.grams)
+
+    def gram_codes(part):
+        word = batch.place[part]
+        return gram[ranges(heads[word], per_word[word])], per_word[word]
+
+    grams, gram_signs = _log_odds(names, gram_codes, batch.first, toxic)
     net = Network(words, grams, word_signs, gram_signs)
     entries = net.entries(batch)
     starts, owner = _windows(batch.first)
@@ -236,7 +248,9 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float) -> Network:
     logits = np.concatenate([signs[net.places(batch, starts[a : a + _TOGETHER], owner[a : a + _TOGETHER])].max(axis=0) for a in range(0, len(starts), _TOGETHER)] or [np.zeros(0)])
     rng = np.random.default_rng(5)
     moments, step = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in net.weights.items()}, 0
-    for _ in range(_EPOCHS):
+    epoch = 0
+    while epoch < _EPOCHS or step < _STEPS:
+        epoch += 1
         order = np.lexsort((-logits, owner))
         rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
         # Of toxic texts the worst window, of others the two worst and one more.
