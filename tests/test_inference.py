@@ -144,3 +144,18 @@ def test_large_and_small_table_paths_agree(spark, monkeypatch, small_limit):
     assert got["King's Row"] == approx(0.998973)
     chi = I.chi_square(M.contingency_table(s), "store_location", "product_category").collect()
     assert chi[0].statistic == approx(1.5) and {c.dof for c in chi} == {4}
+
+
+def test_stores_without_a_defined_test_keep_their_row(spark):
+    from tillsight.operators import inference as I
+
+    cells = spark.createDataFrame(
+        [("a", 2, 10.0, 5.0, 2.0), ("a", 2, 14.0, 7.0, 2.0), ("b", 2, 0.2, 0.1, 0.0), ("b", 1, 0.1, 0.1, 0.0), ("c", 0, None, None, None)],
+        "store string, n long, total double, mean double, m2 double",
+    )
+    merged = {r["store"]: r for r in I.merge_moments(cells, "store").collect()}
+    assert merged["b"]["m2"] == 0.0
+    assert merged["c"]["n"] == 0
+    tests = {r["other_store"]: r for r in I.ttest_vs_baseline(I.merge_moments(cells, "store"), "store").collect()}
+    assert set(tests) == {"b", "c"}
+    assert tests["c"]["t_statistic"] is None and tests["c"]["verdict"] == "not significant"

@@ -31,3 +31,14 @@ def test_table_can_be_rebuilt_from_itself(spark, scratch):
     replace_table(spark.range(3), table)
     replace_table(read_current(spark, table).union(spark.range(10, 12)), table)
     assert read_current(spark, table).count() == 5
+
+
+def test_a_version_that_was_never_published_is_not_written_over(spark, scratch):
+    from tillsight.sources.sinks import read_current, replace_table
+
+    table = f"{scratch}/t"
+    assert replace_table(spark.range(3), table) == "v00000001"
+    spark.range(9).write.parquet(f"{table}/v00000002")  # a run that failed before publishing
+    assert read_current(spark, table).count() == 3
+    assert replace_table(spark.range(4), table) == "v00000003"
+    assert read_current(spark, table).count() == 4

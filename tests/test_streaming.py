@@ -94,3 +94,25 @@ def test_upsert_batch_replay_and_untouched_dates(spark, scratch):
     merge(late, 1)
     got = sorted(tuple(r) for r in S.read_upserted(spark, table).select("store_id", "transaction_date", "lines", "items_sold", "revenue").collect())
     assert got == [(1, d1, 3, 4, 8.5), (2, d2, 1, 1, 2.0)]
+
+
+def test_files_in_any_order_lose_nothing(spark, tables_root, scratch):
+    files = os.path.join(scratch, "files")
+    lines = export_files(spark, tables_root, files)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    sink, ckpt = os.path.join(scratch, "fact"), os.path.join(scratch, "ckpt")
+    for n in ["batch3", "batch2", "batch1", "batch0", "batch4"]:
+        for f in os.listdir(os.path.join(files, n)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(files, n, f), os.path.join(landing, f"{n}-{f}"))
+        S.ingest_stream(S.read_export_stream(spark, landing), sink, ckpt)
+    assert spark.read.parquet(sink).count() == lines.select("source_file", "source_row").distinct().count()
+
+
+def test_table_may_be_a_folder_of_files(spark, tables_root, scratch):
+    from tillsight.plans.streams import stream_pos_ingest
+
+    lines = read_table(spark, os.path.join(tables_root, "odd"), "pos_lines")
+    lines.repartition(3).write.parquet(os.path.join(scratch, "pos_lines.parquet"))
+    assert stream_pos_ingest(spark, scratch).count() == lines.select("source_file", "source_row").distinct().count()

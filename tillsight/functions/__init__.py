@@ -1,63 +1 @@
-"""Column expressions: calendar fields, statistical tails and formatting."""
-
-from tillsight.functions.calendar import (
-    PEAK_END_HOUR,
-    PEAK_START_HOUR,
-    TIME_OF_DAY_PATTERN,
-    WEEKDAY_NAMES,
-    day_name,
-    day_number,
-    future_dates,
-    hour_of_day,
-    is_peak_hour,
-    is_valid_time,
-    is_weekend,
-    iso_week,
-    month_name,
-    sale_date,
-    weekday_index,
-    weekday_number,
-)
-from tillsight.functions.stats import (
-    ALPHA,
-    chi2_upper_tail,
-    clip_unit,
-    f_upper_tail,
-    format_measure,
-    pooled_t,
-    round_measure,
-    significance_label,
-    significant,
-    t_two_sided,
-    tie_key,
-)
-
-__all__ = [
-    "PEAK_END_HOUR",
-    "PEAK_START_HOUR",
-    "TIME_OF_DAY_PATTERN",
-    "WEEKDAY_NAMES",
-    "day_name",
-    "day_number",
-    "future_dates",
-    "hour_of_day",
-    "is_peak_hour",
-    "is_valid_time",
-    "is_weekend",
-    "iso_week",
-    "month_name",
-    "sale_date",
-    "weekday_index",
-    "weekday_number",
-    "ALPHA",
-    "chi2_upper_tail",
-    "clip_unit",
-    "f_upper_tail",
-    "format_measure",
-    "pooled_t",
-    "round_measure",
-    "significance_label",
-    "significant",
-    "t_two_sided",
-    "tie_key",
-]
+"""Column expressions: calendar fields and statistics."""

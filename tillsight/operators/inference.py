@@ -66,18 +66,19 @@ def group_moments(df: DataFrame, by, value: str = "total_amount", drop_null_grou
 
 def merge_moments(cells: DataFrame, by) -> DataFrame:
     """Merges moment rows into coarser groups ``by`` exactly:
-    m2 = Σ m2ᵢ + Σ nᵢ (meanᵢ − mean)²."""
+    m2 = Σ m2ᵢ + Σ nᵢ (meanᵢ − mean)².  Groups without values stay, with
+    n = 0; an m2 within rounding error of 0 is 0, as for equal values."""
     by = [by] if isinstance(by, str) else list(by)
-    live = cells.where(F.col("n") > 0)
     w = Window.partitionBy(*by)
-    mean = F.sum(F.col("total")).over(w) / F.sum(F.col("n")).over(w)
-    with_mean = live.withColumn("_gmean", mean)
-    return with_mean.groupBy(*by).agg(
+    mean = F.try_divide(F.sum(F.col("total")).over(w), F.sum(F.col("n")).over(w))
+    merged = cells.withColumn("_gmean", mean).groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
         F.first("_gmean").alias("mean"),
         F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_gmean"), 2)).alias("m2"),
     )
+    noise = 1e-24 * F.col("n") * F.col("mean") * F.col("mean")
+    return merged.withColumn("m2", F.when(F.col("m2") <= noise, F.lit(0.0)).otherwise(F.col("m2")))
 
 
 def anova(moments: DataFrame, small: bool | None = None) -> DataFrame:
@@ -126,10 +127,10 @@ def with_baseline(moments: DataFrame, by: str, name: str | None = None, small: b
     once.  The table is read more than once, so pass a materialized one when
     it is costly to compute."""
     s, tot = F.col(by), F.col("total")
-    live = moments.where(F.col("n") > 0)
+    live = moments
     value = F.struct(s.alias("name"), "n", "mean", "m2")
     if name is None:
-        pick = F.min_by(value, F.struct(-tie_key(tot), s))
+        pick = F.min_by(value, F.when(F.col("n") > 0, F.struct(-tie_key(tot), s)))
     else:
         pick = F.max(F.when(s == F.lit(name), value))
     if _is_small(live) if small is None else small:

@@ -386,7 +386,7 @@ def price_mix(lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
         F.max_by("unit_price", F.struct("n", "unit_price")).alias("list_price")
     )
     tagged = per_price.join(list_price, ["product_id", "month"])
-    off = 1.0 - F.col("unit_price") / F.col("list_price")
+    off = 1.0 - F.try_divide("unit_price", "list_price")
     tier = F.when(F.col("unit_price") == F.col("list_price"), F.lit("full"))
     for t in PROMOTION_TIERS:
         tier = tier.when(F.abs(off - t) < tolerance, F.lit(f"promo_{int(round(t * 100))}"))

@@ -57,11 +57,7 @@ def total_missing(df: DataFrame) -> F.Column:
     """Aggregate expression: null cells over all columns and rows."""
     terms = []
     for f in df.schema.fields:
-        c = F.col(f.name)
-        miss = c.isNull()
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            miss = miss | F.isnan(c)
-        terms.append(F.count_if(miss))
+        terms.append(F.count_if(F.col(f.name).isNull()))
     total = terms[0]
     for t in terms[1:]:
         total = total + t
@@ -125,7 +121,7 @@ def quarantine_reason(price: str = "unit_price") -> F.Column:
         .when(F.col("store_id").isNull(), F.lit("null_store"))
         .when(F.col("product_id").isNull(), F.lit("null_product"))
         .when(F.col("transaction_qty").isNull() | (F.col("transaction_qty") < 0), F.lit("bad_qty"))
-        .when(F.col(price).isNull() | F.isnan(F.col(price)) | (F.col(price) < 0), F.lit("bad_price"))
+        .when(F.col(price).isNull() | (F.col(price) < 0), F.lit("bad_price"))
     )
 
 

@@ -203,7 +203,7 @@ def forecast_summary_row(daily: DataFrame, horizon: int = 7, test_fraction: floa
 
 def _write_report(df: DataFrame, label: str) -> DataFrame:
     table = run_dir(df.sparkSession, label)
-    replace_table(df.coalesce(1), table)
+    replace_table(df.repartition(1), table)
     return read_current(df.sparkSession, table)
 
 

@@ -6,7 +6,7 @@ SELECT DISTINCT source_file, source_row, transaction_id, reason FROM (
         WHEN store_id IS NULL THEN 'null_store'
         WHEN product_id IS NULL THEN 'null_product'
         WHEN transaction_qty IS NULL OR transaction_qty < 0 THEN 'bad_qty'
-        WHEN unit_price IS NULL OR isnan(unit_price) OR unit_price < 0 THEN 'bad_price'
+        WHEN unit_price IS NULL OR unit_price < 0 THEN 'bad_price'
     END AS reason
     FROM pos_lines
 ) WHERE reason IS NOT NULL

@@ -71,5 +71,6 @@ def materialize(df, single_partition: bool = False):
     in one partition, which lets later steps on it skip shuffles."""
     ensure_checkpoint_dir(df.sparkSession)
     if single_partition:
-        df = df.coalesce(1)
+        # A shuffle of its own: coalesce(1) would run the aggregation itself in one task.
+        df = df.repartition(1)
     return df.checkpoint(eager=True)

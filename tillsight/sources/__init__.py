@@ -1,39 +1 @@
-"""Reading the sales tables and till exports; writing result tables."""
-
-from tillsight.sources.sinks import (
-    current_version,
-    read_current,
-    replace_table,
-    table_counts,
-    table_exists,
-    write_table,
-)
-from tillsight.sources.tables import (
-    FACT_COLUMNS,
-    POS_LINES_SCHEMA,
-    PRODUCTS_SCHEMA,
-    SCHEMAS,
-    STORES_SCHEMA,
-    TRANSACTIONS_SCHEMA,
-    read_source,
-    read_table,
-    table_path,
-)
-
-__all__ = [
-    "current_version",
-    "read_current",
-    "replace_table",
-    "table_counts",
-    "table_exists",
-    "write_table",
-    "FACT_COLUMNS",
-    "POS_LINES_SCHEMA",
-    "PRODUCTS_SCHEMA",
-    "SCHEMAS",
-    "STORES_SCHEMA",
-    "TRANSACTIONS_SCHEMA",
-    "read_source",
-    "read_table",
-    "table_path",
-]
+"""Reading tables and spreadsheets, and publishing tables."""

@@ -55,10 +55,13 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise IOError(f"could not publish {path}")
+    # One step, so that readers always find the old line or the new one.
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), how)
 
 
 def current_version(spark: SparkSession, table: str):
@@ -66,6 +69,14 @@ def current_version(spark: SparkSession, table: str):
     return _read_text(spark, os.path.join(table, _CURRENT))
 
 
+def _next_version(spark: SparkSession, table: str) -> str:
+    """One past the highest version folder, whether it was published or not."""
+    p, fs = _jvm_path(spark, table)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    taken = [int(n[len(_VERSION_PREFIX) :]) for n in names if n.startswith(_VERSION_PREFIX) and n[len(_VERSION_PREFIX) :].isdigit()]
+    return f"{_VERSION_PREFIX}{max(taken, default=0) + 1:08d}"
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return current_version(spark, table) is not None
 
@@ -83,14 +94,11 @@ def replace_table(df: DataFrame, table: str, version: str | None = None, partiti
     """Writes ``df`` as the new version of ``table`` and publishes it.
 
     ``version`` names the version folder; by default it is one past the
-    current one.  Writing the same named version again overwrites it, which
+    highest one that exists.  Writing the same named version again overwrites it, which
     makes a retried step idempotent.  Returns the version folder's name.
     """
     spark = df.sparkSession
-    if version is None:
-        cur = current_version(spark, table)
-        n = int(cur[len(_VERSION_PREFIX):]) + 1 if cur else 1
-        version = f"{_VERSION_PREFIX}{n:08d}"
+    version = version or _next_version(spark, table)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

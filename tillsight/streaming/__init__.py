@@ -1,22 +1 @@
-"""Structured Streaming jobs: exactly-once ingest of till export files, a
-continuously updated store-day revenue table and streaming validation."""
-
-from tillsight.streaming.pos_stream import (
-    distinct_file_rows,
-    ingest_stream,
-    quarantine_stream,
-    read_batched_sink,
-    read_export_stream,
-    read_upserted,
-    store_day_revenue_stream,
-)
-
-__all__ = [
-    "distinct_file_rows",
-    "ingest_stream",
-    "quarantine_stream",
-    "read_batched_sink",
-    "read_export_stream",
-    "read_upserted",
-    "store_day_revenue_stream",
-]
+"""Structured Streaming jobs over till export files."""

@@ -3,11 +3,10 @@
 Export files land in a folder; each is one store's lines for one export run,
 and all its rows share one ``exported_at``.  A file row is identified by
 (source_file, source_row).  The same row can arrive twice (a file loaded
-again), so every job first drops repeated file rows with a watermark on
-``exported_at``: the de-duplication state of an export is kept until the
-watermark has passed it, then evicted, so state stays bounded.  Lines dated
-long before their export (late sales) are never dropped: the watermark is on
-the export time, not the sale date.
+again), so every job first drops repeated file rows.  Files may arrive in any
+order and at any delay: no row is ever too late.  The keys of all rows seen so
+far are kept as state for that, so on a long-lived stream use Spark's RocksDB
+state store, which keeps them on disk.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off, and writes through sinks that tolerate a replayed
@@ -27,8 +26,6 @@ from tillsight.session import materialize
 from tillsight.sources.tables import FACT_COLUMNS, POS_LINES_SCHEMA
 
 FILE_ROW = ["source_file", "source_row"]
-# How long after an export a repeated copy of its rows is still recognised.
-DEFAULT_DEDUP_DELAY = "7 days"
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,14 +36,9 @@ def read_export_stream(spark: SparkSession, source_dir: str, file_pattern: str =
     return reader.parquet(source_dir)
 
 
-def distinct_file_rows(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Keeps the first arrival of every (source_file, source_row).
-
-    Export times carry no time zone; the watermark needs a session-zone
-    timestamp, so it runs on a converted copy that is dropped afterwards."""
-    timed = stream.withColumn("_export_time", F.col("exported_at").cast("timestamp"))
-    deduped = timed.withWatermark("_export_time", delay).dropDuplicates(FILE_ROW + ["_export_time"])
-    return deduped.drop("_export_time")
+def distinct_file_rows(stream: DataFrame) -> DataFrame:
+    """Keeps the first arrival of every (source_file, source_row), however late it comes."""
+    return stream.dropDuplicates(FILE_ROW)
 
 
 def _finish(query) -> None:
