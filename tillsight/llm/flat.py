@@ -98,10 +98,22 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal bytes give equal hashes anywhere."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
+    """A 64-bit hash of each span of bytes; equal bytes give equal hashes anywhere.
+
+    Spans are in ascending order.  Long buffers are read a stretch at a time.
+    """
+    out = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + CHUNK_BYTES, "right")))
+        base = starts[a]
+        part = data[base : ends[b - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * _power("up", len(part)), out=sums[1:])
+        first = starts[a:b] - base
+        out[a:b] = mix((sums[ends[a:b] - base] - sums[first]) * _power("down", len(part) + 1)[first])
+        a = b
+    return out
 
 
 def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
