@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.flat import SPACES, chunks, mix, span_hashes, text_buffer, window_hashes
@@ -58,8 +58,9 @@ def _counts(docs: DataFrame, text: str) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["bucket", "n"])
 
     out = np.zeros(2 * BUCKETS)
-    counted = docs.select(text).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out[counted["bucket"]] = counted["n"]
+    counted = docs.select(text).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts = counted.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n")))).first()[0]
+    out[list(counts)] = list(counts.values())
     return out
 
 
@@ -99,7 +100,7 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
             return inside.orderBy(F.desc(column)).limit(min(k, 4096)).agg(F.min(column)).first()[0]
         width = (high - low) / 1024
         bins = inside.groupBy(F.floor((F.col(column) - low) / width).alias("bin")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
-        for b in bins.orderBy(F.desc("bin")).toPandas().itertuples():
+        for b in bins.agg(F.sort_array(F.collect_list(F.struct("bin", "n", "low", "high")), asc=False)).first()[0]:
             if k <= b.n:
                 low, high = b.low, b.high
                 break
@@ -107,15 +108,20 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
 
 
 def best_cut(labelled: DataFrame) -> float:
-    """The ratio that best tells labelled good text (``good`` = 1) from other text, by equal weight of both."""
-    known = labelled.select("log_ratio", "good").orderBy(F.xxhash64("log_ratio", "good")).limit(LABELLED_ROWS).toPandas().sort_values("log_ratio")
-    good = known["good"].to_numpy() == 1
-    if not len(good) or good.all() or not good.any():
-        return float("-inf")
-    right = np.append(0, np.cumsum(~good)) / (~good).sum() + 1 - np.append(0, np.cumsum(good)) / good.sum()
-    at = int(np.argmax(right))
-    edges = np.concatenate([[-np.inf], known["log_ratio"], [np.inf]])
-    return float((max(edges[at], edges[1]) + min(edges[at + 1], edges[-2])) / 2)
+    """The ratio that best tells labelled good text (``good`` = 1) from other text, by equal weight of both.
+
+    Where no value does, it is minus infinity.
+    """
+    known = labelled.select("log_ratio", "good").orderBy(F.xxhash64("log_ratio", "good")).limit(LABELLED_ROWS)
+    good = F.col("good") == 1
+    ratios = known.groupBy("log_ratio").agg(F.count_if(good).alias("good"), F.count_if(~good).alias("other"))
+    upwards = Window.orderBy("log_ratio")
+    everything = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The share of each kind at or below a ratio.
+    share = lambda kind: F.try_divide(F.sum(kind).over(upwards), F.sum(kind).over(everything))
+    cuts = ratios.select("log_ratio", F.lead("log_ratio").over(upwards).alias("next"), (share("other") - share("good")).alias("gain"))
+    best = cuts.filter("gain > 0").orderBy(F.desc("gain"), "log_ratio").first()
+    return (best["log_ratio"] + best["next"]) / 2 if best else float("-inf")
 
 
 def select_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality") -> DataFrame:

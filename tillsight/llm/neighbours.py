@@ -13,6 +13,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,22 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _gauge(k: int):
+    """Finds the length of vectors and a cell width that suits them, from a sample."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        vectors = rows.sort_by("place").column("vector").combine_chunks()
+        sizes = pc.list_value_length(vectors)
+        sample = _matrix(vectors.filter(pc.equal(sizes, sizes[0])))
+        squares = (sample**2).sum(axis=1)
+        gaps = np.sqrt(np.maximum(squares[:, None] + squares - 2 * sample @ sample.T, 0))
+        np.fill_diagonal(gaps, np.inf)
+        near = np.sort(gaps, axis=1)[:, min(k, len(sample) - 1) - 1] if len(sample) > 1 else np.ones(1)
+        return pa.table({"size": pa.array([sample.shape[1]], pa.int32()), "width": [WIDTH * float(np.median(near))]})
+
+    return run
+
+
 def _with_cells(vectors: DataFrame, cells, many: int) -> DataFrame:
     """One row per vector and cell that the function gives it: ``node``, ``vector``, ``cell``."""
 
@@ -138,17 +155,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(finite & F.exists("vector", lambda x: x != 0))
     # The sample: the vectors of the smallest hashes, so that it is the same each time.
-    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).toPandas()["vector"]
+    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS)
+    fitted = picked.select(F.xxhash64("vector").alias("place"), "vector").groupBy().applyInArrow(_gauge(k), "size int, width double").first()
     result = f"query_id long, rank int, {key} long, score double"
-    if not len(picked):
+    if not fitted:
         return vectors.sparkSession.createDataFrame([], result)
-    size = len(picked[0])
-    sample = np.array([x for x in picked if len(x) == size], np.float64)
-    gaps = np.sqrt(np.maximum((sample**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * sample @ sample.T, 0))
-    np.fill_diagonal(gaps, np.inf)
-    near = np.sort(gaps, axis=1)[:, min(k, len(sample) - 1) - 1] if len(sample) > 1 else np.ones(1)
-    width = WIDTH * float(np.median(near))
-    hashing = _Hashing(size, width, tables, functions, probes)
+    size = fitted["size"]
+    hashing = _Hashing(size, fitted["width"], tables, functions, probes)
 
     # Equal vectors are searched once.  Only k + 1 of them can be among a query's nearest: those of the smallest keys.
     rows = rows.filter(F.size("vector") == size).withColumn("node", F.xxhash64("vector"))

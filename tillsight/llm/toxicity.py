@@ -6,13 +6,15 @@ variants of a known word are recognised.  Two gated recurrent layers read the
 window in both directions, attention weighs their states, and a text scores as
 high as its worst window.
 
-The network is trained with numpy on a bounded sample of labelled texts.  Only
+The network is trained with numpy in one task, on a bounded sample of labelled
+texts, and only the network comes back to the driver.  Only
 whole texts are labelled, so training picks the worst windows of each text by
 the network's own judgement, again in every epoch.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -289,15 +291,22 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     Without labels of both kinds there is nothing to learn, and the result is None.
     """
     known = labels.select(F.col(key), (F.col(label) == 1).alias("bad")).dropna().dropDuplicates([key])
-    counts = {r["bad"]: r["count"] for r in known.groupBy("bad").count().toPandas().to_dict("records")}
-    if len(counts) < 2:
+    n_bad, n_good = known.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    if not n_bad or not n_good:
         return None
     picked = [known.filter(F.col("bad") == bad).orderBy(F.xxhash64(key)).limit(rows) for bad in (True, False)]
-    sample = docs.select(key, text).join(F.broadcast(picked[0].union(picked[1])), key).select(F.coalesce(text, F.lit("")).alias("text"), "bad").toArrow()
-    toxic = sample.column("bad").to_numpy()
-    if toxic.all() or not toxic.any():
-        return None
-    return train(sample.column("text").combine_chunks(), toxic, counts[True] / (counts[True] + counts[False]))
+    sample = docs.select(key, text).join(F.broadcast(picked[0].union(picked[1])), key).select(F.xxhash64(key).alias("place"), F.coalesce(text, F.lit("")).alias("text"), "bad")
+
+    def run(rows: pa.Table) -> pa.Table:
+        # In a fixed order, so that a repeated task trains the same network.
+        rows = rows.sort_by([("place", "ascending"), ("text", "ascending")])
+        toxic = rows.column("bad").to_numpy()
+        mixed = toxic.any() and not toxic.all()
+        network = train(rows.column("text").combine_chunks(), toxic, n_bad / (n_bad + n_good)) if mixed else None
+        return pa.table({"network": pa.array([pickle.dumps(network)], pa.binary())})
+
+    made = sample.groupBy().applyInArrow(run, "network binary").first()
+    return pickle.loads(made["network"]) if made else None
 
 
 def add_toxicity(docs: DataFrame, network: Network | None, text: str = "text", score: str = "toxicity") -> DataFrame:
