@@ -186,3 +186,15 @@ def test_store_ranks_without_one_task(spark):
     a = {r.store_location: r["rank"] for r in M.store_performance(s).collect()}
     b = {r.store_location: r["rank"] for r in M.store_performance(s, fits_one_task=False).collect()}
     assert a == b == {"South": 1, "North": 2, "King's Row": 3}
+
+
+def test_ranks_tell_large_totals_apart_and_tie_equal_rows(spark):
+    amounts = [0.1, 0.2, 0.3, 1e8 / 3]
+    rows = [("A", 100_000_000_000.0), ("B", 100_000_000_004.0)]
+    rows += [("Old name", a) for a in amounts] + [("New name", a) for a in reversed(amounts)]
+    sales = spark.createDataFrame([(i, *r, r[0], r[0]) for i, r in enumerate(rows)], "transaction_id BIGINT, store_location STRING, total_amount DOUBLE, product_category STRING, product_detail STRING")
+    expected = ["B", "A", "New name", "Old name"]
+    for ranked in (M.store_performance(sales), M.category_performance(sales), M.top_products(sales)):
+        assert [r[c] for r in ranked.orderBy("rank").collect() for c in ranked.columns if isinstance(r[c], str)] == expected
+    gap = M.store_revenue_gap(sales).first()
+    assert (gap.best_store, gap.worst_store) == ("B", "Old name")

@@ -94,6 +94,17 @@ def tie_key(c, digits: int = 10) -> Column:
     return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c / scale) * scale)
 
 
+def exact_total(c) -> Column:
+    """Money total in whole millionths, the same in whatever order rows are added.
+
+    For ranks: groups holding the very same rows tie, and totals of any size
+    that differ do not.  Whole and fractional parts are summed as whole numbers."""
+    c = as_col(c).cast("double")
+    whole = F.floor(c)
+    millionths = F.rint((c - whole) * 1e6).cast("long")
+    return F.sum(whole).cast("decimal(25,0)") * F.lit(1_000_000) + F.sum(millionths)
+
+
 def significant(p, alpha: float = ALPHA) -> Column:
     """True when p < alpha; false for a null p."""
     return F.coalesce(as_col(p) < alpha, F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
-from tillsight.functions.stats import tie_key
+from tillsight.functions.stats import exact_total, tie_key
 from tillsight.session import materialize
 
 
@@ -25,6 +25,11 @@ def revenue_sum(col: str = "total_amount") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0.0))
 
 
+def exact_revenue(col: str = "total_amount") -> F.Column:
+    """Ranking key of a money total (see :func:`exact_total`), 0 when nothing is summed."""
+    return F.coalesce(exact_total(col), F.lit(0))
+
+
 def units_sum(col: str = "transaction_qty") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("long"))
 
@@ -75,9 +80,10 @@ def store_performance(sales: DataFrame, by: str = "store_location", fits_one_tas
             F.count("transaction_id").alias("transactions"),
             revenue_sum().alias("total_revenue"),
             F.avg("total_amount").alias("avg_transaction"),
+            exact_revenue().alias("_exact"),
         )
     )
-    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()], fits_one_task=fits_one_task)
+    return rank_by(agg, [F.desc("_exact"), F.col(by).asc()], fits_one_task=fits_one_task).drop("_exact")
 
 
 def category_performance(sales: DataFrame, by: str = "product_category") -> DataFrame:
@@ -85,8 +91,9 @@ def category_performance(sales: DataFrame, by: str = "product_category") -> Data
     agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(
         F.count("transaction_id").alias("transactions"),
         revenue_sum().alias("total_revenue"),
+        exact_revenue().alias("_exact"),
     )
-    return rank_by(agg, [tie_key("total_revenue").desc(), F.col(by).asc()])
+    return rank_by(agg, [F.desc("_exact"), F.col(by).asc()]).drop("_exact")
 
 
 def daily_sales(sales: DataFrame, by=()) -> DataFrame:
@@ -187,8 +194,8 @@ def group_distribution(sales: DataFrame, by: str = "store_location", value: str
 
 def top_products(sales: DataFrame, k: int = 10, by: str = "product_detail") -> DataFrame:
     """The ``k`` menu items with the highest revenue, grouped by menu name."""
-    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(F.sum("total_amount").alias("revenue"))
-    order = [tie_key("revenue").desc_nulls_last(), F.col(by).asc()]
+    agg = sales.where(F.col(by).isNotNull()).groupBy(by).agg(F.sum("total_amount").alias("revenue"), exact_total("total_amount").alias("_exact"))
+    order = [F.desc_nulls_last("_exact"), F.col(by).asc()]
     # orderBy + limit is a distributed top-k: each task keeps its own k best.
     top = agg.orderBy(*order).limit(k)
     return rank_by(top, order).select("rank", by, "revenue")
@@ -212,11 +219,11 @@ def revenue_share(sales: DataFrame, key: str = "product_category", by: str = "st
 
 def store_revenue_gap(sales: DataFrame, by: str = "store_location") -> DataFrame:
     """Best and worst store by revenue and the relative gap between them."""
-    per_store = sales.where(F.col(by).isNotNull()).groupBy(by).agg(revenue_sum().alias("revenue"))
-    s, r = F.col(by), F.col("revenue")
+    per_store = sales.where(F.col(by).isNotNull()).groupBy(by).agg(revenue_sum().alias("revenue"), exact_revenue().alias("_exact"))
+    s, r, exact = F.col(by), F.col("revenue"), F.col("_exact")
     out = per_store.agg(
-        F.min_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-tie_key(r), s)).alias("best"),
-        F.max_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-tie_key(r), s)).alias("worst"),
+        F.min_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-exact, s)).alias("best"),
+        F.max_by(F.struct(s.alias("name"), r.alias("revenue")), F.struct(-exact, s)).alias("worst"),
     )
     out = out.select(
         F.col("best.name").alias("best_store"),

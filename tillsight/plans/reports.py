@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, is_weekend, weekday_index
-from tillsight.functions.stats import significant, tie_key
+from tillsight.functions.stats import significant
 from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
@@ -62,6 +62,7 @@ def insight_cells(sales_rows: DataFrame) -> DataFrame:
     return rows.groupingSets(sets, *cols).agg(
         F.grouping_id().alias("_gid"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
+        M.exact_revenue().alias("_exact"),
         F.sum("total_amount").alias("_sum"),
         F.count("total_amount").alias("_n"),
         F.count(F.lit(1)).alias("lines"),
@@ -80,7 +81,7 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
         return (F.col("_gid") == gid) & F.col(c).isNotNull()
 
     total = F.col("_gid") == 2**n - 1
-    r, lines = F.col("revenue"), F.col("lines")
+    r, exact, lines = F.col("revenue"), F.col("_exact"), F.col("lines")
 
     def pick(level: str, value, order):
         """The ``value`` struct of the level's row that comes first in ``order``."""
@@ -98,16 +99,16 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
         F.max(F.when(total, F.col("_sum"))).alias("total_revenue"),
         F.max(F.when(total, F.try_divide(F.col("_sum"), F.col("_n")))).alias("avg_amount"),
         F.percentile(F.when(at("amount"), amount), F.lit(0.5), F.when(at("amount"), lines)).alias("median_amount"),
-        pick("store", named(s, r), F.struct(-tie_key(r), s)).alias("best"),
-        F.max_by(F.when(at("store"), named(s, r)), F.when(at("store"), F.struct(-tie_key(r), s))).alias("worst"),
-        pick("category", named(c, r), F.struct(-tie_key(r), c)).alias("cat"),
+        pick("store", named(s, r), F.struct(-exact, s)).alias("best"),
+        F.max_by(F.when(at("store"), named(s, r)), F.when(at("store"), F.struct(-exact, s))).alias("worst"),
+        pick("category", named(c, r), F.struct(-exact, c)).alias("cat"),
         pick("hour", named(h, lines), F.struct(-lines, h)).alias("peak"),
-        pick("weekday", named(w, r), F.struct(-tie_key(r), w)).alias("day"),
+        pick("weekday", named(w, r), F.struct(-exact, w)).alias("day"),
         F.avg(F.when(at("date"), r)).alias("avg_daily_revenue"),
     )
     # A distributed top-k over the menu-item rows, then the k names in order.
-    top = cells.where(at("product")).orderBy(tie_key(r).desc(), p.asc()).limit(top_k)
-    ranked = F.sort_array(F.collect_list(F.struct(F.struct(-tie_key(r), p).alias("k"), p.alias("name"))))
+    top = cells.where(at("product")).orderBy(exact.desc(), p.asc()).limit(top_k)
+    ranked = F.sort_array(F.collect_list(F.struct(F.struct(-exact, p).alias("k"), p.alias("name"))))
     top_names = _one(top, F.transform(ranked, lambda e: e.getField("name")))
     names = F.array(*[F.lit(d) for d in WEEKDAY_NAMES])
     return figures.select(

@@ -1,7 +1,7 @@
 -- The ten menu items with the highest revenue.
--- Money totals are compared to 10 significant digits, so equal totals summed in a different order still tie.
-WITH p AS (SELECT product_detail, sum(total_amount) AS revenue FROM {{sales}} s
+-- Money totals are compared in exact decimals, so equal totals summed in a different order still tie.
+WITH p AS (SELECT product_detail, sum(total_amount) AS revenue, sum(CAST(total_amount AS DECIMAL(38, 6))) AS exact FROM {{sales}} s
            WHERE product_detail IS NOT NULL GROUP BY product_detail)
 SELECT CAST(rank AS INTEGER) AS rank, product_detail, revenue FROM (
-    SELECT row_number() OVER (ORDER BY (CASE WHEN (revenue) = 0 THEN 0.0 ELSE round(revenue, 9 - CAST(floor(log10(abs(revenue))) AS INTEGER)) END) DESC NULLS LAST, product_detail) AS rank, product_detail, revenue FROM p
+    SELECT row_number() OVER (ORDER BY exact DESC NULLS LAST, product_detail) AS rank, product_detail, revenue FROM p
 ) WHERE rank <= 10
