@@ -20,7 +20,7 @@ from tillsight.plans.base import pos_lines, sales
 from tillsight.operators.joins import join_dimension
 from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table, table_counts
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +136,8 @@ def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of each input table."""
     names = ["shop_products", "shop_stores", "shop_transactions", "pos_lines"]
-    return Q.table_shape({n: read_table(spark, root, n) for n in names})
+    # With the files' own columns, not the declared ones.
+    return Q.table_shape({n: spark.read.parquet(table_path(root, n)) for n in names})
 
 
 def date_range(spark: SparkSession, root: str) -> DataFrame:
@@ -150,8 +151,8 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Missing values per column of the till exports (columns with any)."""
-    return Q.missing_counts(pos_lines(spark, root))
+    """Missing values per column that the till exports hold (columns with any)."""
+    return Q.missing_counts(spark.read.parquet(table_path(root, "pos_lines")))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
