@@ -5,6 +5,7 @@ sales rows."""
 from __future__ import annotations
 
 import os
+import re
 
 from tests.frames import assert_same_rows
 from tillsight.operators import metrics as M
@@ -30,7 +31,8 @@ def test_scan_is_pruned_and_filtered(spark, tables_root):
     df = analysis.store_performance(spark, root)
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(store_id), IsNotNull(product_id)]" in text
-    assert "transaction_time" not in text.split("shop_transactions")[1].split("\n")[0] or "ReadSchema" in text
+    read = [s for s in re.findall(r"ReadSchema: struct<([^>]*)", text) if "transaction_id" in s]
+    assert read and not any("transaction_time" in s or "transaction_date" in s for s in read)
 
 
 def test_large_dimension_falls_back_to_salted_join(spark, tables_root):
