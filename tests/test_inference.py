@@ -159,3 +159,11 @@ def test_stores_without_a_defined_test_keep_their_row(spark):
     tests = {r["other_store"]: r for r in I.ttest_vs_baseline(I.merge_moments(cells, "store"), "store").collect()}
     assert set(tests) == {"b", "c"}
     assert tests["c"]["t_statistic"] is None and tests["c"]["verdict"] == "not significant"
+
+
+def test_every_store_is_a_baseline(spark):
+    m = I.group_moments(tiny_sales(spark), "store_location")
+    pairs = {tuple(r) for r in I.pairwise_ttests(m).collect()}
+    names = ["North", "King's Row", "South"]
+    single = {tuple(r) for name in names for r in I.ttest_vs_baseline(m, baseline=name).collect()}
+    assert len(pairs) == 6 and pairs == single

@@ -145,8 +145,12 @@ def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline:
     """Pooled two-sided t-test of the baseline group (``baseline``, or the
     group with the highest total) against every other group, baseline first,
     with a higher/lower verdict."""
-    m = with_baseline(moments, by, baseline, small)
-    others = m.where(F.col(by) != F.col("b_name"))
+    return _baseline_tests(with_baseline(moments, by, baseline, small), by)
+
+
+def _baseline_tests(pairs: DataFrame, by: str) -> DataFrame:
+    """Tests each row's group against the baseline in its ``b_`` columns."""
+    others = pairs.where(F.col(by) != F.col("b_name"))
     t = pooled_t(F.col("b_n"), F.col("b_mean"), F.col("b_m2"), F.col("n"), F.col("mean"), F.col("m2"))
     out = others.select(
         F.col("b_name").alias("baseline_store"),
@@ -160,6 +164,23 @@ def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline:
     return out.withColumn("verdict", significance_label(F.col("p_value"), F.col("t_statistic")))
 
 
+# Groups are spread over so many parts when every one meets every other.
+PAIR_PARTS = 64
+
+
+def pairwise_ttests(moments: DataFrame, by: str = "store_location") -> DataFrame:
+    """Pooled two-sided t-tests for every ordered pair of different groups, so
+    that each group is the named baseline once against every other.
+
+    ``moments`` holds one row per group, materialized if it is costly to
+    compute.  Each baseline is sent to every part of the other groups, so the
+    pairs are found in many tasks."""
+    part = F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part")
+    baselines = moments.select(part, *[F.col(c).alias(f"b_{c}") for c in (by, "n", "mean", "m2")])
+    others = moments.withColumn("part", F.pmod(F.hash(by), F.lit(PAIR_PARTS)))
+    return _baseline_tests(others.join(baselines, "part").withColumnRenamed(f"b_{by}", "b_name"), by)
+
+
 def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines", small: bool | None = None) -> DataFrame:
     """Pearson chi-square test of independence on a complete contingency table
     (every row × column pair present, zeros included).  Yates' correction is

@@ -24,6 +24,8 @@ from tillsight.functions.calendar import (
 from tillsight.operators import distribution as D
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
+from tillsight.operators.cleaning import current_lines
+from tillsight.operators.cleaning import revenue_change_drivers as revenue_drivers
 from tillsight.operators.joins import join_dimension
 from tillsight.operators.star import SALES_COLUMNS, line_amount
 from tillsight.plans.base import sales, stores_fit_one_task
@@ -248,3 +250,13 @@ def peak_vs_offpeak(spark: SparkSession, root: str) -> DataFrame:
 def weekday_vs_weekend(spark: SparkSession, root: str) -> DataFrame:
     """Weekday against weekend mean amount, with a pooled t-test."""
     return I.weekday_vs_weekend(sales(spark, root))
+
+
+def store_pairwise_ttests(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled t-tests of the mean line amount for every ordered pair of stores."""
+    return I.pairwise_ttests(materialize(I.group_moments(sales(spark, root), "store_location")), "store_location")
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's month-over-month revenue change, split into volume, price and product mix."""
+    return revenue_drivers(current_lines(read_table(spark, root, "pos_lines")))

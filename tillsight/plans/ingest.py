@@ -13,14 +13,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.operators import quality as Q
+from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.star import line_amount, product_dimension, store_dimension, transaction_fact
 from tillsight.plans.base import pos_lines, sales
 from tillsight.operators.joins import join_dimension
-from tillsight.session import materialize, run_dir
+from tillsight.session import materialize, run_dir, shared_dir
 from tillsight.sources.sinks import read_current, replace_table, table_counts
-from tillsight.sources.tables import read_table, table_path
+from tillsight.sources.tables import POS_LINES_SCHEMA, read_table, table_path
+from tillsight.sources.workbooks import decode_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +89,54 @@ def ingest_pos_exports(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def load_workbooks(workbooks: DataFrame, warehouse: str) -> DataFrame:
+    """Loads spreadsheets (``workbook_id``, ``source_file``, ``content``) into the
+    star under folder ``warehouse`` and returns one row of figures per spreadsheet.
+
+    The decoded lines are landed first, so files are decoded once.  Beside the
+    star tables, which are replaced, it writes ``row_counts`` (as read back),
+    ``missing_values`` (per column) and ``rejected_files`` (with the reason)."""
+    spark = workbooks.sparkSession
+    table = lambda name: os.path.join(warehouse, name)
+    schema = T.StructType(POS_LINES_SCHEMA.fields[:11])
+    # Files are named by their id here, as only that is unique.
+    files = workbooks.select(F.col("workbook_id").cast("string").alias("path"), "content")
+    replace_table(decode_workbooks(files, schema, times=["transaction_time"]), table("decoded_lines"))
+    landed = read_current(spark, table("decoded_lines")).withColumn("workbook_id", F.col("source_file").cast("long"))
+    lines = landed.where("reason IS NULL")
+    for name, df in build_star(lines).items():
+        replace_table(df, table(name))
+    replace_table(table_counts({name: read_current(spark, table(name)) for name in STAR_TABLES}), table("row_counts"))
+    replace_table(Q.missing_counts(lines.select(schema.names), only_missing=False), table("missing_values"))
+
+    names = workbooks.select("workbook_id", "source_file")
+    rejected = landed.where("reason IS NOT NULL").select("workbook_id", "reason")
+    replace_table(names.join(rejected, "workbook_id"), table("rejected_files"))
+    figures = lines.groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+        F.min("transaction_time").alias("first_time"),
+        F.max("transaction_time").alias("last_time"),
+        F.sum("transaction_qty").alias("items_sold"),
+        F.sum(line_amount()).alias("revenue"),
+        F.count_distinct("store_location").alias("stores"),
+        F.count_distinct("product_id").alias("products"),
+        Q.total_missing(lines.select(schema.names)).alias("missing_values"),
+    )
+    loaded = F.col("reason").isNull()
+    sums = ["lines", "items_sold", "revenue", "stores", "products", "missing_values"]
+    report = names.join(rejected, "workbook_id", "left").join(figures, "workbook_id", "left")
+    report = report.withColumns({c: F.when(loaded, F.coalesce(c, F.lit(0))) for c in sums})
+    return report.select("workbook_id", "source_file", F.when(loaded, "loaded").otherwise("rejected").alias("status"), *figures.columns[1:])
+
+
+def ingest_pos_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the till spreadsheets of folder ``root`` into a warehouse under the
+    shared folder and reports what each file held."""
+    return load_workbooks(read_table(spark, root, "pos_workbooks"), os.path.join(shared_dir(spark), "workbook-warehouse"))
+
+
 def ingestion_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Builds, writes and returns the ingestion report of the till exports."""
     lines = pos_lines(spark, root)
@@ -105,6 +156,16 @@ def quarantine_pos_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, table)
 
 
+def clean_pos_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The till exports as cleaned sale lines.  Writes them and, with the reason,
+    the lines set aside as two tables in a new folder under the shared one."""
+    lines = pos_lines(spark, root)
+    folder = run_dir(spark, "clean-lines")
+    replace_table(Q.quarantine_lines(lines), os.path.join(folder, "set_aside"))
+    replace_table(clean_lines(lines), os.path.join(folder, "lines"))
+    return read_current(spark, os.path.join(folder, "lines"))
+
+
 def store_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Store dimension built from the till exports."""
     return store_dimension(pos_lines(spark, root))
