@@ -12,6 +12,7 @@ from tests.fixtures import daily_181, tiny_sales
 from tillsight.operators import forecast as FC
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
+from tillsight.plans.reports import forecast_summary_rows
 
 
 def approx(x, rel=1e-6):
@@ -163,3 +164,34 @@ def test_store_category_forecast_equals_single_series(spark, tables_root):
     got = {r.date: r.predicted_revenue for r in many.where((F.col("store_location") == pair[0]) & (F.col("product_category") == pair[1])).collect()}
     assert got.keys() == single.keys() and len(got) == 7
     assert all(got[d] == approx(single[d]) for d in got)
+
+
+def test_forecasts_are_replayed_week_by_week(spark):
+    daily = daily_181(spark).withColumn("store_location", F.lit("Alder"))
+    # A second store with a single day has nothing to learn from.
+    lone = daily.limit(1).withColumn("store_location", F.lit("Elm"))
+    got = {r.method: r for r in FC.compare_methods(daily.union(lone)).collect()}
+
+    rows = sorted(daily_181(spark).collect())
+    x = np.array([[i, d.weekday(), d.weekday() >= 5, d.isocalendar()[1]] for i, (d, _) in enumerate(rows)], float)
+    y = np.array([r.revenue for r in rows])
+    n_train, errors = len(rows) - int(np.ceil(0.2 * len(rows))), {"calendar_model": [], "store_mean": []}
+    for end in range(n_train, len(rows), 7):
+        ahead = slice(end, end + 7)
+        mx, my = x[:end].mean(axis=0), y[:end].mean()
+        beta = np.linalg.lstsq(x[:end] - mx, y[:end] - my, rcond=1e-9)[0]
+        errors["calendar_model"].extend(my + (x[ahead] - mx) @ beta - y[ahead])
+        errors["store_mean"].extend(my - y[ahead])
+    assert set(got) == set(errors)
+    for method, e in errors.items():
+        assert got[method].days == len(e) == 37
+        assert (got[method].mae, got[method].bias) == pytest.approx((np.abs(e).mean(), np.mean(e)), rel=1e-6)
+
+
+def test_report_rows_per_store(spark):
+    daily = daily_181(spark)
+    stores = daily.withColumn("store_location", F.lit("Alder")).union(daily.limit(1).withColumn("store_location", F.lit("Elm")))
+    rows = {r.store_location: tuple(r)[1:] for r in forecast_summary_rows(stores, by=["store_location"]).collect()}
+    chain = forecast_summary_rows(daily).first()
+    assert [v if isinstance(v, str) else pytest.approx(v) for v in chain] == list(rows["Alder"])
+    assert rows["Elm"] == (None,) * 10

@@ -7,9 +7,9 @@ import datetime
 import os
 
 from tillsight.operators.merge import latest_lines, new_store_pairs, upsert_lines
-from tillsight.plans.warehouse import merge_batch
+from tillsight.plans.warehouse import merge_batch, refresh_dashboard
 from tillsight.sources.sinks import read_current, replace_table
-from tillsight.sources.tables import POS_LINES_SCHEMA, STORES_SCHEMA, TRANSACTIONS_SCHEMA
+from tillsight.sources.tables import POS_LINES_SCHEMA, PRODUCTS_SCHEMA, STORES_SCHEMA, TRANSACTIONS_SCHEMA
 
 D = datetime.date(2024, 7, 1)
 T = datetime.datetime
@@ -63,3 +63,13 @@ def test_merge_batch_publishes_new_versions(spark, scratch):
     out = merge_batch(batch(spark), ft, st)
     assert out.count() == 4
     assert read_current(spark, st).count() == 2
+
+
+def test_dashboard_refresh(spark, scratch):
+    ft, figures = os.path.join(scratch, "fact"), os.path.join(scratch, "figures")
+    replace_table(fact(spark), ft)
+    products = spark.createDataFrame([(100, None, None, None, 3.0)], PRODUCTS_SCHEMA)
+    for _ in range(2):  # refreshing again changes nothing
+        out = refresh_dashboard(batch(spark), products, ft, figures).collect()
+        assert sorted(tuple(r)[1:] for r in out) == [(10, "c", 2, 8, 24.0), (11, "c", 1, 1, 3.0), (12, "c", 1, 0, 0.0)]
+    assert read_current(spark, ft).count() == 4

@@ -35,6 +35,7 @@ JOBS = {
     "weekday_hour_traffic": analysis.weekday_hour_traffic,
     "store_weekly_revenue": analysis.store_weekly_revenue,
     "product_price_mix": analysis.product_price_mix,
+    "revenue_change_drivers": analysis.revenue_change_drivers,
     "calendar_columns": analysis.calendar_columns,
     "approx_distinct_products_by_store": analysis.approx_distinct_products_by_store,
     "approx_amount_quantiles_by_store": analysis.approx_amount_quantiles_by_store,
@@ -45,6 +46,7 @@ JOBS = {
     "ttest_vs_baseline_store": analysis.ttest_vs_baseline_store,
     "chi_square_store_category": analysis.chi_square_store_category,
     "peak_vs_offpeak": analysis.peak_vs_offpeak,
+    "store_pairwise_ttests": analysis.store_pairwise_ttests,
     "weekday_vs_weekend": analysis.weekday_vs_weekend,
     # Trends, models and forecasts
     "moving_average_7": forecasting.moving_average_7,
@@ -66,10 +68,13 @@ JOBS = {
     "store_revenue_forecast": forecasting.store_revenue_forecast,
     "store_category_forecast": forecasting.store_category_forecast,
     "store_forecast": forecasting.store_forecast,
+    "forecast_method_backtest": forecasting.forecast_method_backtest,
     # Ingest and data quality
     "ingest_pos_exports": ingest.ingest_pos_exports,
     "ingestion_report": ingest.ingestion_report_job,
     "quarantine_pos_lines": ingest.quarantine_pos_lines,
+    "clean_pos_lines": ingest.clean_pos_lines,
+    "ingest_pos_workbooks": ingest.ingest_pos_workbooks,
     "store_dimension": ingest.store_dimension_job,
     "product_dimension": ingest.product_dimension_job,
     "transaction_fact": ingest.transaction_fact_job,
@@ -88,6 +93,7 @@ JOBS = {
     "sales_insights_report": reports.sales_insights_report,
     "significance_report": reports.significance_report,
     "forecast_report": reports.forecast_report,
+    "store_forecast_report": reports.store_forecast_report,
     # Streaming
     "stream_pos_ingest": streams.stream_pos_ingest,
     "stream_store_daily_revenue": streams.stream_store_daily_revenue,

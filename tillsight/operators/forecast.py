@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.calendar import day_name, future_dates
-from tillsight.operators.timeseries import calendar_features
+from tillsight.operators.timeseries import calendar_features, chronological_split
 
 FEATURES = ["day_number", "day_of_week", "is_weekend", "week_number"]
 # Singular values of the feature covariance below this share of the largest
@@ -33,18 +33,24 @@ def _coef(f: str) -> str:
     return f"b_{f}"
 
 
-def fit_stats(train: DataFrame, features=FEATURES, label: str = "revenue", by=()) -> DataFrame:
-    """Per series: row count, means and population covariances of the
-    features and the label."""
-    by, features = list(by), list(features)
+def stat_expressions(features=FEATURES, label: str = "revenue") -> dict:
+    """Aggregates that a fit needs, by name: row count, means and population
+    covariances of the features and the label."""
+    features = list(features)
     xs = {f: F.col(f).cast("double") for f in features}
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_y")]
-    aggs += [F.avg(xs[f]).alias(f"mean_{f}") for f in features]
+    aggs = {"n": F.count(F.lit(1)), "mean_y": F.avg(y)} | {f"mean_{f}": F.avg(xs[f]) for f in features}
     for i, a in enumerate(features):
-        for b in features[i:]:
-            aggs.append(F.covar_pop(xs[a], xs[b]).alias(f"cov_{a}__{b}"))
-        aggs.append(F.covar_pop(xs[a], y).alias(f"cov_{a}__y"))
+        aggs |= {f"cov_{a}__{b}": F.covar_pop(xs[a], xs[b]) for b in features[i:]}
+        aggs[f"cov_{a}__y"] = F.covar_pop(xs[a], y)
+    return aggs
+
+
+def fit_stats(train: DataFrame, features=FEATURES, label: str = "revenue", by=()) -> DataFrame:
+    """Per series: row count, means and population covariances of the
+    features and the label."""
+    by = list(by)
+    aggs = [c.alias(name) for name, c in stat_expressions(features, label).items()]
     agg = train.groupBy(*by).agg(*aggs) if by else train.agg(*aggs)
     return agg.where(F.col("n") > 0)
 
@@ -93,8 +99,12 @@ def _solver(features, by, rcond):
 def fit_linear_model(train: DataFrame, features=FEATURES, label: str = "revenue", by=(), rcond: float = RCOND) -> DataFrame:
     """Least-squares coefficients per series, one wide row per series:
     the ``by`` keys, n (training rows), intercept and b_<feature>."""
+    return solve_model(fit_stats(train, features, label, by), features, by, rcond)
+
+
+def solve_model(stats: DataFrame, features=FEATURES, by=(), rcond: float = RCOND) -> DataFrame:
+    """Coefficients from the statistics of :func:`stat_expressions`, one row each."""
     by, features = list(by), list(features)
-    stats = fit_stats(train, features, label, by)
     fields = [stats.schema[b] for b in by]
     fields += [T.StructField("n", T.LongType()), T.StructField("intercept", T.DoubleType())]
     fields += [T.StructField(_coef(f), T.DoubleType()) for f in features]
@@ -109,13 +119,14 @@ def coefficients_long(model: DataFrame, features=FEATURES, by=()) -> DataFrame:
     return model.select(*list(by), F.inline(F.array(*items)))
 
 
-def attach_series(df: DataFrame, per_series: DataFrame, by=()) -> DataFrame:
+def attach_series(df: DataFrame, per_series: DataFrame, by=(), how: str = "inner") -> DataFrame:
     """Adds the columns of a one-row-per-series table to every row of its
     series: a join on ``by`` (adaptive execution broadcasts the per-series
-    table once it has measured it), or a scalar subquery for a single series."""
+    table once it has measured it), or a scalar subquery for a single series.
+    With ``how="left"`` rows of series that the table lacks stay, with nulls."""
     by = list(by)
     if by:
-        return df.join(per_series, by)
+        return df.join(per_series, by, how)
     one = per_series.select(F.struct(*per_series.columns).alias("s")).scalar()
     return df.withColumns({c: one[c] for c in per_series.columns})
 
@@ -191,6 +202,37 @@ def forecast_summary(fc: DataFrame, by=()) -> DataFrame:
     return fc.groupBy(*list(by)).agg(*aggs) if by else fc.agg(*aggs)
 
 
+def compare_methods(daily: DataFrame, by=("store_location",), horizon: int = 7, test_fraction: float = 0.2) -> DataFrame:
+    """Replays forecasts over each series' hold-out period, as they would have been made.
+
+    The first forecast is made on the last training date, and a new one every
+    ``horizon`` days.  Each learns from all rows up to its day and predicts the
+    observed dates of the next ``horizon`` days.  Returns ``method``
+    (calendar_model or store_mean), ``days`` predicted, ``mae`` and ``bias`` per
+    series.  Series without training rows are absent.
+
+    Rows are numbered by the forecast that predicts them, and one running
+    window per series gathers what each forecast may know.  ``daily`` is read
+    twice, so pass a materialized table if it is costly to compute."""
+    by = list(by)
+    series = Window.partitionBy(*by)
+    rows = chronological_split(calendar_features(daily, by=by), test_fraction, by=by)
+    start = F.max(F.when(F.col("split") == "train", F.col("date"))).over(series)
+    period = F.greatest(F.ceil(F.datediff("date", "start") / horizon), F.lit(0)).cast("int")
+    rows = rows.withColumn("start", start).where(F.col("start").isNotNull()).withColumn("period", period)
+    known = series.orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+    stats = stat_expressions()
+    test = rows.withColumns({name: c.over(known) for name, c in stats.items()}).where(F.col("split") == "test")
+    keys = [*by, "period"]
+    models = solve_model(test.select(*keys, *stats).dropDuplicates(keys), by=keys)
+    scored = predict(test.select(*keys, "revenue", "mean_y", *FEATURES), models, by=keys)
+    methods = {"calendar_model": "predicted", "store_mean": "mean_y"}
+    each = F.inline(F.array(*[F.struct(F.lit(m).alias("method"), (F.col(c) - F.col("revenue")).alias("error")) for m, c in methods.items()]))
+    return scored.select(*by, each).groupBy(*by, "method").agg(
+        F.count(F.lit(1)).alias("days"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias")
+    )
+
+
 def naive_forecast(daily: DataFrame, by: str = "store_location", horizon: int = 7) -> DataFrame:
     """Mean daily revenue of each series over the days it traded, times the horizon."""
     return daily.groupBy(by).agg(F.avg("revenue").alias("avg_daily_revenue")).withColumn(

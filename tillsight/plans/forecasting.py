@@ -16,6 +16,7 @@ from tillsight.operators import forecast as FC
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
 from tillsight.plans.base import sales
+from tillsight.session import materialize
 
 STORE = "store_location"
 
@@ -152,3 +153,9 @@ def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
 def store_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Naive seven-day forecast per store: mean daily revenue times seven."""
     return FC.naive_forecast(store_daily(spark, root), STORE, 7)
+
+
+def forecast_method_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well weekly forecasts by the calendar model and by the plain store
+    mean would have done over each store's hold-out period."""
+    return FC.compare_methods(materialize(store_daily(spark, root)), [STORE])

@@ -177,29 +177,18 @@ def significance_tests(sales_rows: DataFrame, small: bool | None = None) -> Data
     return out.withColumn("significant", significant(F.col("p_value"))).select(*REPORT_COLUMNS)
 
 
-def forecast_summary_row(daily: DataFrame, horizon: int = 7, test_fraction: float = 0.2) -> DataFrame:
-    """One row: trend, hold-out accuracy of the training-day model and the
-    forecast summary of one daily (date, revenue) series."""
-    trend = TS.trend_summary(daily)
-    inputs = TS.chronological_split(TS.calendar_features(daily), test_fraction)
-    model = FC.fit_linear_model(inputs.where(F.col("split") == "train"))
-    test = FC.regression_metrics(FC.backtest(inputs, model)).where(F.col("split") == "test")
-    fc = FC.forecast_summary(FC.forecast(daily, model, horizon))
-    t = trend.select(F.struct("slope", "slope_pct", "change_30d", "direction")).scalar()
-    m = test.select(F.struct("mae", "r2")).scalar()
-    f = fc.select(F.struct("forecast_total", "forecast_mean", "forecast_min", "forecast_max")).scalar()
-    return daily.sparkSession.range(1).select(
-        t["slope"].alias("slope"),
-        t["slope_pct"].alias("slope_pct"),
-        t["change_30d"].alias("change_30d"),
-        t["direction"].alias("direction"),
-        m["mae"].alias("test_mae"),
-        m["r2"].alias("test_r2"),
-        f["forecast_total"].alias("forecast_total"),
-        f["forecast_mean"].alias("forecast_mean"),
-        f["forecast_min"].alias("forecast_min"),
-        f["forecast_max"].alias("forecast_max"),
-    )
+def forecast_summary_rows(daily: DataFrame, horizon: int = 7, test_fraction: float = 0.2, by=()) -> DataFrame:
+    """One row per series: trend, hold-out accuracy of its training-day model
+    and the summary of its forecast.  A series without training rows has nulls
+    in the last two."""
+    by = list(by)
+    trend = TS.trend_summary(daily, by=by).select(*by, "slope", "slope_pct", "change_30d", "direction")
+    inputs = TS.chronological_split(TS.calendar_features(daily, by=by), test_fraction, by=by)
+    model = FC.fit_linear_model(inputs.where(F.col("split") == "train"), by=by)
+    metrics = FC.regression_metrics(FC.backtest(inputs, model, by=by), by=by).where(F.col("split") == "test")
+    test = metrics.select(*by, F.col("mae").alias("test_mae"), F.col("r2").alias("test_r2"))
+    future = FC.forecast_summary(FC.forecast(daily, model, horizon, by=by), by=by).drop("days")
+    return FC.attach_series(FC.attach_series(trend, test, by, "left"), future, by, "left")
 
 
 def _write_report(df: DataFrame, label: str) -> DataFrame:
@@ -223,4 +212,11 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     a table under the shared folder.  The daily series is checkpointed so the
     model steps read it, not the sales rows."""
     daily = _materialize(M.daily_sales(sales(spark, root)).select("date", "revenue"))
-    return _write_report(forecast_summary_row(daily), "forecast-report")
+    return _write_report(forecast_summary_rows(daily), "forecast-report")
+
+
+def store_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Planning report: each store's trend, its model's hold-out accuracy and its
+    7-day forecast in one row, written as a table under the shared folder."""
+    daily = materialize(M.store_daily_revenue(sales(spark, root)))
+    return _write_report(forecast_summary_rows(daily, by=["store_location"]), "store-forecast-report")

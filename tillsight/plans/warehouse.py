@@ -8,10 +8,17 @@ failed run leaves the previous version readable and unchanged.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillsight.operators.joins import join_dimension
 from tillsight.operators.merge import new_store_pairs, upsert_lines
-from tillsight.sources.sinks import read_current, replace_table
+from tillsight.operators.metrics import units_sum
+from tillsight.operators.star import line_amount
+from tillsight.session import materialize
+from tillsight.sources.sinks import publish, read_current, replace_table, write_version
 from tillsight.sources.tables import STORES_SCHEMA, TRANSACTIONS_SCHEMA
 
 
@@ -22,8 +29,55 @@ def merge_batch(batch: DataFrame, fact_table: str, store_table: str | None = Non
     published."""
     spark = batch.sparkSession
     current = read_current(spark, fact_table, TRANSACTIONS_SCHEMA)
-    replace_table(upsert_lines(current, batch), fact_table)
+    merged = write_version(upsert_lines(current, batch), fact_table)
     if store_table is not None:
         stores = read_current(spark, store_table, STORES_SCHEMA)
         replace_table(stores.unionByName(new_store_pairs(stores, batch)), store_table)
+    # Last, so that no published sale line lacks its store.
+    publish(spark, fact_table, merged)
     return read_current(spark, fact_table, TRANSACTIONS_SCHEMA)
+
+
+def product_prices(products: DataFrame, batch: DataFrame) -> DataFrame:
+    """Category and price of every product of the catalogue or the batch.  The
+    catalogue comes first; the batch gives its most frequent category and mean price."""
+    key = "product_id"
+    sold = batch.where(F.col(key).isNotNull())
+    counts = sold.groupBy(key, "product_category").agg(F.count(F.lit(1)).alias("n"), F.sum("unit_price").alias("total"), F.count("unit_price").alias("prices"))
+    category = F.col("product_category")
+    from_batch = counts.groupBy(key).agg(
+        F.min_by(category, F.when(category.isNotNull(), F.struct(-F.col("n"), category))).alias("usual_category"),
+        F.try_divide(F.sum("total"), F.sum("prices")).alias("mean_price"),
+    )
+    listed = products.select(key, "product_category", "unit_price", F.lit(True).alias("listed"))
+    return listed.join(from_batch, key, "full").select(
+        key,
+        F.coalesce("product_category", "usual_category").alias("product_category"),
+        F.when(F.col("listed"), F.col("unit_price")).otherwise(F.col("mean_price")).alias("unit_price"),
+    )
+
+
+def daily_category_sales(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lines, units and revenue per sale date, store and product category."""
+    dated = fact.where(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
+    return (
+        join_dimension(dated, prices, "product_id")
+        .groupBy("transaction_date", "store_id", "product_category")
+        .agg(F.count(F.lit(1)).alias("lines"), units_sum().alias("items_sold"), F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("revenue"))
+    )
+
+
+def refresh_dashboard(batch: DataFrame, products: DataFrame, fact_table: str, figures_table: str) -> DataFrame:
+    """Merges ``batch`` into the fact and brings the daily figures by store and
+    category up to date; returns the figures as published.
+
+    The figures are made anew from the merged fact: a batch can move old lines
+    and change the mean prices of products, and thereby any day.  Both tables
+    are written before either is published."""
+    spark = batch.sparkSession
+    merged = write_version(upsert_lines(read_current(spark, fact_table, TRANSACTIONS_SCHEMA), batch), fact_table)
+    fact = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(os.path.join(fact_table, merged))
+    figures = write_version(daily_category_sales(fact, materialize(product_prices(products, batch))), figures_table)
+    publish(spark, fact_table, merged)
+    publish(spark, figures_table, figures)
+    return read_current(spark, figures_table)

@@ -97,16 +97,28 @@ def replace_table(df: DataFrame, table: str, version: str | None = None, partiti
     highest one that exists.  Writing the same named version again overwrites it, which
     makes a retried step idempotent.  Returns the version folder's name.
     """
-    spark = df.sparkSession
-    version = version or _next_version(spark, table)
+    version = write_version(df, table, version, partition_by)
+    publish(df.sparkSession, table, version)
+    return version
+
+
+def write_version(df: DataFrame, table: str, version: str | None = None, partition_by=None) -> str:
+    """Writes ``df`` as a version of ``table`` that readers don't see yet, and returns its name.
+
+    To change several tables together, write them all before publishing any."""
+    version = version or _next_version(df.sparkSession, table)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(table, version))
-    _write_text_atomically(spark, os.path.join(table, _CURRENT), version)
     return version
 
 
+def publish(spark: SparkSession, table: str, version: str) -> None:
+    """Makes a written version the one that readers of ``table`` use."""
+    _write_text_atomically(spark, os.path.join(table, _CURRENT), version)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None, **options) -> None:
     """Plain write to any file format, catalog table (``fmt="table"``) or JDBC."""
     if fmt == "table":
