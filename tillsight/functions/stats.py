@@ -80,9 +80,9 @@ def pooled_t(n1, mean1, m2_1, n2, mean2, m2_2) -> Column:
     return F.when(ok, F.try_divide(_d(mean1) - _d(mean2), se))
 
 
-def tie_key(c, digits: int = 10) -> Column:
+def tie_key(c, digits: int = 13) -> Column:
     """Ordering key for money totals: the value rounded to ``digits``
-    significant digits.
+    significant digits, and at most to a hundredth of a cent.
 
     Double sums depend on the order rows are added in, so two groups holding
     the very same rows (a store listed under two names) can differ in the
@@ -90,8 +90,9 @@ def tie_key(c, digits: int = 10) -> Column:
     the documented tie-break (usually the name) decides.  Values are kept
     unrounded in the output."""
     c = as_col(c).cast("double")
-    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))) - (digits - 1))
-    return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c / scale) * scale)
+    places = F.least(F.lit(4), digits - 1 - F.floor(F.log10(F.abs(c))))
+    scale = F.pow(F.lit(10.0), places)
+    return F.when(c == 0, F.lit(0.0)).otherwise(F.rint(c * scale) / scale)
 
 
 def exact_total(c) -> Column:
