@@ -143,6 +143,17 @@ def test_importance_sampling_tells_good_text(spark):
     assert wrong <= 4
 
 
+def test_good_texts_without_a_label_are_kept(spark):
+    # Invented texts of many rare words, so that each labelled one brings its own words into the model.
+    rng = random.Random(5)
+    text = lambda kind: " ".join(f"{kind}{rng.randrange(40)}" if rng.random() < 0.15 else f"w{rng.randrange(20000)}" for _ in range(120))
+    frame = spark.createDataFrame([(i, text("good" if i % 2 else "bad")) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    chosen = {r["doc_id"] for r in importance.select_good(frame, labels).filter("chosen").collect()}
+    assert sum(i in chosen for i in range(301, 600, 2)) >= 135
+    assert sum(i in chosen for i in range(300, 600, 2)) <= 15
+
+
 def test_kth_largest_is_exact(spark):
     values = spark.range(20000).select((F.col("id") * 7919 % 20011).cast("double").alias("v"))
     exact = sorted((r["v"] for r in values.collect()), reverse=True)

@@ -64,14 +64,42 @@ def _counts(docs: DataFrame, text: str) -> np.ndarray:
     return out
 
 
-def log_ratios(target: DataFrame, raw: DataFrame, text: str = "text") -> np.ndarray:
-    """Log of the ratio of both models' probabilities for each bucket; both count whole texts of all rows."""
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log of the ratio of both models' probabilities for each bucket, from the counts of whole texts."""
     parts = []
-    for a, b in zip(*(np.split(_counts(docs, text) + 1, 2) for docs in (target, raw))):
+    for a, b in zip(*(np.split(counts + 1, 2) for counts in (target, raw))):
         parts.append(np.log(a / a.sum()) - np.log(b / b.sum()))
     return np.concatenate(parts)
 
 
+def score_unseen(labelled: DataFrame, target: np.ndarray, raw: np.ndarray, text: str = "text") -> DataFrame:
+    """The ``log_ratio`` and ``good`` of labelled texts, as if no good text were part of the target model.
+
+    The n-grams of a text that the model has counted make it look better than
+    an equally good text without a label.  So its own counts are taken out.
+    """
+    ratios = log_ratios(target, raw)
+    counted = target + 1
+    sums = counted.reshape(2, -1).sum(axis=1)
+
+    def run(batches):
+        for batch in chunks(batches, text):
+            bucket, doc = features(batch.column(text))
+            good = batch.column("good").to_numpy(zero_copy_only=False) == 1
+            total = np.bincount(doc, weights=ratios[bucket], minlength=batch.num_rows)
+            own, n = np.unique(doc * (2 * BUCKETS) + bucket, return_counts=True)
+            doc, bucket = np.divmod(own, 2 * BUCKETS)
+            known = good[doc]
+            doc, bucket, n = doc[known], bucket[known], n[known]
+            total += np.bincount(doc, weights=n * np.log1p(-n / counted[bucket]), minlength=batch.num_rows)
+            for half in (0, 1):
+                size = np.bincount(doc, weights=n * (bucket // BUCKETS == half), minlength=batch.num_rows)
+                total -= size * np.log1p(-size / sums[half])
+            yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(good.astype(np.int32))], names=["log_ratio", "good"])
+
+    return labelled.select(text, F.col("good").cast("int").alias("good")).mapInArrow(run, "log_ratio double, good int")
+
+
 def score(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
     """Adds ``log_ratio``, the text's log likelihood ratio, and ``draw``, that with Gumbel noise.
 
@@ -130,14 +158,18 @@ def select_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     ``labels`` (``key``, ``label``) marks some documents as good (1) or not (0).
     The good ones are the target text and all documents the raw text.  As many
     documents are sampled as have a ratio above the value that separates the
-    labels best; ties with the last one are taken too.  Without labels of both
-    kinds every document is chosen.
+    labels best; ties with the last one are taken too.  That value is fitted on
+    ratios that good documents would have without their label, so that good
+    documents nobody labelled pass it too.  Without labels of both kinds every
+    document is chosen.
     """
     known = labels.select(F.col(key), F.col(label).alias("good")).dropna().dropDuplicates([key])
-    target = docs.select(key, text).join(known.filter("good = 1"), key, "left_semi")
-    scored = score(docs, log_ratios(target, docs, text), text)
+    target = _counts(docs.select(key, text).join(known.filter("good = 1"), key, "left_semi"), text)
+    raw = _counts(docs, text)
+    scored = score(docs, log_ratios(target, raw), text)
     slim = materialize(scored.select(key, "log_ratio", "draw"))
-    cut = best_cut(slim.join(known, key))
+    picked = known.join(slim, key, "left_semi").orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS)
+    cut = best_cut(materialize(score_unseen(docs.select(key, text).join(F.broadcast(picked), key), target, raw, text)))
     size = slim.filter(F.col("log_ratio") > cut).count()
     last = kth_largest(slim, "draw", size) if size else float("inf")
     return scored.withColumn("chosen", F.col("draw") >= last)
