@@ -28,6 +28,14 @@ def test_nearest_equal_brute_force(spark):
     assert hits >= 0.9 * 120
 
 
+def test_the_usual_length_of_vectors_counts(spark):
+    # A malformed vector whose hash comes before those of the normal ones.
+    odd = spark.range(1000).select(F.array(F.col("id").cast("float"), F.lit(1).cast("float"), F.lit(2).cast("float")).alias("v")).orderBy(F.xxhash64("v")).first()["v"]
+    rows = [(i, [float(i + 1), 1.0]) for i in range(4)] + [(9, odd)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert neighbours.nearest(frame, F.col("vec_id") == 0).count() == 3
+
+
 def test_few_vectors_are_all_returned(spark):
     frame = spark.createDataFrame([(i, [float(i + 1), 100.0 * (i % 3)]) for i in range(6)], "vec_id long, embedding array<float>")
     assert neighbours.nearest(frame, F.col("vec_id") == 0).count() == 5

@@ -13,7 +13,6 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,17 +65,15 @@ def _matrix(column) -> np.ndarray:
 
 
 def _gauge(k: int):
-    """Finds the length of vectors and a cell width that suits them, from a sample."""
+    """The median distance to the k-th neighbour within a sample of vectors."""
 
     def run(rows: pa.Table) -> pa.Table:
-        vectors = rows.sort_by("place").column("vector").combine_chunks()
-        sizes = pc.list_value_length(vectors)
-        sample = _matrix(vectors.filter(pc.equal(sizes, sizes[0])))
+        sample = _matrix(rows.column("vector"))
         squares = (sample**2).sum(axis=1)
         gaps = np.sqrt(np.maximum(squares[:, None] + squares - 2 * sample @ sample.T, 0))
         np.fill_diagonal(gaps, np.inf)
         near = np.sort(gaps, axis=1)[:, min(k, len(sample) - 1) - 1] if len(sample) > 1 else np.ones(1)
-        return pa.table({"size": pa.array([sample.shape[1]], pa.int32()), "width": [WIDTH * float(np.median(near))]})
+        return pa.table({"gap": [float(np.median(near))]})
 
     return run
 
@@ -145,8 +142,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the Euclidean
     distance in double precision; of equal distances the smaller key comes
     first.  Queries with fewer than ``k`` rows in their cells are compared with
-    all rows.  Vectors that are null, zero, of another length than the first
-    one, or hold null or non-finite components take no part, nor do null keys.
+    all rows.
+    Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part, nor do null keys.
 
     ``tables``, ``functions`` (directions in each) and ``probes`` (cells visited
     in each) trade time for recall.  The cell width is fitted on SAMPLE_ROWS vectors.
@@ -154,17 +151,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")).dropna()
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(finite & F.exists("vector", lambda x: x != 0))
+    usual = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
+    if not usual:
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+    size = usual["size"]
+    rows = rows.filter(F.size("vector") == size)
     # The sample: the vectors of the smallest hashes, so that it is the same each time.
     picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS)
-    fitted = picked.select(F.xxhash64("vector").alias("place"), "vector").groupBy().applyInArrow(_gauge(k), "size int, width double").first()
-    result = f"query_id long, rank int, {key} long, score double"
-    if not fitted:
-        return vectors.sparkSession.createDataFrame([], result)
-    size = fitted["size"]
-    hashing = _Hashing(size, fitted["width"], tables, functions, probes)
+    gap = picked.groupBy().applyInArrow(_gauge(k), "gap double").first()["gap"]
+    hashing = _Hashing(size, WIDTH * gap, tables, functions, probes)
 
     # Equal vectors are searched once.  Only k + 1 of them can be among a query's nearest: those of the smallest keys.
-    rows = rows.filter(F.size("vector") == size).withColumn("node", F.xxhash64("vector"))
+    rows = rows.withColumn("node", F.xxhash64("vector"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
     first = materialize(rows.withColumn("place", place).filter(F.col("place") <= k + 1))
     asking = materialize(rows.filter("asks").select("node", F.col("id").alias("query_id")))
