@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillsight.llm import neighbours, url_filter
@@ -28,6 +29,24 @@ def test_nearest_equal_brute_force(spark):
     assert hits >= 0.9 * 120
 
 
+@pytest.mark.parametrize("noise", [0.05, 0.08])
+def test_vectors_outside_of_tight_groups_find_their_neighbours(spark, noise):
+    rng = np.random.default_rng(7)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = unit(rng.normal(size=(6000, 64)))
+    for group in (0, 1):  # two tight groups of a third each
+        vectors[group::3] = unit(vectors[group] + noise * rng.normal(size=(2000, 64)))
+    vectors = vectors.astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(frame, F.col("vec_id") % 100 == 2).toPandas()
+    hits = {True: [], False: []}
+    for q, own in got.groupby("query_id"):
+        distance = ((vectors.astype(float) - vectors[q].astype(float)) ** 2).sum(axis=1)
+        hits[q % 3 == 2].append(len(set(np.argsort(distance)[1:11]) & set(own["vec_id"])) / 10)
+    assert len(hits[True]) + len(hits[False]) == 60
+    assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
+
+
 def test_the_usual_length_of_vectors_counts(spark):
     # A malformed vector whose hash comes before those of the normal ones.
     odd = spark.range(1000).select(F.array(F.col("id").cast("float"), F.lit(1).cast("float"), F.lit(2).cast("float")).alias("v")).orderBy(F.xxhash64("v")).first()["v"]

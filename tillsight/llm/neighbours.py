@@ -141,8 +141,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the Euclidean
     distance in double precision; of equal distances the smaller key comes
-    first.  Queries with fewer than ``k`` rows in their cells are compared with
-    all rows.
+    first.  Queries are compared with all rows if their cells hold fewer than
+    ``k`` within the distance that the cells were fitted on.
     Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part, nor do null keys.
 
     ``tables``, ``functions`` (directions in each) and ``probes`` (cells visited
@@ -173,8 +173,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     index = _with_cells(distinct, hashing.cells, tables)
     visited = _with_cells(queries, hashing.probed, tables * min(probes, 3**functions)).distinct()
     found = materialize(_search(index, visited, total * tables, k + 1))
-    enough = found.groupBy("query").agg(F.countDistinct("node").alias("n")).filter(F.col("n") >= min(k + 1, total)).select(F.col("query").alias("node"))
-    short = queries.join(enough, "node", "left_anti")
+    # Cells suit neighbours up to the distance they were fitted on.  Where the k-th one found is farther away, nearer ones may lie in cells not visited.
+    nearby = found.distinct().groupBy("query").agg(F.sort_array(F.collect_list("score")).alias("scores"))
+    settled = nearby.filter((F.size("scores") >= min(k + 1, total)) & (F.get("scores", F.lit(min(k + 1, total) - 1)) <= gap))
+    short = queries.join(settled.select(F.col("query").alias("node")), "node", "left_anti")
     if not short.isEmpty():
         everywhere = lambda df: df.select("node", "vector", F.lit(0).cast("long").alias("cell"))
         found = found.union(_search(everywhere(distinct), everywhere(short), total, k + 1))
