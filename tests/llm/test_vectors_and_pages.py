@@ -85,3 +85,26 @@ def test_pages_take_the_decision_of_their_aliases(spark):
     assert {i: r["verdict"] for i, r in out.items()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
     assert (out[1]["host"], out[1]["path"], out[1]["rule"]) == ("a.bad.net", "/x", "net/")
     assert out[2]["rule"] is None and (out[6]["host"], out[6]["path"]) == ("", "")
+
+
+def test_relative_links_start_at_the_folder_of_the_page(spark):
+    # Invented pages.
+    page = "http://a.example.com/en/news/1.html?q=/x/y"
+    expected = {
+        "de/page.html": "/en/news/de/page.html",
+        "../x": "/en/x",
+        "../../../x/./y": "/x/y",
+        "..": "/en/",
+        "./": "/en/news/",
+        "/de/../fr/1": "/fr/1",
+        "2.html?to=http://b.example.com/": "/en/news/2.html",
+        "?page=2": "/en/news/1.html",
+    }
+    rows = [(page, f'<link rel="canonical" href="{target}">') for target in [*expected, "mailto:someone", ""]]
+    rows.append(("http://a.example.com", '<meta http-equiv="refresh" content="0; url=de/1">'))
+    links = url_filter.page_links(spark.createDataFrame(rows, "url string, html string"))
+    found = links.select("source", url_filter.host_of(F.col("target")).alias("host"), url_filter.path_of(F.col("target")).alias("path")).collect()
+    assert {r["host"] for r in found} == {"a.example.com"}
+    assert sorted(r["path"] for r in found) == sorted([*expected.values(), "/de/1"])
+    frame = spark.createDataFrame([(1, "http://a.example.com/en/1", '<link rel="canonical" href="../de/1">')], "page_id long, url string, html string")
+    assert url_filter.judge_pages(frame, [("example.com/de/", "block")], url_filter.page_links(frame)).first()["verdict"] == "block"

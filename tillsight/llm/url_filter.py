@@ -40,20 +40,36 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """Takes the steps ``.`` and ``..`` of a path that begins with a slash."""
+    parts = F.split(path, "/")
+    steps = F.slice(parts, 2, F.size(parts) - 1)
+    # A step at the end names a folder, so a slash stays behind it.
+    steps = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    step = lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/"))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Canonical links and refresh redirects in pages: columns ``source`` and ``target``.
 
-    Targets without a scheme are taken from the page's own host if they begin
-    with a slash, and left out otherwise.
+    Targets without a host are taken from the page's own host, and from the
+    folder of its path if they don't begin with a slash.  Those of schemes
+    without a host, such as ``mailto:``, are left out.
     """
     low = F.lower(html)
     pages = pages.filter(low.contains("canonical") | low.contains("http-equiv"))
     target = F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)))
     links = pages.select(F.col(url).alias("source"), target.alias("target"))
+    source, target = F.col("source"), F.col("target")
+    own = path_of(source)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own, r"(?s)^/(.*/)?", 1))
+    resolved = F.when(path == "", own).when(path.startswith("/"), _without_dots(path)).otherwise(_without_dots(F.concat(folder, path)))
     whole = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("source")), "target"))
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when((target != "") & ~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(F.lit("http://"), host_of(source), resolved))
     )
     return links.select("source", whole.alias("target")).filter("source IS NOT NULL AND target IS NOT NULL")
 
