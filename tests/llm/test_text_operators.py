@@ -132,6 +132,17 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_licences_are_found_in_comments_and_within_lines(spark):
+    # Invented source files and sentences.
+    mit = licenses.TEMPLATES["MIT"][1].split(" ")
+    lines = [" ".join(mit[i : i + 10]) for i in range(0, len(mit), 10)]
+    header = ["Copyright (c) 2020 Some Body", "", *lines, "", "The above copyright notice shall be included in all copies."]
+    rows = [(1, "/*\n" + "\n".join(f" * {line}".rstrip() for line in header) + "\n */\nint x;"), (2, "\n".join(f"# {line}" for line in header)), (3, "A small tool for trees. Released under the MIT License. Have fun!")]
+    found = {r["doc_id"]: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r["license"] for i, r in found.items()} == {1: "MIT", 2: "MIT", 3: "MIT"}
+    assert found[3]["passage"] == "Released under the MIT License."
+
+
 def test_importance_sampling_tells_good_text(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, 80) if i % 4 else words(rng, 80).replace(" ", " ### ")) for i in range(200)] + [(None, None), (500, "")]

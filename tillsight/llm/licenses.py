@@ -1,15 +1,17 @@
 """Finding licence notices in texts.
 
-Lines and paragraphs are compared with licence templates by the Dice coefficient
-of their word pairs: twice the shared pairs over all pairs of both.  A passage
-can only reach a threshold t with templates of t / (2 - t) to (2 - t) / t times
-its own number of pairs, so most passages are compared with few or none.
+Runs of words are compared with licence templates by the Dice coefficient of
+their word pairs: twice the shared pairs over all pairs of both.  Line breaks,
+comment marks and punctuation don't matter, so a notice is found wherever it
+stands.  A run can only reach a threshold t if it holds t / (2 - t) of a
+template's pairs, so texts that don't are passed over.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,36 +43,76 @@ def _pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _word_pairs(words: Column) -> Column:
-    n = F.size(words)
-    return F.array_distinct(F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), lambda a, b: F.concat_ws(" ", a, b)))
+    """All pairs of neighbouring words, in order."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _runs(pairs: Column, hits: Column, template: Column, threshold: float) -> Column:
+    """For each word that a notice may begin with, the run from there that resembles the template most."""
+    wanted = template["size"]
+    reach = F.floor(wanted * (2 - threshold) / threshold).cast("int")
+
+    def best(near: Column) -> Column:
+        start = F.get(near, F.lit(0))["at"]
+
+        def run(hit: Column, i: Column) -> Column:
+            shared = F.size(F.array_distinct(F.slice(near["pair"], F.lit(1), i + 1)))
+            both = wanted + F.size(F.array_distinct(F.slice(pairs, start + 1, hit["at"] - start + 1)))
+            # Pairs shared beyond those that the threshold asks for: a long notice outweighs a short one within it.
+            return F.struct(F.round(threshold * both - 2 * shared, 6).alias("lack"), template["order"].alias("order"), start.alias("start"), (hit["at"] + 1).alias("end"), (2 * shared / both).alias("similarity"), template["license"].alias("license"))
+
+        return F.array_min(F.transform(near, run))
+
+    own = F.filter(hits, lambda h: F.array_contains(template["pairs"], h["pair"]))
+    near = _let(own, lambda own: F.transform(own, lambda h, i: F.filter(F.slice(own, i + 1, reach), lambda g: g["at"] < h["at"] + reach)))
+    near = F.filter(near, lambda n: F.size(F.array_distinct(n["pair"])) >= template["least"])
+    return F.filter(F.transform(near, best), lambda b: b["similarity"] >= threshold)
+
+
+def _apart(runs: Column) -> Column:
+    """The best of all runs, then the best of those that don't overlap it, and so on."""
+    overlaps = lambda a, b: (a["start"] <= b["end"]) & (b["start"] <= a["end"])
+    add = lambda kept, run: F.when(F.exists(kept, lambda k: overlaps(k, run)), kept).otherwise(F.concat(kept, F.array(run)))
+    return _let(F.array_sort(runs), lambda runs: F.aggregate(runs, F.slice(runs, 1, 0), add))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8, templates: Mapping[str, list[str]] = TEMPLATES) -> DataFrame:
     """Passages that resemble a licence notice: ``key``, ``license``, ``similarity`` and ``passage``.
 
-    A passage is a line, or a paragraph of several lines between blank ones.  Of
-    several licences that reach the threshold, the most similar one is
-    reported, and of equals the first by name.  Null and empty texts hold none.
+    A passage is any run of words.  Passages don't overlap: of several that
+    reach the threshold, the one that shares most with its template is reported,
+    and of equals the first licence by name.  Null and empty texts hold none.
     """
-    known = [(name, pairs) for name, notices in sorted(templates.items()) for pairs in map(_pairs, notices)]
-    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
-    least, most = min(len(p) for _, p in known) * low, max(len(p) for _, p in known) * high
-    lines = F.split(text, r"\r?\n")
-    paragraphs = F.filter(F.split(text, r"\r?\n[ \t]*\r?\n"), lambda p: F.trim(p).contains("\n"))
-    # All this happens within the array of passages, so that nothing is computed again for a filter.
-    plain = lambda p: F.split(F.trim(F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", " ")), " ")
-    passages = F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("passage"), plain(p).alias("words")))
-    passages = F.filter(passages, lambda p: F.size(p["words"]) > least)
-    passages = F.transform(passages, lambda p: F.struct(p["passage"].alias("passage"), _word_pairs(p["words"]).alias("pairs")))
-    found = docs.select(key, F.inline(F.filter(passages, lambda p: F.size(p["pairs"]).between(least, most))))
-    n = F.size("pairs")
-    scores = F.array(*[
-        F.when(
-            n.between(len(pairs) * low, len(pairs) * high),
-            F.struct((2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (n + len(pairs))).alias("similarity"), F.lit(-i).alias("order"), F.lit(name).alias("license")),
-        )
+    known = [(name, pairs) for name, notices in sorted(templates.items()) for pairs in map(_pairs, notices) if pairs]
+    listed = lambda pairs: F.split(F.lit(",".join(pairs)), ",")
+    every = listed(sorted({p for _, pairs in known for p in pairs}))
+    table = F.array(*[
+        F.struct(F.lit(i).alias("order"), F.lit(name).alias("license"), F.lit(len(pairs)).alias("size"), F.lit(math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)).alias("least"), listed(pairs).alias("pairs"))
         for i, (name, pairs) in enumerate(known)
     ])
-    best = found.select(key, "passage", F.array_max(scores).alias("best")).filter(F.col("best.similarity") >= threshold)
-    return best.select(key, "best.license", "best.similarity", "passage")
+    likely = lambda shared: F.filter(table, lambda t: (F.size(shared) >= t["least"]) & (F.size(F.array_intersect(shared, t["pairs"])) >= t["least"]))
+    plain = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    shared = _let(plain, lambda words: F.array_intersect(_word_pairs(words), every))
+    some = docs.select(key, text, _let(shared, likely).alias("__likely")).filter(F.size("__likely") > 0)
+
+    # Each part is a word and what follows it up to the next one.
+    parts = F.split(F.regexp_replace(text, r"^[^\p{L}\p{N}]+", ""), r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")
+    words = lambda parts: F.transform(parts, lambda p: F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", ""))
+
+    def notices(parts: Column) -> Column:
+        def runs(pairs: Column) -> Column:
+            hits = _let(F.array_intersect(pairs, every), lambda shared: F.filter(F.transform(pairs, lambda p, i: F.struct(i.alias("at"), p.alias("pair"))), lambda h: F.array_contains(shared, h["pair"])))
+            return _let(hits, lambda hits: F.flatten(F.transform("__likely", lambda t: _runs(pairs, hits, t, threshold))))
+
+        passage = lambda run: F.regexp_replace(F.array_join(F.slice(parts, run["start"] + 1, run["end"] - run["start"] + 1), ""), r"[\s*/#;%<>-]+$", "")
+        found = _apart(_let(_let(words(parts), _word_pairs), runs))
+        return F.transform(found, lambda run: F.struct(run["license"].alias("license"), run["similarity"].alias("similarity"), passage(run).alias("passage")))
+
+    return some.select(key, F.inline(_let(parts, notices)))

@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines and paragraphs of the documents that are licence notices."""
+    """Passages of the documents that are licence notices."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
 
 
