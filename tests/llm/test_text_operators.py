@@ -132,14 +132,22 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_each_licence_notice_gets_its_own_name(spark):
+    notices = [(name, notice) for name, all_of in licenses.TEMPLATES.items() for notice in all_of]
+    frame = spark.createDataFrame([(i, f"Some words before. {notice} And some after.") for i, (_, notice) in enumerate(notices)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(frame).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(notices)]
+    assert {"GPL-2.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "BSD-2-Clause", "ISC"} <= licenses.TEMPLATES.keys()
+
+
 def test_licences_are_found_in_comments_and_within_lines(spark):
     # Invented source files and sentences.
     mit = licenses.TEMPLATES["MIT"][1].split(" ")
     lines = [" ".join(mit[i : i + 10]) for i in range(0, len(mit), 10)]
     header = ["Copyright (c) 2020 Some Body", "", *lines, "", "The above copyright notice shall be included in all copies."]
-    rows = [(1, "/*\n" + "\n".join(f" * {line}".rstrip() for line in header) + "\n */\nint x;"), (2, "\n".join(f"# {line}" for line in header)), (3, "A small tool for trees. Released under the MIT License. Have fun!")]
+    rows = [(1, "/*\n" + "\n".join(f" * {line}".rstrip() for line in header) + "\n */\nint x;"), (2, "\n".join(f"# {line}" for line in header)), (3, "A small tool for trees. Released under the MIT License. Have fun!"), (4, "Copyright 2020 Some Body. All rights reserved. Contact us.")]
     found = {r["doc_id"]: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r["license"] for i, r in found.items()} == {1: "MIT", 2: "MIT", 3: "MIT"}
+    assert {i: r["license"] for i, r in found.items()} == {1: "MIT", 2: "MIT", 3: "MIT", 4: "LicenseRef-All-Rights-Reserved"}
     assert found[3]["passage"] == "Released under the MIT License."
 
 
