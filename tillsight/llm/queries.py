@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, importance, licenses, neighbours, ngram_join, pack, substrings, toxicity, url_filter
+from tillsight.llm import bpe, importance, licenses, neighbours, ngram_join, pack, passages, substrings, toxicity, url_filter, vector_codes
+from tillsight.operators.joins import join_dimension
+from tillsight.session import materialize
 
 # Hosts and paths that page addresses are judged by.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -83,3 +85,22 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     judged = url_filter.judge_pages(pages.select("page_id", "url"), URL_RULES, url_filter.page_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, what they lose, and how much each label loses in all."""
+    vectors = _table(spark, folder, "embeddings").filter(vector_codes.usable("embedding"))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = materialize(vector_codes.add_codes(vectors, books).select("vec_id", "label", "code", "error"))
+    # Null labels are a group too, so the key is the label and whether there is one.
+    coded = coded.withColumns({"named": F.col("label").isNotNull(), "label": F.coalesce("label", F.lit(0))})
+    coded = join_dimension(coded, coded.groupBy("named", "label").agg(F.sum("error").alias("label_error")), ["named", "label"])
+    digest = F.sha2(F.lit(books.text() if books else ""), 256)
+    return coded.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = passages.find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
