@@ -100,16 +100,44 @@ def test_similar_texts_equal_brute_force(docs):
     frame, rows = docs
     grams = lambda t: frozenset(zip(*[t.split()[k:] for k in range(5)])) or frozenset([tuple(t.split())])
     texts = {t or "" for _, t, *_ in rows}
-    links = {t: sum(len(grams(t) & grams(u)) >= 0.8 * len(grams(t) | grams(u)) for u in texts if u != t and u.split()) if t.split() else 0 for t in texts}
+    near = {t: {u for u in texts if u == t or t.split() and u.split() and len(grams(t) & grams(u)) >= 0.8 * len(grams(t) | grams(u))} for t in texts}
+    keys = {t: min([i for i, u, *_ in rows if (u or "") == t and i is not None], default=None) for t in texts}
+    least = {}
+    for t in texts:  # the smallest key among all texts within reach
+        reach, new = set(), {t}
+        while new:
+            reach |= new
+            new = set().union(*(near[u] for u in new)) - reach
+        least[t] = min((keys[u] for u in reach if keys[u] is not None), default=None)
     got = ngram_join.similar_texts(frame).collect()
-    assert len(got) == len(rows)
-    counts = sorted((-1 if i is None else i, links[t or ""]) for i, t, *_ in rows)
-    assert sorted((-1 if r["doc_id"] is None else r["doc_id"], r["n_links"]) for r in got) == counts
-    near = {r["class_id"] for r in got if r["doc_id"] in range(52, 60)}
-    assert near == {52}
+    order = lambda r: (r[0] is None, r[0] or 0, str(r[1:]))
+    copies = lambda t: sum((u or "") == t for _, u, *_ in rows)
+    assert sorted(((r["doc_id"], r["class_id"], r["n_copies"], r["n_links"] > 0) for r in got), key=order) == sorted(((i, least[t or ""], copies(t or ""), len(near[t or ""]) > 1) for i, t, *_ in rows), key=order)
+    assert {r["class_id"] for r in got if r["doc_id"] in range(52, 60)} == {52}
     assert ngram_join.keep_one(frame).filter("doc_id BETWEEN 52 AND 59").count() == 1
 
 
+def test_links_grow_with_a_group_of_near_copies_not_its_square(spark):
+    rng = random.Random(6)
+    base = words(rng, 300, 4000).split(" ")
+    copies = []
+    for k in range(1500):
+        copy = base.copy()
+        copy[rng.randrange(300)] = f"edit{k}"
+        copies.append((k, " ".join(copy)))
+    # Texts that share candidates with the group but not its class, and two of them that only each other resemble.
+    half = " ".join(base[:200]) + " " + words(rng, 70)
+    copies += [(2000, half), (2001, half + " end")]
+    out = ngram_join.similar_texts(spark.createDataFrame(copies, "doc_id long, text string")).toPandas()
+    assert out.groupby("class_id").size().to_dict() == {0: 1500, 2000: 2}
+    assert out["n_links"].sum() <= 10 * len(copies)
+
+
+def test_pairs_that_join_nothing_new_are_left_out():
+    left, right = np.array([1, 1, 2, 4, 3, 5]), np.array([2, 3, 3, 5, 4, 1])
+    assert ngram_join.joining(left, right).tolist() == [0, 1, 3, 4]
+
+
 def test_fingerprints_estimate_weighted_jaccard(docs):
     frame, rows = docs
     a, b = "a b c d e f g h i j " * 20, "a b c d e f g h x y " * 20
