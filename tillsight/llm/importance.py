@@ -19,7 +19,7 @@ from tillsight.session import materialize
 
 # Hash buckets for single tokens and again for pairs.
 BUCKETS = 1 << 16
-# Labelled documents that the dividing ratio is fitted on.
+# Labelled documents that the target model and the dividing ratio are fitted on; their keys are broadcast.
 LABELLED_ROWS = 20_000
 
 # Tokens are runs of letters and digits (with all bytes above 127) or of punctuation.
@@ -156,7 +156,8 @@ def select_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     """Adds ``log_ratio``, ``draw`` and ``chosen`` to documents.
 
     ``labels`` (``key``, ``label``) marks some documents as good (1) or not (0).
-    The good ones are the target text and all documents the raw text.  As many
+    The good ones are the target text (of LABELLED_ROWS labels, those of the
+    smallest hashes, if there are more) and all documents the raw text.  As many
     documents are sampled as have a ratio above the value that separates the
     labels best; ties with the last one are taken too.  That value is fitted on
     ratios that good documents would have without their label, so that good
@@ -164,12 +165,13 @@ def select_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     document is chosen.
     """
     known = labels.select(F.col(key), F.col(label).alias("good")).dropna().dropDuplicates([key])
-    target = _counts(docs.select(key, text).join(known.filter("good = 1"), key, "left_semi"), text)
+    picked = materialize(known.join(docs.select(key), key, "left_semi").orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS))
+    labelled = docs.select(key, text).join(F.broadcast(picked), key)
+    target = _counts(labelled.filter("good = 1"), text)
     raw = _counts(docs, text)
     scored = score(docs, log_ratios(target, raw), text)
     slim = materialize(scored.select(key, "log_ratio", "draw"))
-    picked = known.join(slim, key, "left_semi").orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS)
-    cut = best_cut(materialize(score_unseen(docs.select(key, text).join(F.broadcast(picked), key), target, raw, text)))
+    cut = best_cut(materialize(score_unseen(labelled, target, raw, text)))
     size = slim.filter(F.col("log_ratio") > cut).count()
     last = kth_largest(slim, "draw", size) if size else float("inf")
     return scored.withColumn("chosen", F.col("draw") >= last)
