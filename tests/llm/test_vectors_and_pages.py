@@ -47,6 +47,16 @@ def test_vectors_outside_of_tight_groups_find_their_neighbours(spark, noise):
     assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
 
 
+def test_equal_distances_go_to_the_smaller_keys(spark):
+    # The query, 32 vectors at one distance in shuffled order, and farther ones.
+    ring = [[5.0 * (i == k) for k in range(32)] for i in range(32)]
+    keys = np.random.default_rng(8).permutation(32) + 1
+    rows = [(0, [0.001] * 32)] + [(int(i), v) for i, v in zip(keys, ring)] + [(100 + i, [9.0 + i] * 32) for i in range(20)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    got = neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(1, 11))
+
+
 def test_the_usual_length_of_vectors_counts(spark):
     # A malformed vector whose hash comes before those of the normal ones.
     odd = spark.range(1000).select(F.array(F.col("id").cast("float"), F.lit(1).cast("float"), F.lit(2).cast("float")).alias("v")).orderBy(F.xxhash64("v")).first()["v"]
@@ -71,7 +81,7 @@ def test_pages_take_the_decision_of_their_aliases(spark):
     # Invented pages: canonical links and a refresh join addresses.
     link = '<link href="{}" rel="canonical">'
     pages = [
-        (1, "http://A.Bad.net/x?q=1", ""),
+        (1, "http://A.Bad.net/x#part", ""),
         (2, "https://mirror.example.com/p", link.format("http://a.bad.net/x")),
         (3, "https://other.example.com/p", '<meta http-equiv="refresh" content="0; url=https://mirror.example.com/p">'),
         (4, "http://good.bad.net/en/1", ""),
@@ -87,6 +97,15 @@ def test_pages_take_the_decision_of_their_aliases(spark):
     assert out[2]["rule"] is None and (out[6]["host"], out[6]["path"]) == ("", "")
 
 
+def test_pages_without_an_address_or_with_another_query_stay_apart(spark):
+    # Invented pages: two have no address, two differ in their query only.
+    link = '<link rel="canonical" href="http://bad.net/x">'
+    pages = [(1, "no address", link), (2, "none here", ""), (3, None, link), (4, None, ""), (5, "http://c.com/1?id=1", link), (6, "http://c.com/1?id=2", ""), (7, "https://c.com/1?id=1#top", ""), (8, "http:///x", link), (9, "http:///x", "")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    out = url_filter.judge_pages(frame, [("net/", "block")], url_filter.page_links(frame)).collect()
+    assert {r["page_id"] for r in out if r["verdict"] == "block"} == {5, 7}
+
+
 def test_relative_links_start_at_the_folder_of_the_page(spark):
     # Invented pages.
     page = "http://a.example.com/en/news/1.html?q=/x/y"

@@ -92,11 +92,21 @@ def _with_cells(vectors: DataFrame, cells, many: int) -> DataFrame:
     return vectors.select("node", "vector").mapInArrow(run, "node long, vector array<float>, cells array<long>").select("node", "vector", F.explode("cells").alias("cell"))
 
 
+def _best(query: np.ndarray, node: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest vectors of each query, of equal distances those of the smaller keys; repeated pairs count once."""
+    order = np.lexsort((node, score, query))
+    query, node, score = query[order], node[order], score[order]
+    fresh = np.append(True, (query[1:] != query[:-1]) | (node[1:] != node[:-1]))[: len(query)]
+    query, node, score = query[fresh], node[fresh], score[fresh]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], node[kept], score[kept]
+
+
 def _rank(k: int):
     """Compares the queries and the vectors of each cell and keeps the k nearest of each query."""
 
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        out = []
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if vectors.num_rows and queries.num_rows:
             vectors, queries = vectors.sort_by("cell"), queries.sort_by("cell")
             v, q = _matrix(vectors.column("vector")), _matrix(queries.column("vector"))
@@ -109,18 +119,17 @@ def _rank(k: int):
                 for e in range(c, d, 1024):
                     part = slice(e, min(d, e + 1024))
                     near = squares[a:b] - 2 * q[part] @ v[a:b].T
-                    best = np.argpartition(near, k - 1, axis=1)[:, :k] if b - a > k else np.tile(np.arange(b - a), (len(near), 1))
-                    score = np.sqrt(((v[a:b][best] - q[part][:, None, :]) ** 2).sum(axis=2))
-                    out.append((np.repeat(query[part], best.shape[1]), node[a:b][best].ravel(), score.ravel()))
-        if not out:
-            return pa.table({"query": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        query, node, score = (np.concatenate(x) for x in zip(*out))
-        order = np.lexsort((node, score, query))
-        query, node, score = query[order], node[order], score[order]
-        fresh = np.append(True, (query[1:] != query[:-1]) | (node[1:] != node[:-1]))
-        query, node, score = query[fresh], node[fresh], score[fresh]
-        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return pa.table({"query": query[kept], "node": node[kept], "score": score[kept]})
+                    # These sums are rounded, so all that may tie with the k-th are compared exactly.
+                    last = np.partition(near, k - 1, axis=1)[:, k - 1 :][:, :1] if b - a > k else np.inf
+                    row, column = np.nonzero(near <= last + 1e-12 * v.shape[1] * (squares[a:b].max() + np.abs(near).max()))
+                    score = np.empty(len(row))
+                    # Squares are summed in order of size, so that equal distances come out equal.
+                    for f in range(0, len(row), 1 << 16):
+                        some = slice(f, f + (1 << 16))
+                        score[some] = np.sqrt(np.sort((v[a:b][column[some]] - q[part][row[some]]) ** 2, axis=1).sum(axis=1))
+                    out.append(_best(query[part][row], node[a:b][column], score, k))
+        query, node, score = _best(*(np.concatenate(x) for x in zip(*out)), k)
+        return pa.table({"query": query, "node": node, "score": score})
 
     return run
 
@@ -161,12 +170,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     gap = picked.groupBy().applyInArrow(_gauge(k), "gap double").first()["gap"]
     hashing = _Hashing(size, WIDTH * gap, tables, functions, probes)
 
-    # Equal vectors are searched once.  Only k + 1 of them can be among a query's nearest: those of the smallest keys.
-    rows = rows.withColumn("node", F.xxhash64("vector"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    first = materialize(rows.withColumn("place", place).filter(F.col("place") <= k + 1))
-    asking = materialize(rows.filter("asks").select("node", F.col("id").alias("query_id")))
+    # Equal vectors are searched once, by the smallest of their keys.  Only k + 1 of them can be among a query's nearest.
+    rows = rows.withColumn("hash", F.xxhash64("vector"))
+    upwards = Window.partitionBy("hash").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = materialize(rows.withColumns({"place": F.row_number().over(upwards), "node": F.first("id").over(upwards)}).filter(F.col("place") <= k + 1))
     distinct = first.filter("place = 1")
+    asking = materialize(rows.filter("asks").select("hash", F.col("id").alias("query_id")).join(distinct.select("hash", "node"), "hash").select("node", "query_id"))
     queries = distinct.join(asking.select("node").distinct(), "node", "left_semi")
     total = distinct.count()
 

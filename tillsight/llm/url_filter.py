@@ -30,6 +30,12 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _node(url: Column) -> Column:
+    """What tells addresses apart: host, path and query; null without a host.  Scheme and fragment don't matter."""
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.when(host_of(url) != "", F.xxhash64(host_of(url), path_of(url), query))
+
+
 def _longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """(rule, verdict) of the longest rule that fits, else null; of equal ones, allow comes first."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -78,18 +84,18 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], links: DataF
     """Adds ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` to pages.
 
     ``rules`` are (host/path, "allow" or "block"), some hundreds at most.
-    ``links`` (source, target) joins addresses; scheme, query and fragment of an
-    address don't matter.  Pages that neither a rule nor an alias decides are
-    allowed, null addresses too.  New columns replace columns of the same names.
+    ``links`` (source, target) joins addresses; their schemes and fragments don't
+    matter.  Pages that neither a rule nor an alias decides are allowed, as are
+    those without a host, which have no aliases.  New columns replace columns of
+    the same names.
     """
 
     def judged(df: DataFrame, column: str) -> DataFrame:
         df = df.withColumn("host", host_of(F.col(column))).withColumn("path", path_of(F.col(column)))
-        return df.withColumn("__fit", _longest_rule(F.col("host"), F.col("path"), rules)).withColumn("__node", F.xxhash64("host", "path"))
+        return df.withColumn("__fit", _longest_rule(F.col("host"), F.col("path"), rules)).withColumn("__node", _node(F.col(column)))
 
     ends = judged(links.select(F.explode(F.array("source", "target")).alias("end")), "end").select("__node", "__fit.verdict").distinct()
-    node = lambda c: F.xxhash64(host_of(F.col(c)), path_of(F.col(c)))
-    aliases = components(links.select(node("source").alias("a"), node("target").alias("b"))).withColumnRenamed("node", "__node")
+    aliases = components(links.select(_node(F.col("source")).alias("a"), _node(F.col("target")).alias("b"))).withColumnRenamed("node", "__node")
     decided = aliases.join(ends, "__node").groupBy("component").agg(F.min("verdict").alias("__alias"))
     aliases = aliases.join(decided.filter("__alias IS NOT NULL"), "component").select("__node", "__alias")
     out = judged(pages.drop("host", "path", "rule", "verdict"), url).join(aliases, "__node", "left")
