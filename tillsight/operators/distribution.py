@@ -1,11 +1,9 @@
 """Distributions of a measure: summary statistics, equal-width histograms and
 approximate sketches.
 
-Exact quartiles use Spark's ``percentile``, which keeps a count per distinct
-value in each partial aggregate; sale amounts take few distinct values (menu
-price times quantity), so the state stays small however many rows there are.
-For measures with millions of distinct values use the ``approx_*`` functions,
-whose state is a fixed-size sketch.
+Exact quartiles come from :mod:`tillsight.operators.quantiles`, which handles any
+number of distinct values.  The ``approx_*`` functions take fewer passes; their
+state is a fixed-size sketch.
 """
 
 from __future__ import annotations
@@ -14,31 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import join_dimension
+from tillsight.operators.quantiles import describe_groups
 from tillsight.session import materialize
 
 
-def _stats_struct(c: str, name: str) -> F.Column:
-    v = F.col(c).cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return F.struct(
-        F.lit(name).alias("measure"),
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q.getItem(0).alias("q25"),
-        q.getItem(1).alias("median"),
-        q.getItem(2).alias("q75"),
-        F.max(v).alias("max"),
-    )
-
-
 def describe_columns(df: DataFrame, columns, names=None) -> DataFrame:
     """One row per column: count, mean, sample std, min, linearly interpolated
-    quartiles and max, skipping nulls, in a single aggregation pass."""
+    quartiles and max, skipping nulls, from a single pass over the rows."""
     names = list(names or columns)
-    row = df.agg(F.array(*[_stats_struct(c, n) for c, n in zip(columns, names)]).alias("s"))
-    return row.select(F.inline("s"))
+    measures = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(c).cast("double").alias("v")) for c, n in zip(columns, names)])
+    # Columns without any row are described too.
+    every = df.sparkSession.createDataFrame([(n,) for n in names], "measure string")
+    found = describe_groups(df.select(F.inline(measures)), "v", ["measure"], [0.25, 0.5, 0.75])
+    q = F.col("quantiles")
+    return every.join(F.broadcast(found), "measure", "left").select(
+        "measure", F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean", "std", "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max"
+    )
 
 
 def describe_numeric(sales: DataFrame, daily: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
 from tillsight.functions.stats import exact_total, tie_key
+from tillsight.operators.quantiles import describe_groups
 from tillsight.session import materialize
 
 
@@ -59,14 +60,14 @@ def rank_by(df: DataFrame, order, name: str = "rank", fits_one_task: bool = True
 
 def sales_kpis(sales: DataFrame, value: str = "total_amount") -> DataFrame:
     """Total, mean, median, sample standard deviation, min and max of the line amount."""
-    v = F.col(value)
-    return sales.agg(
-        F.sum(v).alias("total_revenue"),
-        F.avg(v).alias("avg_amount"),
-        F.median(v).alias("median_amount"),
-        F.stddev_samp(v).alias("std_amount"),
-        F.min(v).alias("min_amount"),
-        F.max(v).alias("max_amount"),
+    found = describe_groups(sales, value)
+    return found.select(
+        F.col("total").alias("total_revenue"),
+        F.col("mean").alias("avg_amount"),
+        F.col("quantiles")[0].alias("median_amount"),
+        F.col("std").alias("std_amount"),
+        F.col("min").alias("min_amount"),
+        F.col("max").alias("max_amount"),
     )
 
 
@@ -177,19 +178,8 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
 
 def group_distribution(sales: DataFrame, by: str = "store_location", value: str = "total_amount") -> DataFrame:
     """Count, mean, median, sample std, min and max of ``value`` per group."""
-    v = F.col(value)
-    return (
-        sales.where(F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.median(v).alias("median"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        )
-    )
+    found = describe_groups(sales.where(F.col(by).isNotNull()), value, [by])
+    return found.select(by, "count", "mean", F.col("quantiles")[0].alias("median"), "std", "min", "max")
 
 
 def top_products(sales: DataFrame, k: int = 10, by: str = "product_detail") -> DataFrame:
