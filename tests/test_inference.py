@@ -134,16 +134,24 @@ def test_f_equals_t_squared_for_two_groups(spark):
     assert f == approx(t * t)
 
 
-@pytest.mark.parametrize("small_limit", [0, 1_000_000])
-def test_large_and_small_table_paths_agree(spark, monkeypatch, small_limit):
-    monkeypatch.setattr(I, "SMALL_TABLE_ROWS", small_limit)
-    s = tiny_sales(spark)
-    r = I.anova(I.group_moments(s, "store_location")).first()
-    assert r.f_statistic == approx(1.210163)
-    got = {x.other_store: x.t_statistic for x in I.ttest_vs_baseline(I.group_moments(s, "store_location"), "store_location", baseline="North").collect()}
-    assert got["King's Row"] == approx(0.998973)
-    chi = I.chi_square(M.contingency_table(s), "store_location", "product_category").collect()
-    assert chi[0].statistic == approx(1.5) and {c.dof for c in chi} == {4}
+@pytest.mark.parametrize("cells", [[(0, 0, 7), (0, 1, 3), (1, 1, 9)], [(0, 0, 5), (1, 1, 4)], [(0, 0, 5), (0, 1, 2), (2, 1, 9), (3, 0, 4), (3, 2, 8)], [(0, 0, 3), (0, 1, 2)]])
+def test_chi_square_needs_only_the_pairs_that_occur(spark, cells):
+    rows, columns = sorted({c[0] for c in cells}), sorted({c[1] for c in cells})
+    seen = {(r, c): n for r, c, n in cells}
+    total = sum(seen.values())
+    dof = (len(rows) - 1) * (len(columns) - 1)
+    statistic = 0.0
+    for r in rows:
+        for c in columns:
+            expected = sum(n for (a, _), n in seen.items() if a == r) * sum(n for (_, b), n in seen.items() if b == c) / total
+            away = abs(seen.get((r, c), 0) - expected)
+            statistic += (max(away - 0.5, 0) if dof == 1 else away) ** 2 / expected
+    frame = spark.createDataFrame(cells, "r int, c int, lines long")
+    got = I.chi_square_test(frame, "r", "c").first()
+    assert (got.dof, got.statistic) == (dof, approx(statistic if dof else 0.0))
+    full = spark.createDataFrame([(r, c, seen.get((r, c), 0)) for r in rows for c in columns], frame.schema)
+    table = I.chi_square(full, "r", "c").collect()
+    assert len(table) == len(rows) * len(columns) and {t.statistic for t in table} == {got.statistic}
 
 
 def test_stores_without_a_defined_test_keep_their_row(spark):

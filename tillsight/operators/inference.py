@@ -17,28 +17,18 @@ from pyspark.sql import functions as F
 from tillsight.functions.calendar import is_peak_hour, is_weekend
 from tillsight.functions.stats import (
     chi2_upper_tail,
-    tie_key,
     f_upper_tail,
     pooled_t,
     significance_label,
     significant,
     t_two_sided,
+    tie_key,
 )
+from tillsight.operators.joins import every_pair, join_dimension
+from tillsight.session import materialize
 
 MOMENTS = ["n", "total", "mean", "m2"]
 
-# Per-group tables up to this many rows are handled in one partition with
-# whole-table windows (one job, no shuffles); larger ones by aggregations
-# whose work spreads over the cluster.
-SMALL_TABLE_ROWS = 1_000_000
-
-
-def _is_small(df: DataFrame) -> bool:
-    """True when ``df`` has at most SMALL_TABLE_ROWS rows (reads at most one
-    more).  Callers that already know a bound (the store dimension passed
-    its size check, say) pass ``small=`` to the operators instead."""
-    return df.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
-
 
 def moment_columns(value, prefix: str = "", where=None):
     """Aggregate expressions for the moments of ``value`` (nulls skipped),
@@ -81,21 +71,15 @@ def merge_moments(cells: DataFrame, by) -> DataFrame:
     return merged.withColumn("m2", F.when(F.col("m2") <= noise, F.lit(0.0)).otherwise(F.col("m2")))
 
 
-def anova(moments: DataFrame, small: bool | None = None) -> DataFrame:
+def anova(moments: DataFrame) -> DataFrame:
     """One-way ANOVA from group moments: groups, degrees of freedom, F, p and
     significance.  F is null when it is undefined (fewer than two groups, no
     within-group degrees of freedom or no within-group variance).
 
-    The grand mean comes from a whole-table window on a small moments table
-    and from a separate aggregation on a large one; then one aggregation
-    sums the between- and within-group terms.  The table is
-    read twice, so pass a materialized one when it is costly to compute."""
+    The grand mean is one aggregate, read as a scalar.  The table is read
+    twice, so pass a materialized one when it is costly to compute."""
     live = moments.where(F.col("n") > 0)
-    if _is_small(live) if small is None else small:
-        everything = Window.partitionBy()
-        grand = F.try_divide(F.sum("total").over(everything), F.sum("n").over(everything).cast("double"))
-    else:
-        grand = live.agg(F.try_divide(F.sum("total"), F.sum("n").cast("double")).alias("m")).scalar()
+    grand = live.agg(F.try_divide(F.sum("total"), F.sum("n").cast("double")).alias("m")).scalar()
     parts = live.select("n", "m2", (F.col("n") * F.pow(F.col("mean") - grand, 2)).alias("between"))
     agg = parts.agg(
         F.count(F.lit(1)).alias("groups"),
@@ -118,34 +102,27 @@ def anova(moments: DataFrame, small: bool | None = None) -> DataFrame:
     )
 
 
-def with_baseline(moments: DataFrame, by: str, name: str | None = None, small: bool | None = None) -> DataFrame:
+def with_baseline(moments: DataFrame, by: str, name: str | None = None) -> DataFrame:
     """Adds the baseline group's moments (b_name, b_n, b_mean, b_m2) to every
     group row: the group called ``name`` when given, else the one with the
-    highest total (ties to the smaller name).  On a small moments table the
-    baseline comes from a whole-table window; on a large one it is one
-    aggregate row read as a scalar.  Either way it is projected into columns
-    once.  The table is read more than once, so pass a materialized one when
-    it is costly to compute."""
+    highest total (ties to the smaller name).  The baseline is one aggregate
+    row, read as a scalar and projected into columns once.  The table is read
+    more than once, so pass a materialized one when it is costly to compute."""
     s, tot = F.col(by), F.col("total")
-    live = moments
     value = F.struct(s.alias("name"), "n", "mean", "m2")
     if name is None:
         pick = F.min_by(value, F.when(F.col("n") > 0, F.struct(-tie_key(tot), s)))
     else:
         pick = F.max(F.when(s == F.lit(name), value))
-    if _is_small(live) if small is None else small:
-        b = F.col("_b")
-        live = live.withColumn("_b", pick.over(Window.partitionBy()))
-    else:
-        b = live.agg(pick).scalar()
-    return live.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")}).drop("_b")
+    b = moments.agg(pick).scalar()
+    return moments.withColumns({f"b_{f}": b[f] for f in ("name", "n", "mean", "m2")})
 
 
-def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None, small: bool | None = None) -> DataFrame:
+def ttest_vs_baseline(moments: DataFrame, by: str = "store_location", baseline: str | None = None) -> DataFrame:
     """Pooled two-sided t-test of the baseline group (``baseline``, or the
     group with the highest total) against every other group, baseline first,
     with a higher/lower verdict."""
-    return _baseline_tests(with_baseline(moments, by, baseline, small), by)
+    return _baseline_tests(with_baseline(moments, by, baseline), by)
 
 
 def _baseline_tests(pairs: DataFrame, by: str) -> DataFrame:
@@ -164,67 +141,58 @@ def _baseline_tests(pairs: DataFrame, by: str) -> DataFrame:
     return out.withColumn("verdict", significance_label(F.col("p_value"), F.col("t_statistic")))
 
 
-# Groups are spread over so many parts when every one meets every other.
-PAIR_PARTS = 64
-
-
 def pairwise_ttests(moments: DataFrame, by: str = "store_location") -> DataFrame:
     """Pooled two-sided t-tests for every ordered pair of different groups, so
     that each group is the named baseline once against every other.
 
-    ``moments`` holds one row per group, materialized if it is costly to
-    compute.  Each baseline is sent to every part of the other groups, so the
-    pairs are found in many tasks."""
-    part = F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part")
-    baselines = moments.select(part, *[F.col(c).alias(f"b_{c}") for c in (by, "n", "mean", "m2")])
-    others = moments.withColumn("part", F.pmod(F.hash(by), F.lit(PAIR_PARTS)))
-    return _baseline_tests(others.join(baselines, "part").withColumnRenamed(f"b_{by}", "b_name"), by)
-
-
-def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines", small: bool | None = None) -> DataFrame:
-    """Pearson chi-square test of independence on a complete contingency table
-    (every row × column pair present, zeros included).  Yates' correction is
-    applied only when dof = 1; with dof = 0 the statistic is 0 and p is 1.
-    One row per cell with expected counts and the repeated test result.
-
-    A small table is handled with whole-table windows in one partition.  On
-    a large one the margins are aggregations joined back (the column margin
-    is bounded by the number of columns and broadcast) and the statistic is
-    one distributed sum, so no step gathers all cells in one task.  ``cells``
-    is read more than once; pass a materialized table (one row per cell)."""
-    c_obs = F.col(count).cast("long")
-    small = _is_small(cells) if small is None else small
-    everything = Window.partitionBy()
-    if small:
-        n = F.sum(c_obs).over(everything).cast("double")
-        rt = F.sum(c_obs).over(Window.partitionBy(row))
-        ct = F.sum(c_obs).over(Window.partitionBy(column))
-        r = F.size(F.collect_set(row).over(everything))
-        c = F.size(F.collect_set(column).over(everything))
-        t = cells.select(
-            row, column, c_obs.alias("observed"), (rt.cast("double") * ct / n).alias("expected"), ((r - 1) * (c - 1)).cast("long").alias("dof")
-        )
-    else:
-        rows_total = cells.groupBy(row).agg(F.sum(c_obs).alias("_rt"))
-        cols_total = cells.groupBy(column).agg(F.sum(c_obs).alias("_ct"))
-        totals = cells.agg(
-            F.struct(
-                F.sum(c_obs).cast("double").alias("n"),
-                ((F.count_distinct(F.col(row)) - 1) * (F.count_distinct(F.col(column)) - 1)).cast("long").alias("dof"),
-            )
-        ).scalar()
-        with_margins = cells.join(rows_total, row).join(F.broadcast(cols_total), column)
-        t = with_margins.select(
-            row, column, c_obs.alias("observed"), (F.col("_rt").cast("double") * F.col("_ct") / totals["n"]).alias("expected")
-        ).withColumn("dof", totals["dof"])
-    diff = F.abs(F.col("observed") - F.col("expected"))
-    diff = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    t = t.withColumn("_term", F.try_divide(diff * diff, F.col("expected")))
-    stat = F.sum("_term").over(everything) if small else t.agg(F.sum("_term")).scalar()
-    out = t.withColumn("statistic", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(stat)).drop("_term")
-    out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
-    out = out.withColumn("significant", significant(F.col("p_value")))
-    return out.select(row, column, "observed", "expected", "statistic", "dof", "p_value", "significant")
+    ``moments`` holds one row per group, materialized if it is costly to compute."""
+    baselines = moments.select(*[F.col(c).alias(f"b_{c}") for c in (by, "n", "mean", "m2")])
+    return _baseline_tests(every_pair(baselines, moments).withColumnRenamed(f"b_{by}", "b_name"), by)
+
+
+def _margins(cells: DataFrame, row: str, column: str, count: str) -> tuple[DataFrame, DataFrame]:
+    """Row totals and column totals above 0, materialized."""
+    total = lambda key, name: cells.groupBy(key).agg(F.sum(count).cast("double").alias(name)).where(F.col(name) > 0)
+    return materialize(total(row, "_rt")), materialize(total(column, "_ct"))
+
+
+def _tested(cells: DataFrame, rows: DataFrame, columns: DataFrame, row: str, column: str, count: str) -> DataFrame:
+    known = join_dimension(join_dimension(cells.where(F.col(count) > 0), rows, row), columns, column)
+    # How many rows and columns there are, and the sums of their totals' inverses.
+    side = lambda df, total: df.agg(F.struct(F.count(total).alias("many"), F.sum(1 / F.col(total)).alias("inverse"), F.sum(total).alias("all"))).scalar()
+    known = known.withColumns({"_r": side(rows, "_rt"), "_c": side(columns, "_ct")})
+    expected = F.col("_rt") * F.col("_ct") / F.col("_r.all")
+    away = F.abs(F.col(count) - expected)
+    sums = known.groupBy("_r", "_c").agg(F.sum(away * away / expected).alias("present"), F.sum(expected).alias("expected"), F.max(away).alias("away"))
+    plain = F.col("present") + F.col("_r.all") - F.col("expected")
+    corrected = F.pow(F.greatest(F.col("away") - 0.5, F.lit(0.0)), 2) * F.col("_r.all") * F.col("_r.inverse") * F.col("_c.inverse")
+    dof = (F.col("_r.many") - 1) * (F.col("_c.many") - 1)
+    out = sums.select(F.when(dof == 0, 0.0).when(dof == 1, corrected).otherwise(plain).alias("statistic"), dof.alias("dof"))
+    return out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof"))).withColumn("significant", significant(F.col("p_value")))
+
+
+def chi_square_test(cells: DataFrame, row: str, column: str, count: str = "lines") -> DataFrame:
+    """Pearson chi-square test of independence in one row: ``statistic``, ``dof``,
+    ``p_value`` and ``significant``; no row if nothing was counted.
+
+    ``cells`` needs a row only for pairs that occur.  A pair that doesn't adds
+    its expected count, and all expected counts add up to the number of
+    observations.  With dof = 1, Yates' correction takes half an observation
+    off the difference, which is the same in all four cells.  With dof = 0 the
+    statistic is 0 and p is 1.  ``cells`` is read several times, so pass a
+    materialized table."""
+    return _tested(cells, *_margins(cells, row, column, count), row, column, count)
+
+
+def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") -> DataFrame:
+    """The table behind :func:`chi_square_test`: one row per cell of a complete
+    contingency table, with its expected count and the repeated test result."""
+    rows, columns = _margins(cells, row, column, count)
+    test = _tested(cells, rows, columns, row, column, count)
+    total = rows.agg(F.sum("_rt")).scalar()
+    out = join_dimension(join_dimension(cells, rows, row), columns, column)
+    out = out.withColumns({"_t": test.select(F.struct(*test.columns)).scalar(), "expected": F.col("_rt") * F.col("_ct") / total})
+    return out.select(row, column, F.col(count).cast("long").alias("observed"), "expected", "_t.statistic", "_t.dof", "_t.p_value", "_t.significant")
 
 
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:

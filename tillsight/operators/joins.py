@@ -20,6 +20,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 # Sub-keys per join key when the dimension is too large to broadcast.
 DEFAULT_SALT_BUCKETS = 32
 
+# Rows of one table that every row of another meets in one task.
+PAIR_ROWS = 1000
+
 _SALT = "__salt"
 
 
@@ -83,3 +86,14 @@ def join_dimension(
     salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(salt_buckets).cast("long")))
     salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
     return salted_fact.join(salted_dim, keys + [_SALT], how).drop(_SALT)
+
+
+def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row of ``left`` with each row of ``right``, two small materialized
+    tables without common columns.  The right one is dealt into parts of about
+    PAIR_ROWS rows, and the left one is sent to every part, so the pairs are
+    made in as many tasks."""
+    parts = 1 + right.count() // PAIR_ROWS
+    part = F.pmod(F.xxhash64(*right.columns), F.lit(parts)).cast("int")
+    copies = left.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return copies.join(right.withColumn("_part", part), "_part").drop("_part")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_index
 from tillsight.functions.stats import exact_total, tie_key
+from tillsight.operators.joins import every_pair
 from tillsight.operators.quantiles import describe_groups
 from tillsight.session import materialize
 
@@ -252,13 +253,10 @@ def peak_hour_share(sales: DataFrame, by: str = "store_location", start: int = 7
 
 
 def contingency_table(sales: DataFrame, row: str = "store_location", column: str = "product_category") -> DataFrame:
-    """Line counts for every (row, column) pair of the observed margins, absent
-    pairs 0.  The grid is built by exploding the (small) list of column values
-    onto each row value."""
+    """Line counts for every (row, column) pair of the observed margins, absent pairs 0."""
     valid = sales.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    counts = valid.groupBy(row, column).agg(F.count(F.lit(1)).alias("lines"))
-    column_values = counts.agg(F.sort_array(F.collect_set(column)).alias("v")).scalar()
-    grid = counts.select(row).distinct().withColumn(column, F.explode(column_values))
+    counts = materialize(valid.groupBy(row, column).agg(F.count(F.lit(1)).alias("lines")))
+    grid = every_pair(counts.select(row).distinct(), counts.select(column).distinct())
     return grid.join(counts, [row, column], "left").select(row, column, F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
 
 

@@ -224,22 +224,17 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def anova_by_store(spark: SparkSession, root: str) -> DataFrame:
     """One-way ANOVA of the line amount across stores."""
-    small = stores_fit_one_task(spark, root)
-    return I.anova(materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=small), small=small)
+    return I.anova(materialize(I.group_moments(sales(spark, root), "store_location")))
 
 
 def ttest_vs_baseline_store(spark: SparkSession, root: str) -> DataFrame:
     """Pooled t-tests of the top-revenue store against every other store."""
-    small = stores_fit_one_task(spark, root)
-    moments = materialize(I.group_moments(sales(spark, root), "store_location"), single_partition=small)
-    return I.ttest_vs_baseline(moments, "store_location", small=small)
+    return I.ttest_vs_baseline(materialize(I.group_moments(sales(spark, root), "store_location")), "store_location")
 
 
 def chi_square_store_category(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square test of independence of store and product category."""
-    small = stores_fit_one_task(spark, root)
-    cells = materialize(M.contingency_table(sales(spark, root), "store_location", "product_category"), single_partition=small)
-    return I.chi_square(cells, "store_location", "product_category", "lines", small=small)
+    return I.chi_square(materialize(M.contingency_table(sales(spark, root))), "store_location", "product_category")
 
 
 def peak_vs_offpeak(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,8 @@ from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
-from tillsight.plans.base import sales, stores_fit_one_task
+from tillsight.operators.quantiles import exact_quantiles
+from tillsight.plans.base import sales
 from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table
 
@@ -73,7 +74,7 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     """One row of headline figures for the chain, from one pass over sales."""
     cols = list(INSIGHT_LEVELS.values())
     n = len(cols)
-    cells = _materialize(insight_cells(sales_rows))
+    cells = materialize(insight_cells(sales_rows))
 
     def at(level: str):
         c = INSIGHT_LEVELS[level]
@@ -95,10 +96,11 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     def named(k, v):
         return F.struct(k.alias("name"), v.alias("value"))
 
+    amounts = cells.where(at("amount")).select(amount.alias("value"), lines.alias("n"))
+    median = exact_quantiles(amounts, [0.5]).select(F.col("quantiles")[0]).scalar()
     figures = cells.agg(
         F.max(F.when(total, F.col("_sum"))).alias("total_revenue"),
         F.max(F.when(total, F.try_divide(F.col("_sum"), F.col("_n")))).alias("avg_amount"),
-        F.percentile(F.when(at("amount"), amount), F.lit(0.5), F.when(at("amount"), lines)).alias("median_amount"),
         pick("store", named(s, r), F.struct(-exact, s)).alias("best"),
         F.max_by(F.when(at("store"), named(s, r)), F.when(at("store"), F.struct(-exact, s))).alias("worst"),
         pick("category", named(c, r), F.struct(-exact, c)).alias("cat"),
@@ -114,7 +116,7 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     return figures.select(
         "total_revenue",
         "avg_amount",
-        "median_amount",
+        median.alias("median_amount"),
         F.col("best.name").alias("best_store"),
         F.col("best.value").alias("best_store_revenue"),
         F.col("worst.name").alias("worst_store"),
@@ -130,29 +132,25 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     )
 
 
-def significance_tests(sales_rows: DataFrame, small: bool | None = None) -> DataFrame:
+def significance_tests(sales_rows: DataFrame) -> DataFrame:
     """Every significance test of the analysis as (test, subject, statistic,
-    p_value, significant) rows, from one aggregation of sales rows.
-    ``small`` says the number of stores is small (None: measure it)."""
+    p_value, significant) rows, from one aggregation of sales rows."""
     store, cat = "store_location", "product_category"
     flagged = sales_rows.withColumns({"_peak": is_peak_hour("hour"), "_weekend": is_weekend("transaction_date")})
-    cells = _materialize(
+    cells = materialize(
         flagged.groupBy(store, cat, "_peak", "_weekend").agg(*I.moment_columns("total_amount"), F.count(F.lit(1)).alias("lines"))
     )
     named = cells.where(F.col(store).isNotNull())
-    by_store = I.merge_moments(named, store)
+    by_store = materialize(I.merge_moments(named, store))
 
-    a = I.anova(by_store, small=small).select(
+    a = I.anova(by_store).select(
         F.lit("anova").alias("test"), F.lit("all stores").alias("subject"), F.col("f_statistic").alias("statistic"), "p_value"
     )
-    t = I.ttest_vs_baseline(by_store, store, small=small).select(
+    t = I.ttest_vs_baseline(by_store, store).select(
         F.lit("t_test").alias("test"), F.col("other_store").alias("subject"), F.col("t_statistic").alias("statistic"), "p_value"
     )
-    grid_counts = named.where(F.col(cat).isNotNull()).groupBy(store, cat).agg(F.sum("lines").alias("lines"))
-    cat_values = grid_counts.agg(F.sort_array(F.collect_set(cat))).scalar()
-    grid = grid_counts.select(store).distinct().withColumn(cat, F.explode(cat_values))
-    complete = grid.join(grid_counts, [store, cat], "left").select(store, cat, F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
-    chi = I.chi_square(complete, store, cat, "lines", small=small).agg(F.first("statistic").alias("statistic"), F.first("p_value").alias("p_value"))
+    pairs = materialize(named.where(F.col(cat).isNotNull()).groupBy(store, cat).agg(F.sum("lines").alias("lines")))
+    chi = I.chi_square_test(pairs, store, cat)
     chi = chi.select(F.lit("chi_square").alias("test"), F.lit("store x category").alias("subject"), "statistic", "p_value")
 
     def side(df: DataFrame, flag: str, by) -> DataFrame:
@@ -204,7 +202,7 @@ def sales_insights_report(spark: SparkSession, root: str) -> DataFrame:
 
 def significance_report(spark: SparkSession, root: str) -> DataFrame:
     """All significance tests, written as a table under the shared folder."""
-    return _write_report(significance_tests(sales(spark, root), small=stores_fit_one_task(spark, root)), "significance-report")
+    return _write_report(significance_tests(sales(spark, root)), "significance-report")
 
 
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
