@@ -5,7 +5,7 @@ Each job takes (spark, folder of Parquet tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-from tillsight.plans import analysis, forecasting, ingest, reports, streams
+from tillsight.plans import analysis, forecasting, ingest, reports, streams, warehouse
 
 JOBS = {
     # Sales rows and breakdowns
@@ -94,6 +94,9 @@ JOBS = {
     "significance_report": reports.significance_report,
     "forecast_report": reports.forecast_report,
     "store_forecast_report": reports.store_forecast_report,
+    "revenue_alerts": reports.revenue_alerts,
+    "staffing_plan": reports.staffing_plan,
+    "restated_days_report": warehouse.restated_days_report,
     # Streaming
     "stream_pos_ingest": streams.stream_pos_ingest,
     "stream_store_daily_revenue": streams.stream_store_daily_revenue,

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tillsight.functions.calendar import day_name, future_dates
 from tillsight.operators.timeseries import calendar_features, chronological_split
+from tillsight.session import materialize
 
 FEATURES = ["day_number", "day_of_week", "is_weekend", "week_number"]
 # Singular values of the feature covariance below this share of the largest
@@ -176,13 +177,14 @@ def regression_metrics(scored: DataFrame, by=()) -> DataFrame:
     )
 
 
-def forecast(daily: DataFrame, model: DataFrame, horizon: int = 7, by=(), date: str = "date") -> DataFrame:
+def forecast(daily: DataFrame, model: DataFrame, horizon: int = 7, by=(), date: str = "date", last_date: F.Column | None = None) -> DataFrame:
     """Predictions for the ``horizon`` dates after each series' last observed
-    date, with day_number counted from the series' first observed date.  No
-    refit and no clipping."""
+    date, or after ``last_date``, with day_number counted from the series'
+    first observed date.  No refit and no clipping."""
     by = list(by)
     ends = [F.min(date).alias("first_date"), F.max(date).alias("last_date")]
     span = daily.groupBy(*by).agg(*ends) if by else daily.agg(*ends)
+    span = span.withColumn("last_date", last_date) if last_date is not None else span
     days = span.select(*by, "first_date", F.explode(future_dates(F.col("last_date"), horizon)).alias("date"))
     feats = calendar_features(days, by=by, origin="first_date")
     pred = predict(feats, model, by=by, name="predicted_revenue")
@@ -233,6 +235,61 @@ def compare_methods(daily: DataFrame, by=("store_location",), horizon: int = 7,
     )
 
 
+def unusual_days(daily: DataFrame, by: str = "store_id", least_days: int = 28, factor: float = 3.0) -> DataFrame:
+    """Days on which a series is missing or far from what was expected of it.
+
+    For each calendar month, the model is fitted to all the days of a series
+    before it, if there are ``least_days`` of them, and predicts every date of
+    the month on which any series has a row.  ``typical_error`` is the mean
+    absolute error on the fitted days.  Returned are days without a row
+    (``missing``, with a revenue of 0) and those with an error above ``factor``
+    times that.  So no prediction knows its own month, and days on which all
+    series are closed are not expected.
+
+    ``daily`` (``by``, date, revenue) is read several times; pass a materialized table."""
+    keys = [by, "month"]
+    dates = daily.select("date", F.trunc("date", "month").alias("month")).distinct()
+    months = dates.agg(F.collect_set("month")).scalar()  # bounded by the calendar
+    rows = calendar_features(daily, by=[by]).drop("month").withColumn("_months", months)
+    # Each day teaches the models of all later months.
+    known = rows.withColumn("month", F.explode(F.filter("_months", lambda m: m > F.col("date")))).drop("_months")
+    stats = fit_stats(known, by=keys)
+    model = solve_model(stats.where(F.col("n") >= least_days), by=keys).drop("n")
+    fitted = predict(known, model, by=keys)
+    typical = fitted.groupBy(*keys).agg(F.avg(F.abs(F.col("revenue") - F.col("predicted"))).alias("typical_error"))
+    first = daily.groupBy(by).agg(F.min("date").alias("first_date"))
+    days = typical.join(first, by).join(dates, "month").join(daily.select(by, "date", "revenue"), [by, "date"], "left")
+    days = days.withColumns({"missing": F.col("revenue").isNull(), "revenue": F.coalesce("revenue", F.lit(0.0)), "_month": F.col("month")})
+    scored = predict(calendar_features(days, by=[by], origin="first_date").withColumn("month", F.col("_month")), model, by=keys, name="predicted_revenue")
+    far = F.abs(F.col("revenue") - F.col("predicted_revenue")) > factor * F.col("typical_error")
+    return scored.where(F.col("missing") | far).select(by, "date", "revenue", "predicted_revenue", "typical_error", "missing")
+
+
+def hourly_plan(lines: DataFrame, by: str = "store_id", horizon: int = 7, test_fraction: float = 0.2) -> DataFrame:
+    """Sale lines to expect per hour after the last date of all lines, and each hour's share of the whole plan.
+
+    ``lines`` holds ``by``, ``date`` and ``hour``.  Each series' daily number of
+    lines is forecast by its own calendar model (below 0 becomes 0) and split by
+    the hours of its past lines on the same weekday, or on all weekdays if
+    there are none.  Lines without an hour count for the day only.  Series
+    without training days are absent."""
+    cells = materialize(lines.groupBy(by, "date", "hour").agg(F.count(F.lit(1)).alias("n")))
+    daily = materialize(cells.groupBy(by, "date").agg(F.sum("n").cast("double").alias("revenue")))
+    inputs = chronological_split(calendar_features(daily, by=[by]), test_fraction, by=[by])
+    model = fit_linear_model(inputs.where(F.col("split") == "train"), by=[by])
+    ahead = forecast(daily, model, horizon, by=[by], last_date=daily.agg(F.max("date")).scalar())
+    ahead = ahead.select(by, "date", F.weekday("date").alias("weekday"), F.greatest("predicted_revenue", F.lit(0.0)).alias("lines"))
+
+    hours = cells.where("hour IS NOT NULL").groupBy(by, "hour", F.weekday("date").alias("weekday")).agg(F.sum("n").alias("n"))
+    hours = hours.groupBy(by, "hour").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("weekday", "n"))).alias("on"))
+    planned = ahead.join(hours, by).withColumn("n", F.coalesce(F.col("on")[F.col("weekday")], F.lit(0)))
+    day = Window.partitionBy(by, "date")
+    share = F.when(F.sum("n").over(day) > 0, F.try_divide("n", F.sum("n").over(day))).otherwise(F.try_divide("total", F.sum("total").over(day)))
+    planned = planned.withColumn("expected_lines", F.col("lines") * share)
+    whole = F.sum("expected_lines").over(Window.partitionBy(by))
+    return planned.select(by, "date", "hour", "expected_lines", F.try_divide("expected_lines", F.when(whole != 0, whole)).alias("staff_share"))
+
+
 def naive_forecast(daily: DataFrame, by: str = "store_location", horizon: int = 7) -> DataFrame:
     """Mean daily revenue of each series over the days it traded, times the horizon."""
     return daily.groupBy(by).agg(F.avg("revenue").alias("avg_daily_revenue")).withColumn(

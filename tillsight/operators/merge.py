@@ -43,6 +43,16 @@ def upsert_lines(current: DataFrame, batch: DataFrame, key: str = "transaction_i
     return kept.select(*FACT_COLUMNS).unionByName(winners)
 
 
+def line_changes(current: DataFrame, batch: DataFrame, key: str = "transaction_id") -> tuple[DataFrame, DataFrame]:
+    """The lines that a batch takes out of the fact, and those it puts in (both materialized).
+
+    A line that stays as it was is in neither.  So ``current`` without the first
+    and with the second is what :func:`upsert_lines` returns."""
+    winners = materialize(latest_lines(batch, key))
+    replaced = materialize(join_dimension(current.select(*FACT_COLUMNS), winners.select(key), key, how="left_semi", salt_buckets=1))
+    return materialize(replaced.exceptAll(winners)), materialize(winners.exceptAll(replaced))
+
+
 def new_store_pairs(stores: DataFrame, batch: DataFrame) -> DataFrame:
     """(store_id, store_location) pairs of the batch that the store table lacks.
 

@@ -17,16 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, is_weekend, weekday_index
+from tillsight.functions.calendar import WEEKDAY_NAMES, hour_of_day, is_peak_hour, is_weekend, weekday_index
 from tillsight.functions.stats import significant
 from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
+from tillsight.operators.joins import join_dimension
 from tillsight.operators.quantiles import exact_quantiles
+from tillsight.operators.star import line_amount
 from tillsight.plans.base import sales
 from tillsight.session import materialize, run_dir
 from tillsight.sources.sinks import read_current, replace_table
+from tillsight.sources.tables import read_table
 
 REPORT_COLUMNS = ["test", "subject", "statistic", "p_value", "significant"]
 
@@ -218,3 +221,21 @@ def store_forecast_report(spark: SparkSession, root: str) -> DataFrame:
     7-day forecast in one row, written as a table under the shared folder."""
     daily = materialize(M.store_daily_revenue(sales(spark, root)))
     return _write_report(forecast_summary_rows(daily, by=["store_location"]), "store-forecast-report")
+
+
+def revenue_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Store days that are missing or far from the revenue that a model of the
+    months before predicts, written as a table under the shared folder."""
+    known = read_table(spark, root, "shop_stores").select("store_id").distinct()
+    lines = join_dimension(read_table(spark, root, "shop_transactions"), known, "store_id", "left_semi")
+    priced = join_dimension(lines, read_table(spark, root, "shop_products").select("product_id", "unit_price"), "product_id")
+    daily = M.daily_sales(priced.withColumn("total_amount", line_amount()), by=["store_id"]).select("store_id", "date", "revenue")
+    return _write_report(FC.unusual_days(materialize(daily)), "revenue-alerts")
+
+
+def staffing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines that each store should expect per hour of the coming seven
+    days, written as a table under the shared folder."""
+    known = read_table(spark, root, "shop_stores").select("store_id").distinct()
+    lines = join_dimension(read_table(spark, root, "shop_transactions").where("transaction_date IS NOT NULL"), known, "store_id", "left_semi")
+    return _write_report(FC.hourly_plan(lines.select("store_id", F.col("transaction_date").alias("date"), hour_of_day("transaction_time").alias("hour"))), "staffing-plan")

@@ -8,18 +8,16 @@ failed run leaves the previous version readable and unchanged.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import join_dimension
-from tillsight.operators.merge import new_store_pairs, upsert_lines
+from tillsight.operators.merge import line_changes, new_store_pairs, upsert_lines
 from tillsight.operators.metrics import units_sum
 from tillsight.operators.star import line_amount
-from tillsight.session import materialize
-from tillsight.sources.sinks import publish, read_current, replace_table, write_version
-from tillsight.sources.tables import STORES_SCHEMA, TRANSACTIONS_SCHEMA
+from tillsight.session import materialize, run_dir
+from tillsight.sources.sinks import publish, read_current, read_member, replace_table, replace_tables, write_version
+from tillsight.sources.tables import STORES_SCHEMA, TRANSACTIONS_SCHEMA, read_table
 
 
 def merge_batch(batch: DataFrame, fact_table: str, store_table: str | None = None) -> DataFrame:
@@ -57,27 +55,77 @@ def product_prices(products: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def daily_category_sales(fact: DataFrame, prices: DataFrame) -> DataFrame:
+# What daily figures are kept by; prices and categories are joined to these when read.
+UNIT_KEYS = ["transaction_date", "store_id", "product_id"]
+
+
+def daily_units(lines: DataFrame) -> DataFrame:
+    """Lines and units per sale date, store and product: whole numbers, so changes add up exactly."""
+    return lines.groupBy(*UNIT_KEYS).agg(F.count(F.lit(1)).alias("lines"), units_sum().alias("items_sold"))
+
+
+def changed_units(units: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """:func:`daily_units` after some lines were taken out and others put in."""
+    less = daily_units(removed).select(*UNIT_KEYS, (-F.col("lines")).alias("lines"), (-F.col("items_sold")).alias("items_sold"))
+    both = units.unionByName(less).unionByName(daily_units(added))
+    return both.groupBy(*UNIT_KEYS).agg(F.sum("lines").alias("lines"), F.sum("items_sold").alias("items_sold")).where("lines > 0")
+
+
+def daily_category_sales(units: DataFrame, prices: DataFrame) -> DataFrame:
     """Lines, units and revenue per sale date, store and product category."""
-    dated = fact.where(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
+    dated = units.where(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
     return (
         join_dimension(dated, prices, "product_id")
         .groupBy("transaction_date", "store_id", "product_category")
-        .agg(F.count(F.lit(1)).alias("lines"), units_sum().alias("items_sold"), F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("revenue"))
+        .agg(F.sum("lines").alias("lines"), F.sum("items_sold").alias("items_sold"), F.coalesce(F.sum(line_amount("items_sold")), F.lit(0.0)).alias("revenue"))
     )
 
 
-def refresh_dashboard(batch: DataFrame, products: DataFrame, fact_table: str, figures_table: str) -> DataFrame:
-    """Merges ``batch`` into the fact and brings the daily figures by store and
-    category up to date; returns the figures as published.
+def refresh_dashboard(batch: DataFrame, products: DataFrame, warehouse: str) -> DataFrame:
+    """Merges ``batch`` into the sale lines of ``warehouse`` and brings the daily
+    figures by store and category up to date; returns the figures as published.
 
-    The figures are made anew from the merged fact: a batch can move old lines
-    and change the mean prices of products, and thereby any day.  Both tables
-    are written before either is published."""
+    The warehouse is a folder written by :func:`replace_tables` with the table
+    ``transactions``.  Beside it lie ``daily_units`` and ``daily_category_sales``.
+    The units of replaced lines are taken off and those of new lines added, so
+    the old lines are summed up on the first refresh only.  Revenue is made from
+    units and prices, as a batch can change the mean price of a product and
+    thereby any day.  All tables are published in one step."""
     spark = batch.sparkSession
-    merged = write_version(upsert_lines(read_current(spark, fact_table, TRANSACTIONS_SCHEMA), batch), fact_table)
-    fact = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(os.path.join(fact_table, merged))
-    figures = write_version(daily_category_sales(fact, materialize(product_prices(products, batch))), figures_table)
-    publish(spark, fact_table, merged)
-    publish(spark, figures_table, figures)
-    return read_current(spark, figures_table)
+    fact = read_member(spark, warehouse, "transactions")
+    removed, added = line_changes(fact, batch)
+    units = read_member(spark, warehouse, "daily_units")
+    units = materialize(changed_units(daily_units(fact) if units is None else units, removed, added))
+    figures = daily_category_sales(units, materialize(product_prices(products, batch)))
+    replace_tables({"transactions": upsert_lines(fact, batch), "daily_units": units, "daily_category_sales": figures}, warehouse)
+    return read_member(spark, warehouse, "daily_category_sales")
+
+
+def restated_days(fact: DataFrame, batch: DataFrame, products: DataFrame) -> DataFrame:
+    """Days already reported whose sale lines a batch changes, with revenue before and after.
+
+    Reported are all days up to the last one of ``fact``.  One row per store and
+    such day with a line removed or added; a line that moves to another day or
+    store shows in both places."""
+    day = ["store_id", "transaction_date"]
+    removed, added = line_changes(fact, batch)
+    flagged = removed.withColumn("_new", F.lit(False)).unionByName(added.withColumn("_new", F.lit(True)))
+    last = fact.agg(F.max("transaction_date")).scalar()
+    reported = flagged.where(F.col("store_id").isNotNull() & (F.col("transaction_date") <= last))
+    changes = materialize(reported.groupBy(*day).agg(F.count_if(~F.col("_new")).alias("lines_removed"), F.count_if("_new").alias("lines_added")))
+    before = materialize(daily_units(join_dimension(fact, changes.select(*day), day, "left_semi")))
+    after = changed_units(before, removed, added)
+    units = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    priced = join_dimension(units, materialize(product_prices(products, batch)).select("product_id", "unit_price"), "product_id")
+    total = lambda new: F.coalesce(F.sum(F.when(F.col("_new") == new, line_amount("items_sold"))), F.lit(0.0))
+    revenue = priced.groupBy(*day).agg(total(False).alias("old_revenue"), total(True).alias("new_revenue"))
+    out = changes.join(revenue, day, "left").fillna(0.0, ["old_revenue", "new_revenue"])
+    return out.withColumn("revenue_change", F.col("new_revenue") - F.col("old_revenue"))
+
+
+def restated_days_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reported store days that the till exports change, written as a table under the shared folder."""
+    fact, batch, products = (read_table(spark, root, name) for name in ("shop_transactions", "pos_lines", "shop_products"))
+    table = run_dir(spark, "restated-days")
+    replace_table(restated_days(fact, batch, products), table)
+    return read_current(spark, table)

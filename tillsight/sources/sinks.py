@@ -119,6 +119,25 @@ def publish(spark: SparkSession, table: str, version: str) -> None:
     _write_text_atomically(spark, os.path.join(table, _CURRENT), version)
 
 
+def replace_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Writes several tables as the new version of ``folder`` and publishes them in one step.
+
+    Readers (:func:`read_member`) see either all old tables or all new ones."""
+    spark = next(iter(tables.values())).sparkSession
+    version = _next_version(spark, folder)
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, version, name))
+    publish(spark, folder, version)
+
+
+def read_member(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One table of the published version of ``folder``, or None if it has no such table."""
+    version = current_version(spark, folder)
+    path = os.path.join(folder, version, name) if version else folder
+    p, fs = _jvm_path(spark, path)
+    return spark.read.parquet(path) if version and fs.exists(p) else None
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None, **options) -> None:
     """Plain write to any file format, catalog table (``fmt="table"``) or JDBC."""
     if fmt == "table":
