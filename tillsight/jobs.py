@@ -36,6 +36,7 @@ JOBS = {
     "store_weekly_revenue": analysis.store_weekly_revenue,
     "product_price_mix": analysis.product_price_mix,
     "revenue_change_drivers": analysis.revenue_change_drivers,
+    "price_change_impact": analysis.price_change_impact,
     "calendar_columns": analysis.calendar_columns,
     "approx_distinct_products_by_store": analysis.approx_distinct_products_by_store,
     "approx_amount_quantiles_by_store": analysis.approx_amount_quantiles_by_store,
@@ -74,6 +75,7 @@ JOBS = {
     "ingestion_report": ingest.ingestion_report_job,
     "quarantine_pos_lines": ingest.quarantine_pos_lines,
     "clean_pos_lines": ingest.clean_pos_lines,
+    "label_history": ingest.label_history,
     "ingest_pos_workbooks": ingest.ingest_pos_workbooks,
     "store_dimension": ingest.store_dimension_job,
     "product_dimension": ingest.product_dimension_job,
@@ -96,6 +98,7 @@ JOBS = {
     "store_forecast_report": reports.store_forecast_report,
     "revenue_alerts": reports.revenue_alerts,
     "staffing_plan": reports.staffing_plan,
+    "weekly_trading_report": reports.weekly_trading_report,
     "restated_days_report": warehouse.restated_days_report,
     # Streaming
     "stream_pos_ingest": streams.stream_pos_ingest,

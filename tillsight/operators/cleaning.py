@@ -48,8 +48,8 @@ def _most_frequent(label: str, count: str) -> F.Column:
     return F.min_by(label, F.struct(-F.col(count), F.col(label)))
 
 
-def _clean_label(lines: DataFrame, label: str, owner: str) -> DataFrame:
-    """Gives one label column a single spelling per text and fills its nulls."""
+def _clean_label(lines: DataFrame, label: str, owner: str, fill: bool) -> DataFrame:
+    """Gives one label column a single spelling per text and, with ``fill``, a value where it is null."""
     text = F.trim(label)
     lines = lines.withColumn(label, F.when(text != "", text))
     # Upper case first: some letters share a capital but not a small letter.
@@ -57,20 +57,23 @@ def _clean_label(lines: DataFrame, label: str, owner: str) -> DataFrame:
     counts = materialize(lines.where(F.col(label).isNotNull()).groupBy(owner, "_folded", label).agg(F.count(F.lit(1)).alias("_n")))
     per_text = counts.groupBy("_folded", label).agg(F.sum("_n").alias("_n"))
     spelling = materialize(per_text.groupBy("_folded").agg(_most_frequent(label, "_n").alias("_spelling")))
+    if not fill:
+        return join_dimension(lines, spelling, "_folded", "left").withColumn(label, F.col("_spelling")).drop("_folded", "_spelling")
     per_owner = counts.groupBy(owner, "_folded").agg(F.sum("_n").alias("_n")).join(spelling, "_folded")
     usual = materialize(per_owner.groupBy(owner).agg(_most_frequent("_spelling", "_n").alias("_usual")))
     joined = join_dimension(join_dimension(lines, spelling, "_folded", "left"), usual, owner, "left")
     return joined.withColumn(label, F.coalesce("_spelling", "_usual")).drop("_folded", "_spelling", "_usual")
 
 
-def clean_labels(lines: DataFrame, owners: dict = LABEL_OWNERS) -> DataFrame:
+def clean_labels(lines: DataFrame, owners: dict = LABEL_OWNERS, fill: bool = True) -> DataFrame:
     """Cleans each label column of ``owners`` (label column -> key column).
 
     Outer spaces go and empty text becomes null.  Texts that differ only in
     case take their most frequent spelling.  A null label then takes the most
-    frequent label of its key, and stays null if the key has none."""
+    frequent label of its key, and stays null if the key has none; without
+    ``fill`` it stays null anyway."""
     for label, owner in owners.items():
-        lines = _clean_label(lines, label, owner)
+        lines = _clean_label(lines, label, owner, fill)
     return lines
 
 
@@ -81,6 +84,25 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return cleaned.withColumns({"transaction_time": F.lpad("transaction_time", 8, "0"), "total_amount": line_amount()}).select(*CLEAN_COLUMNS)
 
 
+def label_history(lines: DataFrame, owners: dict = LABEL_OWNERS) -> DataFrame:
+    """Which label each store and product had on which dates, from raw till lines.
+
+    The label of a day is the most frequent one among the day's lines, cleaned
+    but not filled.  One row per unbroken run of an id's observed dates with the
+    same label: ``attribute`` (the label column), ``id``, ``label``,
+    ``valid_from`` and ``valid_to``, the day before the id's next run or null.
+    So from its first ``valid_from`` on, an id has one label for every date."""
+    cleaned = clean_labels(materialize(current_lines(lines)), owners, fill=False)
+    labels = F.array(*[F.struct(F.lit(label).alias("attribute"), F.col(owner).alias("id"), F.col(label).alias("label")) for label, owner in owners.items()])
+    seen = cleaned.select(F.col("transaction_date").alias("date"), F.inline(labels)).where("label IS NOT NULL")
+    counts = seen.groupBy("attribute", "id", "date", "label").agg(F.count(F.lit(1)).alias("_n"))
+    days = counts.groupBy("attribute", "id", "date").agg(_most_frequent("label", "_n").alias("label"))
+    # One row per id and day: bounded by the calendar.
+    upwards = Window.partitionBy("attribute", "id").orderBy("date")
+    starts = days.withColumn("_before", F.lag("label").over(upwards)).where(~F.col("label").eqNullSafe(F.col("_before")))
+    return starts.select("attribute", "id", "label", F.col("date").alias("valid_from"), F.date_sub(F.lead("date").over(upwards), 1).alias("valid_to"))
+
+
 def revenue_change_drivers(lines: DataFrame, by: str = "store_id") -> DataFrame:
     """Splits each group's month-over-month revenue change into three effects.
 

@@ -195,6 +195,45 @@ def chi_square(cells: DataFrame, row: str, column: str, count: str = "lines") ->
     return out.select(row, column, F.col(count).cast("long").alias("observed"), "expected", "_t.statistic", "_t.dof", "_t.p_value", "_t.significant")
 
 
+def price_change_impact(lines: DataFrame, change_date: str) -> DataFrame:
+    """Demand for products whose list price changed, against those whose price stayed.
+
+    ``lines`` are split into those before ``change_date`` and all others.  A
+    product's list price in a period is its most frequent price, ties to the
+    higher.  Of the products sold in both periods, those with one list price
+    are the controls; the others are returned.  ``expected_lines`` is what they
+    would have sold had they grown like all controls together, and
+    ``revenue_effect`` the revenue beyond that growth.  The p-value is that of
+    a chi-square test with Yates' correction on the lines of the product and of
+    the controls, before and after.  Without controls these columns are null."""
+    after = F.coalesce(F.col("transaction_date") >= F.lit(change_date).cast("date"), F.lit(True))
+    prices = lines.groupBy("product_id", after.alias("after"), "unit_price").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
+    periods = prices.groupBy("product_id", "after").agg(F.max_by("unit_price", F.struct("n", "unit_price")).alias("price"), F.sum("n").alias("lines"), F.sum("revenue").alias("revenue"))
+    side = lambda name, flag: F.max(F.when(F.col("after") == flag, F.struct("price", "lines", "revenue"))).alias(name)
+    products = materialize(periods.groupBy("product_id").agg(side("old", False), side("new", True)).where("old IS NOT NULL AND new IS NOT NULL"))
+    same = F.col("old.price") == F.col("new.price")
+    controls = products.where(same).agg(F.struct(F.sum("old.lines").alias("before"), F.sum("new.lines").alias("after"))).scalar()
+    found = products.where(~same).withColumn("_c", controls)
+
+    before, now, c0, c1 = (F.col(c).cast("double") for c in ("old.lines", "new.lines", "_c.before", "_c.after"))
+    growth, total = c1 / c0, before + now + c0 + c1
+    # In a 2 x 2 table all four counts are equally far from what is expected.
+    away = F.greatest(F.abs(before * c1 - now * c0) / total - 0.5, F.lit(0.0))
+    statistic = F.when(c0.isNotNull(), away * away * F.pow(total, 3) / ((before + now) * (c0 + c1) * (before + c0) * (now + c1)))
+    out = found.select(
+        "product_id",
+        F.col("old.price").alias("old_price"),
+        F.col("new.price").alias("new_price"),
+        F.col("old.lines").alias("lines_before"),
+        F.col("new.lines").alias("lines_after"),
+        (before * growth).alias("expected_lines"),
+        ((now / (before * growth) - 1) * 100).alias("demand_change_pct"),
+        (F.col("new.revenue") - F.col("old.revenue") * growth).alias("revenue_effect"),
+        chi2_upper_tail(statistic, F.lit(1)).alias("p_value"),
+    )
+    return out.withColumn("significant", significant(F.col("p_value")))
+
+
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns`` over the rows
     where both are non-null.  Null when fewer than two such rows or either

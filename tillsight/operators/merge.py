@@ -21,15 +21,15 @@ from tillsight.sources.tables import FACT_COLUMNS
 ARRIVAL_ORDER = ["exported_at", "source_file", "source_row"]
 
 
-def latest_lines(batch: DataFrame, key: str = "transaction_id", order=ARRIVAL_ORDER) -> DataFrame:
+def latest_lines(batch: DataFrame, key: str = "transaction_id", order=ARRIVAL_ORDER, columns=FACT_COLUMNS) -> DataFrame:
     """The winning line of each id: the one that comes last in ``order``.
 
     ``max_by`` is computed as a partial aggregate, so an id with many
     corrections is reduced on the map side."""
-    fields = [c for c in FACT_COLUMNS if c != key]
+    fields = [c for c in columns if c != key]
     ordering = F.struct(*[F.col(c) for c in order])
     win = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*fields), ordering).alias("w"))
-    return win.select(key, *[F.col(f"w.{c}").alias(c) for c in fields]).select(*FACT_COLUMNS)
+    return win.select(key, *[F.col(f"w.{c}").alias(c) for c in fields]).select(*columns)
 
 
 def upsert_lines(current: DataFrame, batch: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -19,6 +19,7 @@ from tillsight.functions.calendar import WEEKDAY_NAMES, is_peak_hour, weekday_in
 from tillsight.functions.stats import exact_total, tie_key
 from tillsight.operators.joins import every_pair
 from tillsight.operators.quantiles import describe_groups
+from tillsight.operators.star import line_amount
 from tillsight.session import materialize
 
 
@@ -363,6 +364,26 @@ def weekly_group_revenue(sales: DataFrame, by: str = "store_location") -> DataFr
     return out.withColumn("change_pct", change).select(by, "week_start", "lines", "items_sold", "revenue", "prev_revenue", "change_pct")
 
 
+def trading_week(lines: DataFrame, rejected: DataFrame, week_start: str, by: str = "store_id") -> DataFrame:
+    """A week's units and revenue per group, against the week before and the same week a year ago.
+
+    ``lines`` are priced sale lines; lines count by their date of sale.  A year
+    ago is 364 days, so that weekdays match.  ``rejected`` has a row of ``by``
+    for every file that could not be read: groups with such files are listed
+    too, as their figures may be too low."""
+    day = F.datediff("transaction_date", F.lit(week_start).cast("date"))
+    weeks = {"revenue": 0, "prev_revenue": -7, "year_ago_revenue": -364}
+    within = lambda first: day.between(first, first + 6)
+    lines = lines.where(F.col(by).isNotNull() & (within(0) | within(-7) | within(-364)))
+    sums = lines.groupBy(by).agg(
+        F.sum(F.when(within(0), F.col("transaction_qty"))).alias("items_sold"), *[F.sum(F.when(within(first), line_amount())).alias(name) for name, first in weeks.items()]
+    )
+    files = rejected.where(F.col(by).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("rejected_files"))
+    out = sums.join(files, by, "full").fillna(0, ["items_sold", *weeks, "rejected_files"])
+    change = lambda past: F.try_divide(F.col("revenue") - F.col(past), F.when(F.col(past) != 0, F.col(past))) * 100.0
+    return out.select(by, "items_sold", *weeks, change("prev_revenue").alias("change_pct"), change("year_ago_revenue").alias("year_change_pct"), "rejected_files")
+
+
 # Promotion tiers recognised in charged prices, as fractions off the list price.
 PROMOTION_TIERS = [0.10, 0.15, 0.50]
 

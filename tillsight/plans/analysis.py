@@ -255,3 +255,9 @@ def store_pairwise_ttests(spark: SparkSession, root: str) -> DataFrame:
 def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Each store's month-over-month revenue change, split into volume, price and product mix."""
     return revenue_drivers(current_lines(read_table(spark, root, "pos_lines")))
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What the list price changes of 1 August 2024 did to demand and revenue."""
+    lines = current_lines(read_table(spark, root, "pos_lines"))
+    return I.price_change_impact(lines.withColumn("total_amount", line_amount()), "2024-08-01")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillsight.operators import quality as Q
 from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.cleaning import label_history as history_of_labels
 from tillsight.operators.star import line_amount, product_dimension, store_dimension, transaction_fact
 from tillsight.plans.base import pos_lines, sales
 from tillsight.operators.joins import join_dimension
@@ -89,6 +90,14 @@ def ingest_pos_exports(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def decoded_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The sale lines of spreadsheets, named by ``workbook_id``; rejected ones have a single row with the ``reason``."""
+    schema = T.StructType(POS_LINES_SCHEMA.fields[:11])
+    # Files are named by their id here, as only that is unique.
+    files = workbooks.select(F.col("workbook_id").cast("string").alias("path"), "content")
+    return decode_workbooks(files, schema, times=["transaction_time"]).withColumn("workbook_id", F.col("source_file").cast("long"))
+
+
 def load_workbooks(workbooks: DataFrame, warehouse: str) -> DataFrame:
     """Loads spreadsheets (``workbook_id``, ``source_file``, ``content``) into the
     star under folder ``warehouse`` and returns one row of figures per spreadsheet.
@@ -99,10 +108,8 @@ def load_workbooks(workbooks: DataFrame, warehouse: str) -> DataFrame:
     spark = workbooks.sparkSession
     table = lambda name: os.path.join(warehouse, name)
     schema = T.StructType(POS_LINES_SCHEMA.fields[:11])
-    # Files are named by their id here, as only that is unique.
-    files = workbooks.select(F.col("workbook_id").cast("string").alias("path"), "content")
-    replace_table(decode_workbooks(files, schema, times=["transaction_time"]), table("decoded_lines"))
-    landed = read_current(spark, table("decoded_lines")).withColumn("workbook_id", F.col("source_file").cast("long"))
+    replace_table(decoded_workbooks(workbooks), table("decoded_lines"))
+    landed = read_current(spark, table("decoded_lines"))
     lines = landed.where("reason IS NULL")
     for name, df in build_star(lines).items():
         replace_table(df, table(name))
@@ -166,6 +173,14 @@ def clean_pos_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, os.path.join(folder, "lines"))
 
 
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dated labels of stores and products in the till exports, written as a
+    table under the shared folder."""
+    table = run_dir(spark, "label-history")
+    replace_table(history_of_labels(pos_lines(spark, root)), table)
+    return read_current(spark, table)
+
+
 def store_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Store dimension built from the till exports."""
     return store_dimension(pos_lines(spark, root))

@@ -24,11 +24,13 @@ from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
 from tillsight.operators import timeseries as TS
 from tillsight.operators.joins import join_dimension
+from tillsight.operators.merge import latest_lines
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.star import line_amount
 from tillsight.plans.base import sales
+from tillsight.plans.ingest import decoded_workbooks
 from tillsight.session import materialize, run_dir
-from tillsight.sources.sinks import read_current, replace_table
+from tillsight.sources.sinks import read_current, read_member, replace_table, replace_tables
 from tillsight.sources.tables import read_table
 
 REPORT_COLUMNS = ["test", "subject", "statistic", "p_value", "significant"]
@@ -239,3 +241,24 @@ def staffing_plan(spark: SparkSession, root: str) -> DataFrame:
     known = read_table(spark, root, "shop_stores").select("store_id").distinct()
     lines = join_dimension(read_table(spark, root, "shop_transactions").where("transaction_date IS NOT NULL"), known, "store_id", "left_semi")
     return _write_report(FC.hourly_plan(lines.select("store_id", F.col("transaction_date").alias("date"), hour_of_day("transaction_time").alias("hour"))), "staffing-plan")
+
+
+def weekly_trading_report(spark: SparkSession, root: str, week_start: str = "2024-09-01") -> DataFrame:
+    """Each store's week from the till spreadsheets against earlier weeks.
+
+    Writes the report and, with the reason, the rejected files as two tables in
+    a new folder under the shared one."""
+    columns = ["transaction_id", "transaction_date", "transaction_qty", "store_id", "unit_price"]
+    workbooks, fact, batch, products = (read_table(spark, root, name) for name in ("pos_workbooks", "shop_transactions", "pos_lines", "shop_products"))
+    decoded = materialize(decoded_workbooks(workbooks))
+    charged = materialize(latest_lines(batch, columns=columns))
+    kept = join_dimension(fact, charged.select("transaction_id"), "transaction_id", "left_anti", salt_buckets=1)
+    kept = join_dimension(kept, products.select("product_id", "unit_price"), "product_id", "left")
+    lines = kept.select(*columns).unionByName(charged).unionByName(decoded.where("reason IS NULL").select(*columns))
+
+    rejected = workbooks.select("workbook_id", "source_file").join(decoded.where("reason IS NOT NULL").select("workbook_id", "reason"), "workbook_id")
+    # The folder of a file names its store.
+    rejected = rejected.withColumn("store_id", F.split("source_file", "/")[1].try_cast("long"))
+    folder = run_dir(spark, "weekly-trading")
+    replace_tables({"report": M.trading_week(lines, rejected, week_start).repartition(1), "rejected_files": rejected}, folder)
+    return read_member(spark, folder, "report")
