@@ -198,3 +198,12 @@ def test_ranks_tell_large_totals_apart_and_tie_equal_rows(spark):
         assert [r[c] for r in ranked.orderBy("rank").collect() for c in ranked.columns if isinstance(r[c], str)] == expected
     gap = M.store_revenue_gap(sales).first()
     assert (gap.best_store, gap.worst_store) == ("B", "Old name")
+
+
+def test_stores_that_differ_in_case_only_get_columns_of_their_own(spark, scratch):
+    rows = [(1, 8, "Alder"), (2, 8, "alder"), (3, 9, "alder"), (4, 9, "Birch")]
+    pivot = M.hourly_store_pivot(spark.createDataFrame(rows, "transaction_id long, hour int, store_location string"))
+    pivot.write.parquet(f"{scratch}/pivot")
+    back = spark.read.parquet(f"{scratch}/pivot").orderBy("hour")
+    assert back.columns == ["hour", "Alder", "Birch", "alder (2)"]
+    assert [tuple(r) for r in back.collect()] == [(8, 1, None, 1), (9, None, 1, 1)]

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tests.fixtures import tiny_sales
 from tillsight.jobs import JOBS
 from tillsight.plans import analysis, forecasting, reports
 
@@ -49,4 +50,11 @@ def test_every_job_runs_on_small_tables(spark, tables_root):
     root = os.path.join(tables_root, "sf0.001")
     for name, job in JOBS.items():
         df = job(spark, root)
-        assert df.count() >= 0, name
+        assert df.count() > 0, name
+
+
+def test_headlines(spark):
+    text = {r["figure"]: r["text"] for r in reports.headlines(tiny_sales(spark)).collect()}
+    assert text["Total revenue"] == "$67.00" and text["Best store"] == "South: $29.00" and text["Busiest hour"] == "10:00"
+    assert text["Best day"] == "2023-01-07: $24.00" and text["Weakest day"] == "2023-01-03: $7.50"
+    assert len(text) == 12

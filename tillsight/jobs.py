@@ -93,6 +93,7 @@ JOBS = {
     "orphan_keys": ingest.orphan_keys,
     # Reports
     "sales_insights_report": reports.sales_insights_report,
+    "sales_headlines": reports.sales_headlines,
     "significance_report": reports.significance_report,
     "forecast_report": reports.forecast_report,
     "store_forecast_report": reports.store_forecast_report,

@@ -262,9 +262,16 @@ def contingency_table(sales: DataFrame, row: str = "store_location", column: str
 
 
 def hourly_store_pivot(sales: DataFrame, by: str = "store_location") -> DataFrame:
-    """Hours as rows, one column of line counts per store name; absent cells null."""
+    """Hours as rows, one column of line counts per store name; absent cells null.
+
+    Column names must differ in more than case to be written, so of names that
+    don't, all but the first by code point get a number: ``alder (2)``."""
     valid = sales.where(F.col("hour").isNotNull() & F.col(by).isNotNull())
-    return valid.groupBy("hour").pivot(by).agg(F.count("transaction_id")).orderBy("hour")
+    counts = materialize(valid.groupBy("hour", by).agg(F.count("transaction_id").alias("lines")))
+    place = F.row_number().over(Window.partitionBy(F.lower(by)).orderBy(by))
+    names = counts.select(by).distinct().withColumn("_place", place)
+    label = F.when(F.col("_place") == 1, F.col(by)).otherwise(F.concat(by, F.lit(" ("), "_place", F.lit(")")))
+    return counts.join(names, by).withColumn("_label", label).groupBy("hour").pivot("_label").agg(F.sum("lines")).orderBy("hour")
 
 
 def product_daily_sales(fact_with_price: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day revenue forecast of every store from its own model."""
     by = [STORE]
-    daily = store_daily(spark, root)
+    daily = materialize(store_daily(spark, root))
     return FC.forecast(daily, fitted_model(model_inputs(daily, by), by), 7, by=by)
 
 
@@ -146,7 +146,7 @@ def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day revenue forecast for every store and product category, each
     pair fitted as its own daily series (for stocking)."""
     by = [STORE, "product_category"]
-    daily = M.daily_sales(sales(spark, root), by=by).select(*by, "date", "revenue")
+    daily = materialize(M.daily_sales(sales(spark, root), by=by).select(*by, "date", "revenue"))
     return FC.forecast(daily, fitted_model(model_inputs(daily, by), by), 7, by=by)
 
 

@@ -8,10 +8,9 @@ profile the raw exports and the warehouse without changing them.
 
 from __future__ import annotations
 
-import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +25,6 @@ from tillsight.sources.sinks import read_current, replace_table, table_counts
 from tillsight.sources.tables import POS_LINES_SCHEMA, read_table, table_path
 from tillsight.sources.workbooks import decode_workbooks
 
-log = logging.getLogger(__name__)
-
 STAR_TABLES = ["stores", "products", "transactions"]
 
 
@@ -68,26 +65,39 @@ def ingestion_report(lines: DataFrame, stores: DataFrame, products: DataFrame, t
 def load_star(lines: DataFrame, warehouse: str) -> DataFrame:
     """Loads raw lines into the star under folder ``warehouse``.
 
-    Replaces each table as a whole (see :func:`replace_table`), reads back
-    every table's row count and writes the ingestion report next to the
-    tables.  Returns (table_name, row_count) as read back after writing.
-    """
+    Replaces each table as a whole (see :func:`replace_table`) and reads back
+    every table's row count.  Beside them it writes ``ingestion_report``, one row
+    with the number of lines and columns, the date range, the distinct store
+    names and products, the table sizes and the missing values, and
+    ``missing_values`` per column.  The lines are profiled while the sale lines
+    are written, so that takes no scan of its own.  Returns (table_name,
+    row_count) as read back after writing."""
     spark = lines.sparkSession
-    log.info("loading columns %s", lines.columns)
-    for name, df in build_star(lines).items():
-        replace_table(df, os.path.join(warehouse, name))
-    written = {name: read_current(spark, os.path.join(warehouse, name)) for name in STAR_TABLES}
-    report = ingestion_report(lines, written["stores"], written["products"], written["transactions"])
-    replace_table(report, os.path.join(warehouse, "ingestion_report"))
+    table = lambda name: os.path.join(warehouse, name)
+    seen = Observation()
+    missing = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"missing_{i}") for i, c in enumerate(lines.columns)]
+    dates = [F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date")]
+    star = build_star(lines) | {"transactions": transaction_fact(lines.observe(seen, F.count(F.lit(1)).alias("rows_read"), *dates, *missing))}
+    for name, df in star.items():
+        replace_table(df, table(name))
+    written = {name: read_current(spark, table(name)) for name in STAR_TABLES}
+
+    profile = seen.get
+    per_column = [(c, profile[f"missing_{i}"]) for i, c in enumerate(lines.columns)]
+    replace_table(spark.createDataFrame(per_column, "column_name string, missing long").coalesce(1), table("missing_values"))
+    total = (profile["rows_read"], len(lines.columns), profile["first_date"], profile["last_date"], sum(n for _, n in per_column))
+    report = spark.createDataFrame([total], "rows_read long, columns int, first_date date, last_date date, missing_values long")
+    # Every store and product of the lines is in the dimensions, which are far smaller.
+    report = report.withColumn("distinct_stores", written["stores"].agg(F.count_distinct("store_location")).scalar())
+    sizes = {name: df.agg(F.count(F.lit(1))).scalar() for name, df in written.items()}
+    replace_table(report.withColumn("distinct_products", sizes["products"]).withColumns(sizes).coalesce(1), table("ingestion_report"))
     return table_counts(written)
 
 
 def ingest_pos_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the till exports of folder ``root`` into a fresh warehouse folder
-    under the shared folder and returns the loaded row counts."""
-    lines = read_table(spark, root, "pos_lines")
-    counts = load_star(lines, run_dir(spark, "warehouse"))
-    return counts
+    """Loads the till exports of folder ``root`` into the warehouse under the
+    shared folder, in place of the last load, and returns the loaded row counts."""
+    return load_star(read_table(spark, root, "pos_lines"), os.path.join(shared_dir(spark), "export-warehouse"))
 
 
 def decoded_workbooks(workbooks: DataFrame) -> DataFrame:

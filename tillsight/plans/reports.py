@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES, hour_of_day, is_peak_hour, is_weekend, weekday_index
-from tillsight.functions.stats import significant
+from tillsight.functions.stats import format_measure, significant
 from tillsight.operators import forecast as FC
 from tillsight.operators import inference as I
 from tillsight.operators import metrics as M
@@ -137,6 +137,32 @@ def sales_insights(sales_rows: DataFrame, top_k: int = 3) -> DataFrame:
     )
 
 
+def headlines(sales_rows: DataFrame) -> DataFrame:
+    """The chain's headline figures as text for people: ``place``, ``figure`` and ``text``."""
+    daily = materialize(M.daily_sales(sales_rows).select("date", "revenue"))
+    days = {name: M.arg_extreme(daily, "date", "revenue", largest).select(F.struct("date", "revenue")).scalar() for name, largest in (("_top", True), ("_low", False))}
+    found = sales_insights(sales_rows).withColumns(days)
+    money = lambda c: format_measure(c, "currency")
+    dated = lambda c: F.concat(format_measure(f"{c}.date", "date"), F.lit(": "), money(f"{c}.revenue"))
+    named = lambda name, amount: F.concat(name, F.lit(": "), money(amount))
+    texts = {
+        "Total revenue": money("total_revenue"),
+        "Mean sale": money("avg_amount"),
+        "Median sale": money("median_amount"),
+        "Best store": named("best_store", "best_store_revenue"),
+        "Weakest store": named("worst_store", "worst_store_revenue"),
+        "Top category": named("top_category", "top_category_revenue"),
+        "Top products": F.concat_ws(", ", "top_products"),
+        "Busiest hour": F.concat(F.lpad(F.col("peak_hour").cast("string"), 2, "0"), F.lit(":00")),
+        "Busiest weekday": named("busiest_weekday", "busiest_weekday_revenue"),
+        "Mean day": money("avg_daily_revenue"),
+        "Best day": dated("_top"),
+        "Weakest day": dated("_low"),
+    }
+    rows = [F.struct(F.lit(i).alias("place"), F.lit(name).alias("figure"), text.alias("text")) for i, (name, text) in enumerate(texts.items(), 1)]
+    return found.select(F.inline(F.array(*rows)))
+
+
 def significance_tests(sales_rows: DataFrame) -> DataFrame:
     """Every significance test of the analysis as (test, subject, statistic,
     p_value, significant) rows, from one aggregation of sales rows."""
@@ -205,6 +231,11 @@ def sales_insights_report(spark: SparkSession, root: str) -> DataFrame:
     return _write_report(sales_insights(sales(spark, root)), "sales-insights")
 
 
+def sales_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures of all sales, formatted for a printed or mailed summary."""
+    return headlines(sales(spark, root))
+
+
 def significance_report(spark: SparkSession, root: str) -> DataFrame:
     """All significance tests, written as a table under the shared folder."""
     return _write_report(significance_tests(sales(spark, root)), "significance-report")
