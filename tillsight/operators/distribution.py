@@ -16,26 +16,34 @@ from tillsight.operators.quantiles import describe_groups
 from tillsight.session import materialize
 
 
-def describe_columns(df: DataFrame, columns, names=None) -> DataFrame:
-    """One row per column: count, mean, sample std, min, linearly interpolated
-    quartiles and max, skipping nulls, from a single pass over the rows."""
-    names = list(names or columns)
-    measures = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(c).cast("double").alias("v")) for c, n in zip(columns, names)])
-    # Columns without any row are described too.
-    every = df.sparkSession.createDataFrame([(n,) for n in names], "measure string")
-    found = describe_groups(df.select(F.inline(measures)), "v", ["measure"], [0.25, 0.5, 0.75])
+def _measures(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row per row and column: ``measure`` and its value ``v``; ``columns`` maps measure to column."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(c).cast("double").alias("v")) for n, c in columns.items()])))
+
+
+def _describe(measures: DataFrame, names) -> DataFrame:
+    # Measures without any row are described too.
+    every = measures.sparkSession.createDataFrame([(n,) for n in names], "measure string")
+    found = describe_groups(measures, "v", ["measure"], [0.25, 0.5, 0.75])
     q = F.col("quantiles")
     return every.join(F.broadcast(found), "measure", "left").select(
         "measure", F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean", "std", "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max"
     )
 
 
+def describe_columns(df: DataFrame, columns, names=None) -> DataFrame:
+    """One row per column: count, mean, sample std, min, linearly interpolated
+    quartiles and max, skipping nulls, from a single pass over the rows."""
+    names = list(names or columns)
+    return _describe(_measures(df, dict(zip(names, columns))), names)
+
+
 def describe_numeric(sales: DataFrame, daily: DataFrame) -> DataFrame:
     """Summary rows for quantity, price and line amount over sales rows, and
     for daily revenue over the daily series."""
-    lines = describe_columns(sales, ["transaction_qty", "unit_price", "total_amount"])
-    days = describe_columns(daily, ["revenue"], ["daily_revenue"])
-    return lines.unionByName(days)
+    lines = {c: c for c in ("transaction_qty", "unit_price", "total_amount")}
+    measures = _measures(sales, lines).unionByName(_measures(daily, {"daily_revenue": "revenue"}))
+    return _describe(measures, [*lines, "daily_revenue"])
 
 
 def _bin_index(x: F.Column, lo: F.Column, width: F.Column, bins: int) -> F.Column:
