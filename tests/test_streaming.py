@@ -110,6 +110,26 @@ def test_files_in_any_order_lose_nothing(spark, tables_root, scratch):
     assert spark.read.parquet(sink).count() == lines.select("source_file", "source_row").distinct().count()
 
 
+def test_replayed_and_repeated_batches(spark, tables_root, scratch):
+    """A batch that runs again after a failure writes the same rows; one sent again later writes none."""
+    lines = read_table(spark, os.path.join(tables_root, "odd"), "pos_lines").limit(500)
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    route = S.route_batches(good, bad)
+    expected = lines.select(*S.FILE_ROW).distinct().count()
+    stored = lambda: sum(S.read_batched_sink(spark, sink, S.FILE_ROW).count() for sink in (good, bad))
+    for epoch in (0, 0, 1, 1, 2):
+        route(lines, epoch)
+        assert stored() == expected
+
+
+def test_streams_that_store_rows_keep_no_state(spark, tables_root, scratch):
+    lines = read_table(spark, os.path.join(tables_root, "odd"), "pos_lines")
+    files, ckpt = os.path.join(scratch, "files"), os.path.join(scratch, "ckpt")
+    lines.write.parquet(files)
+    query = S.ingest_stream(S.read_export_stream(spark, files), os.path.join(scratch, "fact"), ckpt)
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_table_may_be_a_folder_of_files(spark, tables_root, scratch):
     from tillsight.plans.streams import stream_pos_ingest
 

@@ -32,7 +32,7 @@ def stream_pos_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "pos-ingest-stream")
     sink = os.path.join(base, "fact")
     S.ingest_stream(_export_lines(spark, root), sink, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(sink).select(*S.FILE_ROW, *FACT_COLUMNS)
+    return S.read_batched_sink(spark, sink, [*S.FILE_ROW, *FACT_COLUMNS])
 
 
 def stream_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -3,15 +3,15 @@
 Export files land in a folder; each is one store's lines for one export run,
 and all its rows share one ``exported_at``.  A file row is identified by
 (source_file, source_row).  The same row can arrive twice (a file loaded
-again), so every job first drops repeated file rows.  Files may arrive in any
-order and at any delay: no row is ever too late.  The keys of all rows seen so
-far are kept as state for that, so on a long-lived stream use Spark's RocksDB
-state store, which keeps them on disk.
+again), so every job drops repeated file rows.  Files may arrive in any
+order and at any delay: no row is ever too late.  Jobs that store the rows look
+for earlier arrivals in their own sinks, and keep no state.  The revenue per day
+stores no rows, so the keys of all rows seen so far are its state; on a long-lived
+stream use Spark's RocksDB state store, which keeps them on disk.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job
-restarts where it left off, and writes through sinks that tolerate a replayed
-micro-batch (the file sink's commit log, or per-batch outputs rewritten
-whole), so a restart neither loses nor duplicates rows.
+restarts where it left off, and writes outputs that a replayed micro-batch
+rewrites whole, so a restart neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.operators.quality import quarantine_reason
 from tillsight.session import materialize
@@ -53,26 +54,48 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def first_arrivals(batch: DataFrame, epoch: int, sinks: list[str]) -> DataFrame:
+    """The file rows of a micro-batch that no earlier one wrote to ``sinks``, with their ``export_date``.
+
+    The sinks are partitioned by that date, and copies of a row share it.  So only
+    the keys of the batch's own dates are read, however long the stream has run."""
+    day = F.coalesce(F.to_date("exported_at"), F.lit("1970-01-01").cast("date"))
+    rows = distinct_file_rows(batch).withColumn("export_date", day)
+    dates = [r[0] for r in batch.select(day).distinct().collect()]  # bounded by the calendar
+    for sink in sinks:
+        if _path_exists(batch.sparkSession, sink):
+            known = read_batched_sink(batch.sparkSession, sink, [*FILE_ROW, "export_date", "batch"])
+            # A replayed batch must not find its own rows.
+            known = known.where((F.col("batch") < epoch) & F.col("export_date").isin(dates))
+            rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in FILE_ROW], "left_anti")
+    return rows
+
+
+def write_batch(rows: DataFrame, sink: str, epoch: int) -> None:
+    """Writes the rows of a micro-batch to its own folder, which a replay writes anew."""
+    rows.hint("rebalance", "export_date").write.mode("overwrite").partitionBy("export_date").parquet(os.path.join(sink, f"batch={epoch}"))
+
+
 def ingest_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str | None = None):
     """Appends each distinct file row's fact columns to the Parquet sink.
 
-    The file sink commits each micro-batch in its own log, so readers of
-    ``sink`` see exactly the committed rows.  Returns the started query
-    (already finished when ``available_now``)."""
-    rows = distinct_file_rows(stream).select(*FILE_ROW, *FACT_COLUMNS)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
-    q = _trigger(writer, available_now, interval).start()
+    Returns the started query (already finished when ``available_now``)."""
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        write_batch(first_arrivals(batch, epoch, [sink]).select(*FILE_ROW, *FACT_COLUMNS, "export_date"), sink, epoch)
+
+    q = _trigger(stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), available_now, interval).start()
     if available_now:
         _finish(q)
     return q
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_batches(table: str, keys, partition_col: str):
     """``foreachBatch`` function that upserts each batch of updated rows into
     the Parquet table at ``table``, partitioned by ``partition_col``.
@@ -127,18 +150,15 @@ def store_day_revenue_stream(stream: DataFrame, table: str, checkpoint: str, ava
 
 def route_batches(good_sink: str, quarantine_sink: str):
     """``foreachBatch`` function writing passing lines to ``good_sink`` and
-    failing lines, with their reason, to ``quarantine_sink``.  Each batch
-    goes to its own ``batch=<id>`` folder, rewritten whole on replay."""
+    failing lines, with the first rule they break as ``reason``, to ``quarantine_sink``."""
 
     def route(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        rows = first_arrivals(batch, epoch, [good_sink, quarantine_sink]).withColumn("reason", quarantine_reason()).persist()
         try:
-            good = batch.where(F.col("reason").isNull()).select(*FILE_ROW, *FACT_COLUMNS)
-            bad = batch.where(F.col("reason").isNotNull()).select(*FILE_ROW, "transaction_id", "reason")
-            good.write.mode("overwrite").parquet(os.path.join(good_sink, f"batch={epoch}"))
-            bad.write.mode("overwrite").parquet(os.path.join(quarantine_sink, f"batch={epoch}"))
+            write_batch(rows.where("reason IS NULL").select(*FILE_ROW, *FACT_COLUMNS, "export_date"), good_sink, epoch)
+            write_batch(rows.where("reason IS NOT NULL").select(*FILE_ROW, "transaction_id", "reason", "export_date"), quarantine_sink, epoch)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return route
 
@@ -146,8 +166,7 @@ def route_batches(good_sink: str, quarantine_sink: str):
 def quarantine_stream(stream: DataFrame, good_sink: str, quarantine_sink: str, checkpoint: str, available_now: bool = True, interval: str | None = None):
     """Validates lines as they arrive: good lines to the fact sink, bad lines
     (first broken rule as the reason) to the quarantine sink."""
-    flagged = distinct_file_rows(stream).withColumn("reason", quarantine_reason())
-    writer = flagged.writeStream.foreachBatch(route_batches(good_sink, quarantine_sink)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(route_batches(good_sink, quarantine_sink)).option("checkpointLocation", checkpoint)
     q = _trigger(writer, available_now, interval).start()
     if available_now:
         _finish(q)
@@ -155,8 +174,9 @@ def quarantine_stream(stream: DataFrame, good_sink: str, quarantine_sink: str, c
 
 
 def read_batched_sink(spark: SparkSession, sink: str, columns) -> DataFrame:
-    """Rows of a sink written by :func:`route_batches`, without the batch column."""
-    return spark.read.parquet(sink).select(*columns)
+    """Columns of the rows in a sink written by :func:`write_batch`."""
+    schema = T.StructType(list(POS_LINES_SCHEMA)).add("reason", "string").add("export_date", "date").add("batch", "long")
+    return spark.read.schema(schema).parquet(sink).select(*columns)
 
 
 def read_upserted(spark: SparkSession, table: str, schema=None) -> DataFrame:
