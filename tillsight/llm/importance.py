@@ -95,7 +95,7 @@ def score_unseen(labelled: DataFrame, target: np.ndarray, raw: np.ndarray, text:
             for half in (0, 1):
                 size = np.bincount(doc, weights=n * (bucket // BUCKETS == half), minlength=batch.num_rows)
                 total -= size * np.log1p(-size / sums[half])
-            yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(good.astype(np.int32))], names=["log_ratio", "good"])
+            yield pa.RecordBatch.from_arrays([pa.array(total, pa.float64()), pa.array(good.astype(np.int32))], names=["log_ratio", "good"])
 
     return labelled.select(text, F.col("good").cast("int").alias("good")).mapInArrow(run, "log_ratio double, good int")
 
@@ -113,7 +113,7 @@ def score(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
         for batch in chunks(batches, text):
             bucket, doc = features(batch.column(text))
             total = np.bincount(doc, weights=ratios[bucket], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total, pa.float64())], names=schema.names)
 
     chance = (F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return docs.mapInArrow(run, schema).withColumn("draw", F.col("log_ratio") - F.log(-F.log(chance)))
