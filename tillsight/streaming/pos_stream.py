@@ -67,7 +67,7 @@ def first_arrivals(batch: DataFrame, epoch: int, sinks: list[str]) -> DataFrame:
     the keys of the batch's own dates are read, however long the stream has run."""
     day = F.coalesce(F.to_date("exported_at"), F.lit("1970-01-01").cast("date"))
     rows = distinct_file_rows(batch).withColumn("export_date", day)
-    dates = [r[0] for r in batch.select(day).distinct().collect()]  # bounded by the calendar
+    dates = batch.agg(F.collect_set(day)).first()[0]  # bounded by the calendar
     for sink in sinks:
         if _path_exists(batch.sparkSession, sink):
             known = read_batched_sink(batch.sparkSession, sink, [*FILE_ROW, "export_date", "batch"])
