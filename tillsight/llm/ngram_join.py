@@ -7,9 +7,11 @@
    that it reaches the threshold falls below a tolerance.  The pairs that are
    left are verified on their whole sets of n-grams.
 
-Equal texts are compared once.  All candidates of a band are first compared with
-one of them.  Only those that this leaves in another class are compared with the
-others, so a large group of near copies costs little more than its size.
+Equal texts are compared once.  To find classes, all candidates of a band are first
+compared with one of them.  Only those that this leaves in another class are compared
+with the others, so a large group of near copies costs little more than its size.
+To count links, all pairs of candidates are compared, in blocks: time grows with the
+square of a group, but only one number per text and block is kept.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import components
 from tillsight.llm.flat import SPACES, chunks, mix, ranges, span_hashes, text_buffer, window_hashes, word_spans
-from tillsight.llm.groups import count_groups
+from tillsight.llm.groups import GROUP_BYTES, count_groups
 from tillsight.operators.joins import join_dimension
 from tillsight.session import materialize
 
@@ -88,6 +90,27 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
     return out
 
 
+def _common(items: np.ndarray, offsets: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """How many items each two of the ``used`` sets share; a set holds no item twice."""
+    # Sets as rows of 0 and 1, a slice of the items at a time.
+    sizes = np.diff(offsets)[used]
+    _, item, times = np.unique(items[ranges(offsets[used], sizes)], return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(used)), sizes)
+    shared = times[item] > 1
+    item, row = item[shared], row[shared]
+    order = np.argsort(item, kind="stable")
+    item, row = item[order], row[order]
+    number = np.cumsum(np.append(0, item[1:] != item[:-1]))[: len(item)]
+    common = np.zeros((len(used), len(used)), np.float32)
+    width = 4096
+    for a in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        part = slice(*np.searchsorted(number, [a, a + width]))
+        rows = np.zeros((len(used), min(width, int(number[-1]) + 1 - a)), np.float32)
+        rows[row[part], number[part] - a] = 1
+        common += rows @ rows.T
+    return common
+
+
 def _similar(grams, offsets, left, right, threshold, least) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (i of left, j of right, i before j) of texts that reach the threshold."""
     values = minhash(grams, offsets)
@@ -103,23 +126,9 @@ def _similar(grams, offsets, left, right, threshold, least) -> tuple[np.ndarray,
         count, i, j = count[stays], i[stays], j[stays]
     if not len(i):
         return i, j
-    # Exact sizes of the intersections: texts as rows of 0 and 1, a slice of the n-grams at a time.
     sizes = np.diff(offsets)
     used = np.unique(np.append(i, j))
-    _, gram, times = np.unique(grams[ranges(offsets[used], sizes[used])], return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(used)), sizes[used])
-    shared = times[gram] > 1
-    gram, row = gram[shared], row[shared]
-    order = np.argsort(gram, kind="stable")
-    gram, row = gram[order], row[order]
-    number = np.cumsum(np.append(0, gram[1:] != gram[:-1]))[: len(gram)]
-    common = np.zeros((len(used), len(used)), np.float32)
-    width = 4096
-    for a in range(0, int(number[-1]) + 1 if len(number) else 0, width):
-        part = slice(*np.searchsorted(number, [a, a + width]))
-        rows = np.zeros((len(used), width), np.float32)
-        rows[row[part], number[part] - a] = 1
-        common += rows @ rows.T
+    common = _common(grams, offsets, used)
     both = common[np.searchsorted(used, i), np.searchsorted(used, j)].astype(np.int64)
     stays = both >= threshold * (sizes[i] + sizes[j] - both) - 1e-9
     return i[stays], j[stays]
@@ -184,19 +193,56 @@ def _similar_pairs(left: DataFrame, right: DataFrame, texts: DataFrame, parts: i
     return tasks.groupBy("part").applyInArrow(_compare(threshold, n), "node long, other long")
 
 
-def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Groups documents whose word n-grams reach a Jaccard similarity.
+def _count_links(threshold: float, n: int):
+    least = least_matches(threshold)
 
-    Returns one row per document: ``key``; ``class_id``, the smallest key of all
-    documents that it is similar to, directly or through others, itself included;
-    ``n_links``, how many pairs of similar texts its text is part of; and
-    ``n_copies``, how many documents have its very text (by a 64-bit hash).
-    Pairs within a class that other pairs already join are not all compared or
-    counted, so that the work grows with the size of a class, not its square.
+    def run(table: pa.Table) -> pa.Table:
+        """How many similar texts each text has in the other block of its task, or in its own (side -1)."""
+        table = table.sort_by([("task", "ascending"), ("side", "ascending")])
+        task, side, node = (table.column(c).to_numpy() for c in ("task", "side", "node"))
+        grams, offsets = shingles(table.column("text").combine_chunks(), n)
+        before = table.column("before").combine_chunks()
+        groups, ends = before.flatten().to_numpy(), np.append(0, np.cumsum(before.value_lengths().to_numpy()))
+        counts = np.zeros(len(task), np.int64)
+        heads = np.searchsorted(task, np.unique(task))
+        for a, b in zip(heads, np.append(heads[1:], len(task))):
+            every, middle = np.arange(b - a), int((side[a:b] == 0).sum())
+            left, right = (every, every) if side[a] < 0 else (every[:middle], every[middle:])
+            i, j = _similar(grams[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], left, right, threshold, least)
+            if not len(i):
+                continue
+            # Texts that share an earlier group are counted there.
+            used = np.unique(np.append(i, j))
+            first = _common(groups[ends[a] : ends[b]], ends[a : b + 1] - ends[a], used)[np.searchsorted(used, i), np.searchsorted(used, j)] == 0
+            counts[a:b] += np.bincount(i[first], minlength=b - a) + np.bincount(j[first], minlength=b - a)
+        return pa.table({"node": node[counts > 0], "n_links": counts[counts > 0]})
 
-    Documents with null or empty texts count as copies of one text.  Null keys
-    come last.  ``threshold`` should be 0.7 or more; see BANDS for what is found.
-    """
+    return run
+
+
+def _link_counts(near: DataFrame, texts: DataFrame, threshold: float, n: int) -> DataFrame:
+    """The number of similar texts (``n_links``) of each text in ``near`` that has any.
+
+    The texts of each group are dealt into blocks, and each pair of blocks is a task."""
+    blocks = materialize(near.groupBy("low").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    groups = near.groupBy("node").agg(F.collect_set("low").alias("groups"))
+    members = join_dimension(near, blocks, "low").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = F.xxhash64("low", F.least("own", "other"), F.greatest("own", "other"))
+    side = F.when(F.col("own") == F.col("other"), -1).otherwise((F.col("own") > F.col("other")).cast("int"))
+    members = members.select("low", "node", task.alias("task"), side.alias("side"))
+    # Large groups copy their texts more often, so the copies are what is dealt into parts.
+    sizes = texts.select("node", F.octet_length("text").alias("size"))
+    parts = 1 + (members.join(sizes, "node").agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES
+    members = members.join(groups, "node").select("node", "task", "side", F.filter("groups", lambda g: g < F.col("low")).alias("before"))
+    tasks = members.join(texts, "node").withColumn("part", F.pmod("task", F.lit(parts)).cast("int"))
+    found = tasks.groupBy("part").applyInArrow(_count_links(threshold, n), "node long, n_links long")
+    return found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _text_classes(docs: DataFrame, text: str, key: str, n: int, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The class of every document, with its text's hash (``node``) and number of copies;
+    the groups of candidates; and their texts."""
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     texts = materialize(source.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("n_copies")))
 
@@ -240,13 +286,27 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n: i
         links = materialize(links.union(_similar_pairs(apart, members, whole, parts, threshold, n)))
         classes = components(links, "node", "other")
 
-    pairs = links.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    counts = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     classed = classes.join(texts.select("node", "key"), "node")
     lowest = classed.groupBy("component").agg(F.min("key").alias("class_id"))
-    classed = join_dimension(classed.select("node", "component"), lowest, "component").join(counts, "node")
-    texts = texts.join(classed, "node", "left").select("node", F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return source.select("key", "node").join(texts, "node").select(F.col("key").alias(key), "class_id", "n_links", "n_copies")
+    classed = join_dimension(classed.select("node", "component"), lowest, "component")
+    texts = texts.join(classed, "node", "left").select("node", F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), "n_copies")
+    return source.select("key", "node").join(texts, "node"), near, whole
+
+
+def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Groups documents whose word n-grams reach a Jaccard similarity.
+
+    Returns one row per document: ``key``; ``class_id``, the smallest key of all
+    documents that it is similar to, directly or through others, itself included;
+    ``n_links``, how many different texts are similar to its text; and
+    ``n_copies``, how many documents have its very text (by a 64-bit hash).
+
+    Documents with null or empty texts count as copies of one text.  Null keys
+    come last.  ``threshold`` should be 0.7 or more; see BANDS for what is found.
+    """
+    classed, near, whole = _text_classes(docs, text, key, n, threshold)
+    counts = _link_counts(near, whole, threshold, n)
+    return classed.join(counts, "node", "left").select(F.col("key").alias(key), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
 
 
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -254,6 +314,7 @@ def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int =
 
     Repeated rows of it are dropped too.  Documents without a key stay, but for copies of each other.
     """
-    first = similar_texts(docs, text, key, n, threshold).filter(F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("__first")).distinct()
+    classed, _, _ = _text_classes(docs, text, key, n, threshold)
+    first = classed.filter(F.col("key").eqNullSafe(F.col("class_id"))).select(F.col("key").alias("__first")).distinct()
     kept = docs.join(first, F.col(key).eqNullSafe(F.col("__first")), "left_semi").withColumn("__text", F.xxhash64(text))
     return kept.dropDuplicates([key, "__text"]).drop("__text")
