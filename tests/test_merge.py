@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.operators.merge import latest_lines, new_store_pairs, upsert_lines
+from tillsight.operators import merge
+from tillsight.operators.merge import latest_lines, new_store_pairs, split_lines, upsert_lines
 from tests.frames import assert_same_rows
 from tillsight.plans.warehouse import daily_category_sales, daily_units, merge_batch, product_prices, refresh_dashboard, restated_days
 from tillsight.sources.sinks import read_current, read_member, replace_table, replace_tables
@@ -53,6 +54,16 @@ def test_upsert_rows_and_idempotence(spark):
     assert again == rows
 
 
+def test_large_batches_do_not_shuffle_whole_lines(spark, monkeypatch):
+    monkeypatch.setattr(merge, "dimension_fits_broadcast", lambda ids: False)
+    kept, replaced, winners = split_lines(fact(spark), batch(spark))
+    assert sorted(r.transaction_id for r in kept.collect()) == [1, 3]
+    assert sorted(r.transaction_id for r in replaced.collect()) == [2, 2]
+    assert sorted(r.transaction_id for r in winners.collect()) == [2, 4]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_new_store_pairs_compare_nulls_equal(spark):
     stores = spark.createDataFrame([(10, "Alder"), (12, None)], STORES_SCHEMA)
     assert new_store_pairs(stores, batch(spark)).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import join_dimension
-from tillsight.operators.merge import line_changes, new_store_pairs, upsert_lines
+from tillsight.operators.merge import line_changes, new_store_pairs, split_lines, upsert_lines
 from tillsight.operators.metrics import units_sum
 from tillsight.operators.star import line_amount
 from tillsight.session import materialize, run_dir
@@ -66,8 +66,9 @@ def daily_units(lines: DataFrame) -> DataFrame:
 
 def changed_units(units: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """:func:`daily_units` after some lines were taken out and others put in."""
-    less = daily_units(removed).select(*UNIT_KEYS, (-F.col("lines")).alias("lines"), (-F.col("items_sold")).alias("items_sold"))
-    both = units.unionByName(less).unionByName(daily_units(added))
+    sold = F.coalesce("transaction_qty", F.lit(0))
+    change = lambda lines, sign: lines.select(*UNIT_KEYS, F.lit(sign).cast("long").alias("lines"), (sold * sign).alias("items_sold"))
+    both = units.unionByName(change(removed, -1)).unionByName(change(added, 1))
     return both.groupBy(*UNIT_KEYS).agg(F.sum("lines").alias("lines"), F.sum("items_sold").alias("items_sold")).where("lines > 0")
 
 
@@ -88,16 +89,17 @@ def refresh_dashboard(batch: DataFrame, products: DataFrame, warehouse: str) ->
     The warehouse is a folder written by :func:`replace_tables` with the table
     ``transactions``.  Beside it lie ``daily_units`` and ``daily_category_sales``.
     The units of replaced lines are taken off and those of new lines added, so
-    the old lines are summed up on the first refresh only.  Revenue is made from
+    all lines are summed up on the first refresh only.  Revenue is made from
     units and prices, as a batch can change the mean price of a product and
     thereby any day.  All tables are published in one step."""
     spark = batch.sparkSession
     fact = read_member(spark, warehouse, "transactions")
-    removed, added = line_changes(fact, batch)
+    kept, replaced, winners = split_lines(fact, batch)
     units = read_member(spark, warehouse, "daily_units")
-    units = materialize(changed_units(daily_units(fact) if units is None else units, removed, added))
-    figures = daily_category_sales(units, materialize(product_prices(products, batch)))
-    replace_tables({"transactions": upsert_lines(fact, batch), "daily_units": units, "daily_category_sales": figures}, warehouse)
+    units = daily_units(kept.unionByName(winners)) if units is None else changed_units(units, replaced, winners)
+    prices = materialize(product_prices(products, batch))
+    figures = lambda written: daily_category_sales(written["daily_units"], prices)
+    replace_tables({"transactions": kept.unionByName(winners), "daily_units": units, "daily_category_sales": figures}, warehouse)
     return read_member(spark, warehouse, "daily_category_sales")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,14 +120,19 @@ def publish(spark: SparkSession, table: str, version: str) -> None:
     _write_text_atomically(spark, os.path.join(table, _CURRENT), version)
 
 
-def replace_tables(tables: dict[str, DataFrame], folder: str) -> None:
+def replace_tables(tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], folder: str) -> None:
     """Writes several tables as the new version of ``folder`` and publishes them in one step.
 
+    Tables are written in their order.  One that is made from those before it may
+    be given as a function, which gets them as written, so they aren't computed again.
     Readers (:func:`read_member`) see either all old tables or all new ones."""
     spark = next(iter(tables.values())).sparkSession
     version = _next_version(spark, folder)
-    for name, df in tables.items():
-        df.write.parquet(os.path.join(folder, version, name))
+    written = {}
+    for name, table in tables.items():
+        path = os.path.join(folder, version, name)
+        (table(written) if callable(table) else table).write.parquet(path)
+        written[name] = spark.read.parquet(path)
     publish(spark, folder, version)
 
 
