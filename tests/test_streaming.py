@@ -3,6 +3,7 @@ restarting a stream changes nothing."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from tillsight.operators.quality import quarantine_lines
-from tillsight.sources.tables import FACT_COLUMNS, read_table
+from tillsight.sources.tables import FACT_COLUMNS, POS_LINES_SCHEMA, read_table
 from tillsight.streaming import pos_stream as S
 
 
@@ -80,9 +81,21 @@ def test_quarantine_stream_equals_batch(spark, tables_root, scratch):
     assert n_good + len(got) == lines.select("source_file", "source_row").distinct().count()
 
 
-def test_upsert_batch_replay_and_untouched_dates(spark, scratch):
-    import datetime
+def test_first_load_reads_its_files_once(spark, scratch):
+    """Made-up lines: null texts, a null date, a row that comes twice."""
+    day, at = datetime.date(2024, 6, 1), datetime.datetime(2024, 6, 2)
+    line = lambda row, date, time, price: (row, date, time, 1, 1, None, 1, price, None, "", None, "a", row, at)
+    rows = [line(1, day, "9:00:00", 1.0), line(2, None, "9:00:00", 1.0), line(3, day, None, 1.0), line(4, day, "9:00:00", None)]
+    files, good, bad, ckpt = (os.path.join(scratch, n) for n in ("files", "good", "bad", "ckpt"))
+    spark.createDataFrame([*rows, rows[1]], POS_LINES_SCHEMA).write.parquet(files)
+    query = S.quarantine_stream(S.read_export_stream(spark, files), good, bad, ckpt)
+    assert query.lastProgress["numInputRows"] == len(rows) + 1
+    assert [tuple(r) for r in S.read_batched_sink(spark, good, ["source_row", *FACT_COLUMNS]).collect()] == [(1, 1, day, "9:00:00", 1, 1, 1)]
+    got = S.read_batched_sink(spark, bad, ["source_row", "reason"]).collect()
+    assert sorted(map(tuple, got)) == [(2, "null_date"), (3, "bad_time"), (4, "bad_price")]
+
 
+def test_upsert_batch_replay_and_untouched_dates(spark, scratch):
     table = os.path.join(scratch, "store_day")
     merge = S.upsert_batches(table, ["store_id", "transaction_date"], "transaction_date")
     schema = "store_id BIGINT, transaction_date DATE, lines BIGINT, items_sold BIGINT, revenue DOUBLE"

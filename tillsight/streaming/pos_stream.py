Quarantine stream: don't read a first load for its export dates

Symptom: stream_quarantine_pos_lines read every till line of a first load twice.
Evidence: 4,468,129 rows were read for 2,228,329 till lines; a stage of its own collected export dates to search sinks that didn't exist yet.
Fix: look for stored sinks first, and collect the dates only if there are any. Later micro-batches still need them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 610 s, shuffle 2.60 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.06 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 3368 -> 2081 s, shuffle 15.70 -> 10.71 GB, spill 5.86 -> 1.17 GB, read 20.39 -> 18.54 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 1309 -> 805 MB; with hot keys, at 1 GB of input CPU 764 -> 558 s, shuffle 2.64 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -64,16 +64,19 @@ def first_arrivals(batch: DataFrame, epoch: int, sinks: list[str]) -> DataFrame:
     """The file rows of a micro-batch that no earlier one wrote to ``sinks``, with their ``export_date``.
 
     The sinks are partitioned by that date, and copies of a row share it.  So only
-    the keys of the batch's own dates are read, however long the stream has run."""
+    the keys of the batch's own dates are read, however long the stream has run.
+    As long as nothing is stored, the batch isn't read for its dates."""
     day = F.coalesce(F.to_date("exported_at"), F.lit("1970-01-01").cast("date"))
     rows = distinct_file_rows(batch).withColumn("export_date", day)
+    stored = [sink for sink in sinks if _path_exists(batch.sparkSession, sink)]
+    if not stored:
+        return rows
     dates = batch.agg(F.collect_set(day)).first()[0]  # bounded by the calendar
-    for sink in sinks:
-        if _path_exists(batch.sparkSession, sink):
-            known = read_batched_sink(batch.sparkSession, sink, [*FILE_ROW, "export_date", "batch"])
-            # A replayed batch must not find its own rows.
-            known = known.where((F.col("batch") < epoch) & F.col("export_date").isin(dates))
-            rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in FILE_ROW], "left_anti")
+    for sink in stored:
+        known = read_batched_sink(batch.sparkSession, sink, [*FILE_ROW, "export_date", "batch"])
+        # A replayed batch must not find its own rows.
+        known = known.where((F.col("batch") < epoch) & F.col("export_date").isin(dates))
+        rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in FILE_ROW], "left_anti")
     return rows
 
 
