@@ -81,7 +81,7 @@ def test_quarantine_stream_equals_batch(spark, tables_root, scratch):
     assert n_good + len(got) == lines.select("source_file", "source_row").distinct().count()
 
 
-def test_first_load_reads_its_files_once(spark, scratch):
+def test_first_load_reads_its_files_once(spark, scratch, capsys):
     """Made-up lines: null texts, a null date, a row that comes twice."""
     day, at = datetime.date(2024, 6, 1), datetime.datetime(2024, 6, 2)
     line = lambda row, date, time, price: (row, date, time, 1, 1, None, 1, price, None, "", None, "a", row, at)
@@ -90,6 +90,9 @@ def test_first_load_reads_its_files_once(spark, scratch):
     spark.createDataFrame([*rows, rows[1]], POS_LINES_SCHEMA).write.parquet(files)
     query = S.quarantine_stream(S.read_export_stream(spark, files), good, bad, ckpt)
     assert query.lastProgress["numInputRows"] == len(rows) + 1
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "unit_price" in plan and "product_type" not in plan  # labels play no part here
     assert [tuple(r) for r in S.read_batched_sink(spark, good, ["source_row", *FACT_COLUMNS]).collect()] == [(1, 1, day, "9:00:00", 1, 1, 1)]
     got = S.read_batched_sink(spark, bad, ["source_row", "reason"]).collect()
     assert sorted(map(tuple, got)) == [(2, "null_date"), (3, "bad_time"), (4, "bad_price")]

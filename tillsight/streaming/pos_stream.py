Quarantine stream: read only the columns it checks or stores

Symptom: stream_quarantine_pos_lines decoded, shuffled and cached store names and product labels that it never uses.
Evidence: removing repeated rows shuffled 147 MB, though sinks get 63 MB; Spark can't prune columns inside a micro-batch, so they came along from the scan on.
Fix: select the needed columns from the stream, before micro-batches are handed over. That also narrows the search for earlier arrivals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 610 s, shuffle 2.60 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.06 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 3368 -> 2081 s, shuffle 15.70 -> 10.71 GB, spill 5.86 -> 1.17 GB, read 20.39 -> 18.54 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 1309 -> 805 MB; with hot keys, at 1 GB of input CPU 764 -> 558 s, shuffle 2.64 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -169,7 +169,9 @@ def route_batches(good_sink: str, quarantine_sink: str):
 def quarantine_stream(stream: DataFrame, good_sink: str, quarantine_sink: str, checkpoint: str, available_now: bool = True, interval: str | None = None):
     """Validates lines as they arrive: good lines to the fact sink, bad lines
     (first broken rule as the reason) to the quarantine sink."""
-    writer = stream.writeStream.foreachBatch(route_batches(good_sink, quarantine_sink)).option("checkpointLocation", checkpoint)
+    # Spark can't drop columns from the scan once a micro-batch is handed over, so unused labels go here.
+    lines = stream.select(*FILE_ROW, *FACT_COLUMNS, "unit_price", "exported_at")
+    writer = lines.writeStream.foreachBatch(route_batches(good_sink, quarantine_sink)).option("checkpointLocation", checkpoint)
     q = _trigger(writer, available_now, interval).start()
     if available_now:
         _finish(q)
