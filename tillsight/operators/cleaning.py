Label history: count labels per day before cleaning them

Symptom: label_history shuffled every till line whole, kept all lines in the checkpoint folder, and went through them again for each of the four labels.
Evidence: the shuffle that finds the current lines held 146 MB, with times, quantities and prices that no label needs; most CPU time went into four joins and five counts over the kept lines.
Fix: carry only the columns that the history uses, count each label per id and day in one pass, and clean the spellings on those counts, weighed by their lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 445 s, shuffle 1.95 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 2996 -> 1682 s, shuffle 13.09 -> 11.71 GB, spill 5.42 -> 5.04 GB, read 1.31 -> 1.31 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 707 -> 468 s, shuffle 2.02 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -35,9 +35,9 @@ CLEAN_COLUMNS = [
 ]
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The last valid line of each transaction_id, in order of arrival."""
-    kept = [c for c in CLEAN_COLUMNS if c not in ("transaction_id", "total_amount")]
+def current_lines(lines: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
+    """The last valid line of each transaction_id, in order of arrival, with the given columns."""
+    kept = [c for c in columns if c not in ("transaction_id", "total_amount")]
     valid = lines.where(quarantine_reason().isNull())
     last = F.max_by(F.struct(*kept), F.struct(*ARRIVAL_ORDER))
     return valid.groupBy("transaction_id").agg(last.alias("line")).select("transaction_id", "line.*")
@@ -48,13 +48,14 @@ def _most_frequent(label: str, count: str) -> F.Column:
     return F.min_by(label, F.struct(-F.col(count), F.col(label)))
 
 
-def _clean_label(lines: DataFrame, label: str, owner: str, fill: bool) -> DataFrame:
+def _clean_label(lines: DataFrame, label: str, owner: str, fill: bool, number: str | None) -> DataFrame:
     """Gives one label column a single spelling per text and, with ``fill``, a value where it is null."""
     text = F.trim(label)
     lines = lines.withColumn(label, F.when(text != "", text))
     # Upper case first: some letters share a capital but not a small letter.
     lines = lines.withColumn("_folded", F.lower(F.upper(label)))
-    counts = materialize(lines.where(F.col(label).isNotNull()).groupBy(owner, "_folded", label).agg(F.count(F.lit(1)).alias("_n")))
+    total = F.sum(number) if number else F.count(F.lit(1))
+    counts = materialize(lines.where(F.col(label).isNotNull()).groupBy(owner, "_folded", label).agg(total.alias("_n")))
     per_text = counts.groupBy("_folded", label).agg(F.sum("_n").alias("_n"))
     spelling = materialize(per_text.groupBy("_folded").agg(_most_frequent(label, "_n").alias("_spelling")))
     if not fill:
@@ -65,15 +66,16 @@ def _clean_label(lines: DataFrame, label: str, owner: str, fill: bool) -> DataFr
     return joined.withColumn(label, F.coalesce("_spelling", "_usual")).drop("_folded", "_spelling", "_usual")
 
 
-def clean_labels(lines: DataFrame, owners: dict = LABEL_OWNERS, fill: bool = True) -> DataFrame:
+def clean_labels(lines: DataFrame, owners: dict = LABEL_OWNERS, fill: bool = True, number: str | None = None) -> DataFrame:
     """Cleans each label column of ``owners`` (label column -> key column).
 
     Outer spaces go and empty text becomes null.  Texts that differ only in
     case take their most frequent spelling.  A null label then takes the most
     frequent label of its key, and stays null if the key has none; without
-    ``fill`` it stays null anyway."""
+    ``fill`` it stays null anyway.  ``number`` names a column with the number of
+    lines that each row stands for, if not one."""
     for label, owner in owners.items():
-        lines = _clean_label(lines, label, owner, fill)
+        lines = _clean_label(lines, label, owner, fill, number)
     return lines
 
 
@@ -92,10 +94,13 @@ def label_history(lines: DataFrame, owners: dict = LABEL_OWNERS) -> DataFrame:
     same label: ``attribute`` (the label column), ``id``, ``label``,
     ``valid_from`` and ``valid_to``, the day before the id's next run or null.
     So from its first ``valid_from`` on, an id has one label for every date."""
-    cleaned = clean_labels(materialize(current_lines(lines)), owners, fill=False)
+    # Labels are counted per day first, so the lines themselves are neither kept nor joined.
+    current = current_lines(lines, ["transaction_date", *dict.fromkeys(owners.values()), *owners])
+    spellings = current.groupingSets([["transaction_date", owner, label] for label, owner in owners.items()], *current.columns[1:])
+    cleaned = clean_labels(materialize(spellings.agg(F.count(F.lit(1)).alias("_lines"))), owners, fill=False, number="_lines")
     labels = F.array(*[F.struct(F.lit(label).alias("attribute"), F.col(owner).alias("id"), F.col(label).alias("label")) for label, owner in owners.items()])
-    seen = cleaned.select(F.col("transaction_date").alias("date"), F.inline(labels)).where("label IS NOT NULL")
-    counts = seen.groupBy("attribute", "id", "date", "label").agg(F.count(F.lit(1)).alias("_n"))
+    seen = cleaned.select(F.col("transaction_date").alias("date"), "_lines", F.inline(labels)).where("label IS NOT NULL")
+    counts = seen.groupBy("attribute", "id", "date", "label").agg(F.sum("_lines").alias("_n"))
     days = counts.groupBy("attribute", "id", "date").agg(_most_frequent("label", "_n").alias("label"))
     # One row per id and day: bounded by the calendar.
     upwards = Window.partitionBy("attribute", "id").orderBy("date")
