@@ -14,7 +14,6 @@ from tillsight.operators import cleaning
 from tillsight.operators.cleaning import label_history
 from tillsight.operators.inference import price_change_impact
 from tillsight.operators.metrics import trading_week
-from tillsight.session import materialize
 from tillsight.sources.tables import POS_LINES_SCHEMA
 
 
@@ -37,10 +36,10 @@ def test_label_history(spark):
     ]
 
 
-def test_label_history_keeps_counts_not_lines(spark, monkeypatch):
+def test_label_history_cleans_counts_not_lines(spark, monkeypatch):
     """Spellings are weighed by lines, not by days; made-up lines with blank names, a corrected and an invalid one."""
-    kept = []
-    monkeypatch.setattr(cleaning, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    cleaned, clean = [], cleaning.clean_labels
+    monkeypatch.setattr(cleaning, "clean_labels", lambda df, *args, **options: cleaned.append(df) or clean(df, *args, **options))
     names = [(1, "ALDER")] * 40 + [(2, "Alder"), (3, "Alder"), (4, " "), (5, None), (6, "Birch"), (6, "Birch")]
     rows = [(i, day(d), "08:00:00", 1, 10, name, 7, 1.0, None, None, None, "f", i, datetime.datetime(2024, 8, 1)) for i, (d, name) in enumerate(names)]
     corrected = (45, day(6), "08:00:00", 1, 10, "ALDER", 7, 1.0, None, None, None, "g", 1, datetime.datetime(2024, 8, 2))
@@ -48,7 +47,7 @@ def test_label_history_keeps_counts_not_lines(spark, monkeypatch):
     frame = spark.createDataFrame([*rows, *rows[:9], corrected, invalid], POS_LINES_SCHEMA)
     # On the sixth, one line each is left for both names: the smaller one holds.
     assert [tuple(r) for r in label_history(frame).collect()] == [("store_location", 10, "ALDER", day(1), None)]
-    assert max(table.count() for table in kept) < len(rows)
+    assert cleaned[0].count() < len(rows)
 
 
 def test_price_change_impact_equals_a_plain_version(spark):

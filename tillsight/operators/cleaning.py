Label history: don't sort lines and count labels in the same task

Symptom: label_history needed more memory per task once labels were counted right after finding the current lines.
Evidence: over 22.3 million till lines, the largest task held 352 MB, its sorted lines and its counts; it was 302 MB while whole lines were kept.
Fix: keep the current lines, with only the columns that the history uses, and count their labels in a stage of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 445 s, shuffle 1.95 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 2996 -> 1682 s, shuffle 13.09 -> 11.71 GB, spill 5.42 -> 5.04 GB, read 1.31 -> 1.31 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 707 -> 468 s, shuffle 2.02 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -94,8 +94,9 @@ def label_history(lines: DataFrame, owners: dict = LABEL_OWNERS) -> DataFrame:
     same label: ``attribute`` (the label column), ``id``, ``label``,
     ``valid_from`` and ``valid_to``, the day before the id's next run or null.
     So from its first ``valid_from`` on, an id has one label for every date."""
-    # Labels are counted per day first, so the lines themselves are neither kept nor joined.
-    current = current_lines(lines, ["transaction_date", *dict.fromkeys(owners.values()), *owners])
+    # Labels are counted per day first, so the lines themselves aren't joined.  They are kept
+    # before, or else one task would hold both the lines that it sorts and its counts.
+    current = materialize(current_lines(lines, ["transaction_date", *dict.fromkeys(owners.values()), *owners]))
     spellings = current.groupingSets([["transaction_date", owner, label] for label, owner in owners.items()], *current.columns[1:])
     cleaned = clean_labels(materialize(spellings.agg(F.count(F.lit(1)).alias("_lines"))), owners, fill=False, number="_lines")
     labels = F.array(*[F.struct(F.lit(label).alias("attribute"), F.col(owner).alias("id"), F.col(label).alias("label")) for label, owner in owners.items()])
